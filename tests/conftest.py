@@ -45,3 +45,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def featureless_dir(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("featureless"), datasets.FEATURELESS)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request):
+    """The generated tables and the hand-built odd ones, in turn."""
+    return request.getfixturevalue(request.param)
