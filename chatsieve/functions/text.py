@@ -15,7 +15,7 @@ Java's ``\\w`` and ``\\s`` cover ASCII only, so the patterns name Unicode classe
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,16 +92,15 @@ def tokens(cleaned_text: Column | str) -> Column:
     return F.filter(F.split(cleaned_text, " "), lambda word: F.length(word) >= MIN_TOKEN_CHARS)
 
 
-def ngrams(array_column: str, n: int) -> Column:
-    """Each run of ``n`` neighbouring items of the named array column, joined by single blanks."""
-    return F.transform(
-        F.slice(array_column, n, F.size(array_column)),
-        lambda last, start: F.concat_ws(
-            " ", *(F.get(array_column, start + offset) for offset in range(n - 1)), last
-        ),
-    )
+def windows(array_column: str, n: int) -> Column:
+    """Each item of the named array with those after it, as struct(w1, ..., wn); null past the end.
+
+    Exploding these and calling ``ngrams_of`` stays in generated code, which a lambda would not.
+    """
+    size = F.size(array_column)
+    return F.arrays_zip(*(F.slice(array_column, i, size).alias(f"w{i}") for i in range(1, n + 1)))
 
 
-def terms(token_column: str) -> Column:
-    """The tokens in the named column, followed by each pair of neighbouring tokens."""
-    return F.concat(token_column, ngrams(token_column, 2))
+def ngrams_of(*window: Column | str) -> list[Column]:
+    """The n-grams that start at a window's first word: 'w1', 'w1 w2', ...; null past the end."""
+    return list(accumulate(map(F.concat, window), lambda gram, word: F.concat(gram, F.lit(" "), word)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.blocks import DenseBlock, SparseBlock, as_block
 from chatsieve.functions.murmur import murmur3
+from chatsieve.functions.text import MIN_TOKEN_CHARS
 
 VECTOR_TYPE = "struct<indices: array<bigint>, values: array<double>>"
 
@@ -23,11 +24,21 @@ VECTOR_TYPE = "struct<indices: array<bigint>, values: array<double>>"
 DISTANCE_TOLERANCE = 1e-9
 
 
-def _owners(terms: pa.Array) -> np.ndarray:
-    return pc.list_parent_indices(terms).to_numpy().astype(np.int64)
+def _terms(cleaned: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All tokens and token pairs of a batch of cleaned texts, after the row number of each.
+
+    Splitting here is cheaper than shipping an array of terms to the worker for every text.
+    """
+    words = pc.split_pattern(cleaned, " ")
+    is_token = pc.greater_equal(pc.utf8_length(words.flatten()), MIN_TOKEN_CHARS)
+    tokens = words.flatten().filter(is_token)
+    rows = pc.list_parent_indices(words).filter(is_token).to_numpy().astype(np.int64)
+    in_one_text = rows[:-1] == rows[1:]
+    pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], pa.scalar(" ", tokens.type))
+    return np.append(rows, rows[1:][in_one_text]), pa.concat_arrays([tokens, pairs.filter(in_one_text)])
 
 
-def weigh_terms(terms: Column | str, dictionary: pa.Table, tfidf: bool) -> Column:
+def weigh_terms(cleaned: Column | str, dictionary: pa.Table, tfidf: bool) -> Column:
     """The vector of known terms: their counts, or with ``tfidf`` count * idf at unit length.
 
     ``dictionary`` has feature_index, feature_name and idf, and is sorted by feature_index.
@@ -38,30 +49,32 @@ def weigh_terms(terms: Column | str, dictionary: pa.Table, tfidf: bool) -> Colum
 
     @F.arrow_udf(VECTOR_TYPE)
     def weigh(batch: pa.Array) -> pa.Array:
-        places = pc.index_in(batch.flatten(), value_set=names).fill_null(-1).to_numpy()
+        rows, terms = _terms(batch)
+        places = pc.index_in(terms, value_set=names).fill_null(-1).to_numpy()
         known = places >= 0
         block = SparseBlock.from_entries(
-            len(batch), len(names), _owners(batch)[known], places[known], factors[places[known]]
+            len(batch), len(names), rows[known], places[known], factors[places[known]]
         )
         block = SparseBlock(block.offsets, features[block.indices], block.values)
         return (block.to_unit_length() if tfidf else block).to_arrow()
 
-    return weigh(terms)
+    return weigh(cleaned)
 
 
-def hash_terms(terms: Column | str, n_buckets: int) -> Column:
+def hash_terms(cleaned: Column | str, n_buckets: int) -> Column:
     """The unit-length vector of signed bucket sums. Colliding terms may cancel each other."""
 
     @F.arrow_udf(VECTOR_TYPE)
     def hash_into_buckets(batch: pa.Array) -> pa.Array:
-        hashes = murmur3(batch.flatten())
+        rows, terms = _terms(batch)
+        hashes = murmur3(terms)
         signs = np.where(hashes < 0, -1.0, 1.0)
         block = SparseBlock.from_entries(
-            len(batch), n_buckets, _owners(batch), np.abs(hashes) % n_buckets, signs
+            len(batch), n_buckets, rows, np.abs(hashes) % n_buckets, signs
         )
         return block.to_unit_length().to_arrow()
 
-    return hash_into_buckets(terms)
+    return hash_into_buckets(cleaned)
 
 
 def to_dense(vector: Column | str, width: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.frames import run_together
 from chatsieve.jobs.reports import number, write_report
 from chatsieve.jobs.vectorize import SavedVectors
-from chatsieve.operators import decomposition, matrix
+from chatsieve.operators import decomposition, matrix, tsne
 from chatsieve.operators.ranking import sample_rows
 from chatsieve.sources import files, scratch
 from chatsieve.sources.outputs import manifest, save_table
@@ -67,8 +67,12 @@ def report_matrix(
     folder: str,
     method: str = "tfidf",
     top_features: int = matrix.TOP_FEATURES,
+    tsne_points: int = 0,
 ) -> DataFrame:
-    """Analyse one method's saved vectors and return their statistics. Only the vectors are needed."""
+    """Analyse one method's saved vectors and return their statistics. Only the vectors are needed.
+
+    ``tsne_points`` above 0 adds a t-SNE map of that many documents, which takes longer than the rest.
+    """
     saved = SavedVectors.open(spark, vector_folder, method)
     vectors, base = saved.matrix, files.join(folder, report_name(method))
 
@@ -99,6 +103,8 @@ def report_matrix(
             lambda: save("sample_block", matrix.sample_block(drawn, vectors.width)),
             lambda: save("top_features", _named(matrix.top_features(vectors, top_features), saved)),
         )
+        if tsne_points:
+            save("tsne_points", tsne.embed(vectors, tsne_points))
         stats = statistics.first()
         write_report(spark, f"{base}.txt", f"The {method} matrix", _sections(stats))
         facts["non_zero"] = stats.non_zero

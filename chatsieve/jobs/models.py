@@ -1,15 +1,12 @@
-"""Saving and loading fitted models. Each is a folder with a manifest and a small Parquet table."""
+"""Saving and loading vectorisers and reducers: each a folder with a manifest and a small table."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from chatsieve.operators.centres import Centres
 from chatsieve.operators.decomposition import Reducer, describe_reducer
 from chatsieve.operators.vectorizer import Vectorizer
 from chatsieve.sources import files
@@ -17,20 +14,15 @@ from chatsieve.sources.outputs import load_table, manifest, read_manifest, save_
 from chatsieve.sources.tables import SCHEMAS
 
 MANIFEST = "model.json"
-DICTIONARY, COMPONENTS, CENTRES = "dictionary", "components", "centres"
+DICTIONARY, COMPONENTS = "dictionary", "components"
 
 
 def _feature_space(vectorizer: Vectorizer) -> str:
-    """A digest of what each feature index means; a model is useless with any other."""
+    """A digest of what each feature index means; a reducer is useless with any other."""
     meaning = (vectorizer.method, vectorizer.width, list(vectorizer.names.items()))
     return hashlib.sha256(ascii(meaning).encode()).hexdigest()
 
 
-def _check_feature_space(facts: dict, vectorizer: Vectorizer, folder: str) -> None:
-    if facts.get("feature_space") != _feature_space(vectorizer):
-        raise ValueError(f"The model in {folder} was fitted with another vectoriser")
-
-
 def save_vectorizer(spark: SparkSession, vectorizer: Vectorizer, folder: str) -> None:
     with manifest(spark, files.join(folder, MANIFEST)) as facts:
         facts.update(method=vectorizer.method, width=vectorizer.width)
@@ -57,34 +49,9 @@ def save_reducer(spark: SparkSession, reducer: Reducer, vectorizer: Vectorizer,
 
 def load_reducer(spark: SparkSession, vectorizer: Vectorizer, folder: str) -> Reducer:
     facts = read_manifest(spark, files.join(folder, MANIFEST), "Saved reducer")
-    _check_feature_space(facts, vectorizer, folder)
+    if facts["feature_space"] != _feature_space(vectorizer):
+        raise ValueError(f"The reducer in {folder} was fitted with another vectoriser")
     schema = "component int, singular_value double, direction array<double>"
     saved = load_table(spark, files.join(folder, COMPONENTS), "Saved reducer", schema)
     table = saved.limit(facts["components"]).toArrow().sort_by("component")
     return Reducer(table["singular_value"].to_numpy(), np.stack(table["direction"].to_numpy()))
-
-
-@contextmanager
-def replacing_centres(
-    spark: SparkSession, centres: Centres, vectorizer: Vectorizer, folder: str
-) -> Iterator[None]:
-    """Save centres. The model counts as saved once the block has written what belongs with them."""
-    with manifest(spark, files.join(folder, MANIFEST)) as facts:
-        facts["cluster_ids"] = centres.cluster_ids.tolist()
-        facts["feature_space"] = _feature_space(vectorizer)
-        save_table(centres.to_frame(spark).coalesce(1), files.join(folder, CENTRES))
-        yield
-
-
-def save_centres(spark: SparkSession, centres: Centres, vectorizer: Vectorizer, folder: str) -> None:
-    """Save centres in the long layout of the ``model_centres`` table."""
-    with replacing_centres(spark, centres, vectorizer, folder):
-        pass
-
-
-def load_centres(spark: SparkSession, vectorizer: Vectorizer, folder: str) -> Centres:
-    facts = read_manifest(spark, files.join(folder, MANIFEST), "Saved cluster model")
-    _check_feature_space(facts, vectorizer, folder)
-    path = files.join(folder, CENTRES)
-    saved = load_table(spark, path, "Saved cluster model", SCHEMAS["model_centres"])
-    return Centres.from_frame(saved, facts["cluster_ids"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.frames import bind
@@ -70,62 +70,49 @@ def top_phrases(messages: DataFrame, n: int = TOP_PHRASES) -> DataFrame:
     )
 
 
-def _with_ngram_lists(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Add ``ngrams``, whose entry ``n`` lists the text's significant n-grams for n = 1, 2, 3.
+def ngram_occurrences(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """One row per significant word (n = 1), pair and triple, with its ``ngram`` and ``place``.
 
-    Entry 0 is the single empty 0-gram, so counting n-grams counts the texts along the way. Texts
-    that are too short to analyse are dropped.
+    Every text also has one empty n-gram with n = 0, so counting n-grams counts the texts along the
+    way. Texts that are too short to analyse have no rows at all.
     """
     texts = with_cleaned(messages).where(text.is_long_enough("cleaned"))
-    split = bind(texts, _words=text.significant_words("cleaned", stop_words))
-    lists = F.array(F.array(F.lit("")), "_words", text.ngrams("_words", 2), text.ngrams("_words", 3))
-    return split.withColumn("ngrams", lists).drop("_words")
-
-
-def ngram_occurrences(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """One (n, ngram) row for every significant word, pair and triple of every row."""
+    starts = texts.select(
+        "id", copies(messages).alias("copies"), text.significant_words("cleaned", stop_words).alias("words")
+    ).select("id", "copies", F.posexplode_outer(text.windows("words", 3)).alias("position", "window"))
+    marker = F.when(F.zeroifnull("position") == 0, "")
+    grams = F.array(marker, *text.ngrams_of("window.w1", "window.w2", "window.w3"))
+    # Id and position share one decimal: its minimum fits a hash aggregate, a struct's needs a sort.
+    place = F.col("id").cast("decimal(19, 0)") * (1 << 31) + F.col("position")
     return (
-        _with_ngram_lists(messages, stop_words)
-        .select(F.posexplode_outer("ngrams").alias("n", "found"))
-        .where("n > 0")
-        .select("n", F.explode("found").alias("ngram"))
+        starts.withColumn("place", place)
+        .select("copies", "place", F.posexplode(grams).alias("n", "ngram"))
+        .where(F.isnotnull("ngram"))
     )
 
 
 def ngram_counts(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """The ``occurrences`` of each (n, ngram), with ``first_seen`` to order them by arrival.
-
-    The row with n = 0 counts the texts.
-    """
-    # Id and position share one decimal: its minimum fits a hash aggregate, a struct's needs a sort.
-    text_start = F.col("id").cast("decimal(19, 0)") * (1 << 31)
+    """The ``occurrences`` of each (n, ngram), with ``first_seen`` to order them by arrival."""
     return (
-        _with_ngram_lists(messages, stop_words)
-        .withColumns({"copies": copies(messages), "start": text_start.cast("decimal(29, 0)")})
-        .select("copies", "start", F.posexplode_outer("ngrams").alias("n", "found"))
-        .select("copies", "start", "n", F.posexplode("found").alias("position", "ngram"))
+        ngram_occurrences(messages, stop_words)
         .groupBy("n", "ngram")
-        .agg(
-            F.sum("copies").alias("occurrences"),
-            F.min(F.col("start") + F.col("position")).alias("first_seen"),
-        )
+        .agg(F.sum("copies").alias("occurrences"), F.min("place").alias("first_seen"))
     )
 
 
-def _share_of_marker(counts: DataFrame, value: str, is_marker: Column) -> DataFrame:
-    """Drop the marker row and add ``pct``, each value as a percentage of the marker's.
-
-    The subquery filters inside its aggregate, so both readers of ``counts`` share its shuffle.
-    """
-    total = counts.agg(F.max(F.when(is_marker, F.col(value)))).scalar()
-    marked = bind(counts, _is_marker=is_marker)
-    return marked.where("not _is_marker").drop("_is_marker").withColumn("pct", percent(value, total))
+def _as_share_of_marker(counts: DataFrame, value: str, is_marker: Column) -> DataFrame:
+    """In a short table, add ``pct``, each value as a percentage of the marker row's, and drop that."""
+    total = F.max(F.when(is_marker, F.col(value))).over(Window.partitionBy())
+    return counts.withColumn("pct", percent(value, total)).where(~is_marker)
 
 
 def ngram_frequency(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Every significant word, pair and triple with its occurrences per hundred texts."""
     counts = ngram_counts(messages, stop_words).drop("first_seen")
-    return _share_of_marker(counts, "occurrences", F.col("n") == 0)
+    # Neither reader lets a filter sink below the aggregate, so they share one scan and shuffle.
+    n_texts = counts.agg(F.max(F.when(F.col("n") == 0, F.col("occurrences")))).scalar()
+    grams = bind(counts, _is_marker=F.col("n") == 0).where("not _is_marker").drop("_is_marker")
+    return grams.withColumn("pct", percent("occurrences", n_texts))
 
 
 def rank_ngrams(counts: DataFrame, limits: Mapping[int, int], tie_breaker: str) -> DataFrame:
@@ -145,7 +132,7 @@ def top_ngrams(
     """The top lists of n-grams. Ties go to the n-gram that was seen first."""
     ranked = rank_ngrams(ngram_counts(messages, stop_words), {0: 1, **limits}, "first_seen")
     listed = ranked.select("n", "rank", "ngram", "occurrences")
-    return _share_of_marker(listed, "occurrences", F.col("n") == 0)
+    return _as_share_of_marker(listed, "occurrences", F.col("n") == 0)
 
 
 def auto_keywords(ranked_ngrams: DataFrame) -> DataFrame:
@@ -171,6 +158,6 @@ def keyword_hits(messages: DataFrame, keywords: Collection[str]) -> DataFrame:
         .groupBy("keyword")
         .agg(F.sum("copies").alias("hits"))
     )
-    shares = _share_of_marker(counts, "hits", F.col("keyword") == "")
+    shares = _as_share_of_marker(counts, "hits", F.col("keyword") == "")
     ranked = top_rows(shares, len(keywords), [F.desc("hits"), "keyword"])
     return ranked.select("keyword", "rank", "hits", "pct")

@@ -52,13 +52,6 @@ def with_cleaned(messages: DataFrame) -> DataFrame:
     return bind(messages, cleaned=text.blank_out_signs(lowered))
 
 
-def with_tokens(messages: DataFrame) -> DataFrame:
-    """Add ``tokens`` unless they are there already."""
-    if "tokens" in messages.columns:
-        return messages
-    return bind(with_cleaned(messages), tokens=text.tokens("cleaned"))
-
-
 def with_text_forms(messages: DataFrame) -> DataFrame:
     """Add every normalised form of the text, and its length in characters and words."""
     return with_cleaned(with_phrase(messages)).withColumns(

@@ -11,7 +11,7 @@ from chatsieve.functions import text
 from chatsieve.functions.rules import RuleSet
 from chatsieve.operators import relevance
 from chatsieve.operators.exploration import ngram_occurrences
-from chatsieve.operators.messages import with_phrase, with_tokens
+from chatsieve.operators.messages import with_phrase
 from chatsieve.operators.vectorizer import Matrix
 
 QUARTILES = (25, 50, 75)
@@ -56,26 +56,28 @@ def weight_quartiles(matrix: Matrix) -> DataFrame:
 
 def distinct_counts(messages: DataFrame, rules: RuleSet) -> DataFrame:
     """HyperLogLog estimates of the distinct phrases, cleaned texts, kept texts, tokens and pairs."""
-    prepared = with_tokens(relevance.annotate(with_phrase(messages), rules))
-    values = {
-        "phrases": F.array("phrase"),
-        "cleaned": F.array("cleaned"),
-        "kept_texts": F.array(F.when(F.col("is_relevant"), F.col("cleaned"))),
-        "tokens": F.col("tokens"),
-        "pairs": text.ngrams("tokens", 2),
-    }
+    annotated = relevance.annotate(with_phrase(messages), rules)
+    # One row per token; the first of them also carries the values of the message as a whole.
+    rows = F.arrays_zip(
+        F.array("phrase").alias("phrases"),
+        F.array("cleaned").alias("cleaned"),
+        F.array(F.when(F.col("is_relevant"), F.col("cleaned"))).alias("kept_texts"),
+        text.windows("tokens", 2).alias("window"),
+    )
+    token, pair = text.ngrams_of("window.w1", "window.w2")
+    values = (
+        annotated.withColumn("tokens", text.tokens("cleaned"))
+        .select(F.inline(rows))
+        .withColumns({"tokens": token, "pairs": pair})
+        .drop("window")
+    )
 
     def estimate(measure: str) -> Column:
         # The sketch would skip the empty string, so it is given each value's hash.
         hashed = F.when(F.isnotnull(measure), F.xxhash64(measure))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)).alias(measure)
 
-    side_by_side = F.arrays_zip(*(found.alias(measure) for measure, found in values.items()))
-    return (
-        prepared.select(F.inline(side_by_side))
-        .agg(*map(estimate, values))
-        .unpivot([], list(values), "measure", "estimate")
-    )
+    return values.agg(*map(estimate, values.columns)).unpivot([], values.columns, "measure", "estimate")
 
 
 def frequent_ngrams(
@@ -85,6 +87,7 @@ def frequent_ngrams(
     at_most = min(round(2 / share), _TRACKED_ITEMS)
     return (
         ngram_occurrences(messages, stop_words)
+        .where("n > 0")
         .groupBy("n")
         .agg(
             F.count("*").alias("total"),

@@ -1,0 +1,205 @@
+"""A two-dimensional t-SNE map (van der Maaten and Hinton, 2008) of a sample of documents.
+
+Tasks find the affinities of their documents, and a grouping makes them symmetric. For the layout,
+one Spark job per iteration would be nearly all overhead. The map is therefore cut into tiles of
+equally many points. Each task moves the points of one tile for a stretch of iterations while the
+rest of the map stands still. Then the tiles are cut anew at another angle, so that no seam lasts.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chatsieve.functions.blocks import SparseBlock, as_block
+from chatsieve.functions.scalars import constant_array
+from chatsieve.operators.decomposition import fit_pca
+from chatsieve.operators.ranking import sample_rows
+from chatsieve.operators.vectorizer import Matrix
+from chatsieve.sources import scratch
+
+SEED = 42
+MAX_POINTS = 10_000
+PERPLEXITY = 30.0
+ITERATIONS = 1000
+
+_TILE_POINTS = 1250
+_STRETCH = 25
+# Attraction is exaggerated at first, which lets groups form before they settle.
+_EARLY_SHARE, _EXAGGERATION = 0.25, 12.0
+# Points outside a tile repel it in groups, one for each cell of a square grid.
+_GRID = 32
+_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
+
+# The columns of the layout, which has one row per point.
+_POSITION, _VELOCITY, _GAIN, _CROWDING = slice(0, 2), slice(2, 4), slice(4, 6), 6
+
+
+def _neighbour_weights(gaps: np.ndarray, perplexity: float) -> np.ndarray:
+    """Gaussian weights for each row of squared distances, bisected to the wanted perplexity."""
+    gaps = gaps - gaps.min(axis=1, keepdims=True)
+    log_precision = np.zeros((len(gaps), 1))
+    for halving in range(24):
+        weights = np.exp(-gaps * np.exp(log_precision))
+        weights /= weights.sum(axis=1, keepdims=True)
+        entropy = -(weights * np.log(weights + 1e-300)).sum(axis=1, keepdims=True)
+        log_precision += np.where(entropy > math.log(perplexity), 8.0, -8.0) / 2**halving
+    return weights
+
+
+def affinities(points: DataFrame, width: int, perplexity: float = PERPLEXITY) -> DataFrame:
+    """For each ``point``, numbered from 0, its sparse ``affinity`` to the others. All sum to 1."""
+    vectors = points.select("point", "vector").toArrow().sort_by("point")["vector"]
+    everyone = as_block(vectors.combine_chunks())
+    n, k = len(everyone), min(len(everyone) - 1, int(3 * perplexity))
+
+    def find_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in np.array_split(batch["id"].to_numpy(), 1 + batch.num_rows // 128):
+                gaps = everyone.sq_norms() - 2 * everyone.dot(everyone.dense(own, width).T).T
+                gaps[np.arange(len(own)), own] = np.inf
+                nearest = np.argpartition(gaps, k - 1, axis=1)[:, :k]
+                weights = _neighbour_weights(np.take_along_axis(gaps, nearest, axis=1), perplexity)
+                yield pa.record_batch({"a": own.repeat(k), "b": nearest.ravel(), "weight": weights.ravel()})
+
+    directed = points.sparkSession.range(n, numPartitions=math.ceil(n / _TILE_POINTS)).mapInArrow(
+        find_neighbours, "a bigint, b bigint, weight double"
+    )
+    return (
+        directed.selectExpr("stack(2, a, b, b, a) AS (point, other)", "weight")
+        .groupBy("point", "other")
+        .agg((F.sum("weight") / (2 * n)).alias("weight"))
+        .groupBy("point")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("links"))
+        .selectExpr("point", "struct(links.other AS indices, links.weight AS values) AS affinity")
+    )
+
+
+def _grid_groups(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of mass and the number of points in each occupied cell."""
+    reach = np.abs(positions).max(initial=1e-12)
+    _, cell = np.unique(np.floor(positions / reach * _GRID / 2) @ [1, 2 * _GRID], return_inverse=True)
+    masses = np.bincount(cell)
+    return np.column_stack([np.bincount(cell, axis) / masses for axis in positions.T]), masses
+
+
+def _repulsion(own: np.ndarray, sources: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unnormalised push on each point, and its crowding: its summed closeness to all others."""
+    # One matrix product of these gives 1 + squared distance.
+    left = np.column_stack([own, (own**2).sum(axis=1), np.ones(len(own))]).astype(np.float32)
+    right = np.vstack([-2 * sources.T, np.ones(len(sources)), 1 + (sources**2).sum(axis=1)], dtype=np.float32)
+    moments = np.column_stack([sources * masses[:, None], masses]).astype(np.float32)
+    crowding, sums = [], []
+    for rows in np.array_split(left, 1 + len(left) // 64):
+        closeness = np.reciprocal(rows @ right)
+        crowding.append(closeness @ moments[:, 2].copy() - 1)
+        sums.append(np.square(closeness, out=closeness) @ moments)
+    sums = np.vstack(sums)
+    return own * sums[:, 2:] - sums[:, :2], np.maximum(np.concatenate(crowding), 1e-6)
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """Some iterations of gradient descent with momentum, starting from a layout of the whole map."""
+
+    layout: np.ndarray
+    iterations: int
+    is_early: bool
+
+    def move(self, points: np.ndarray, affinity: SparseBlock) -> np.ndarray:
+        """The new layout rows of one tile's points."""
+        positions, own = self.layout[:, _POSITION].copy(), self.layout[points]
+        outside, masses = _grid_groups(np.delete(positions, points, axis=0))
+        masses = np.append(np.ones(len(points)), masses)
+        share_of_crowding = own[:, _CROWDING].sum() / self.layout[:, _CROWDING].sum()
+        exaggeration = _EXAGGERATION if self.is_early else 1.0
+        weights = (affinity.values * exaggeration).astype(np.float32)
+        step_size = len(positions) / exaggeration
+        for _ in range(self.iterations):
+            plane = positions.astype(np.float32).view(np.complex64)[:, 0]
+            offsets = affinity.per_entry(plane[points]) - plane[affinity.indices]
+            offsets *= weights / (1 + offsets.real**2 + offsets.imag**2)
+            pull = np.add.reduceat(offsets, affinity.offsets[:-1])[:, None].view(np.float32)
+            push, crowding = _repulsion(own[:, _POSITION], np.vstack([own[:, _POSITION], outside]), masses)
+            gradient = pull - push * share_of_crowding / crowding.sum()
+            on_course = gradient * own[:, _VELOCITY] < 0
+            own[:, _GAIN] = np.where(on_course, own[:, _GAIN] + 0.2, np.maximum(own[:, _GAIN] * 0.8, 0.01))
+            own[:, _VELOCITY] *= 0.5 if self.is_early else 0.8
+            own[:, _VELOCITY] -= step_size * own[:, _GAIN] * gradient
+            own[:, _POSITION] += own[:, _VELOCITY]
+            own[:, _CROWDING], positions[points] = crowding, own[:, _POSITION]
+        return own
+
+
+def _cut_tiles(positions: np.ndarray, n_tiles: int, angle: float) -> np.ndarray:
+    """Each point's tile: bands along the given direction, each cut across into equal parts."""
+    turned = positions @ [1, 1j] * np.exp(1j * angle)
+    n, n_bands = len(turned), max(d for d in range(1, math.isqrt(n_tiles) + 1) if n_tiles % d == 0)
+    band = turned.real.argsort().argsort() * n_bands // n
+    return np.lexsort((turned.imag, band)).argsort() * n_tiles // n
+
+
+def _advance(graph: DataFrame, stretch: _Stretch, tiles: np.ndarray) -> np.ndarray:
+    """Run a stretch with one task per tile, and return the new layout."""
+
+    def move_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("point")
+        points = tile["point"].to_numpy()
+        moved = stretch.move(points, as_block(tile["affinity"].combine_chunks()))
+        yield pa.record_batch({"point": points, "layout": list(moved)})
+
+    tile = F.get(constant_array(tiles.tolist(), "int"), F.col("point").cast("int"))
+    moved = graph.repartitionById(int(tiles.max()) + 1, tile).mapInArrow(
+        move_tile, "point bigint, layout array<double>"
+    )
+    return np.stack(moved.toArrow().sort_by("point")["layout"].to_numpy())
+
+
+def _first_layout(points: Matrix, seed: int) -> np.ndarray:
+    """A tiny copy of the principal plane, with some noise to part equal documents."""
+    plane = fit_pca(points, 2).points(points.rows.selectExpr("point AS id", "vector"), 2).fillna(0.0)
+    positions = np.column_stack(plane.toArrow().sort_by("id").columns[1:])
+    noise = np.random.default_rng(seed).normal(0, 0.01, positions.shape)
+    positions = 1e-4 * (positions / (positions[:, 0].std() or 1.0) + noise)
+    return np.column_stack([positions, np.zeros_like(positions), np.ones((len(positions), 3))])
+
+
+def embed(
+    matrix: Matrix,
+    size: int = MAX_POINTS,
+    perplexity: float = PERPLEXITY,
+    iterations: int = ITERATIONS,
+    seed: int = SEED,
+    tile_points: int = _TILE_POINTS,
+) -> DataFrame:
+    """Draw up to ``size`` rows of the matrix and add their coordinates ``x`` and ``y``.
+
+    A scatter chart shows no more than ``MAX_POINTS``, which also bounds what each task is sent.
+    """
+    if not 0 < size <= MAX_POINTS:
+        raise ValueError(f"A map takes 1 to {MAX_POINTS:,} points, not {size:,}")
+    n = min(size, matrix.n_rows)
+    n_tiles = max(math.ceil(n / tile_points), 1)
+    drawn = sample_rows(matrix.rows, size, "id", matrix.n_rows, seed)
+    points = scratch.checkpoint(drawn.withColumn("point", F.col("draw") - 1).repartition(n_tiles, "point"))
+
+    layout = np.zeros((n, 2))
+    if n > 1:
+        graph = scratch.checkpoint(affinities(points, matrix.width, perplexity))
+        layout = _first_layout(Matrix(points, n, matrix.width), seed)
+        for done in range(0, iterations, _STRETCH):
+            stretch = _Stretch(layout, min(_STRETCH, iterations - done), done < _EARLY_SHARE * iterations)
+            tiles = _cut_tiles(layout[:, _POSITION], n_tiles, _GOLDEN_ANGLE * done / _STRETCH)
+            layout = _advance(graph, stretch, tiles)
+
+    coordinates = {
+        name: F.get(constant_array(values.tolist(), "double"), "point")
+        for name, values in zip(("x", "y"), layout[:, _POSITION].T)
+    }
+    return points.withColumns(coordinates).drop("draw", "point", "vector")

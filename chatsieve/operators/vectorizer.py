@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import bind, run_together
 from chatsieve.functions import text, vectors
-from chatsieve.operators.messages import copies, with_tokens
+from chatsieve.operators.messages import copies, with_cleaned
 from chatsieve.operators.ranking import top_rows
 from chatsieve.sources import scratch
 
@@ -43,22 +43,34 @@ def count_documents(documents: DataFrame) -> int:
     return documents.agg(F.sum(copies(documents))).first()[0] or 0
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """Per term of the ``cleaned`` texts: the documents that hold it, and all its occurrences.
+def term_occurrences(documents: DataFrame) -> DataFrame:
+    """One row per ``term`` occurrence in each ``cleaned`` text; one of each is marked ``is_last``.
 
-    Sorting a text's terms puts repeats side by side, and the last of each run counts the document.
-    That gives both numbers in one aggregation, with no shuffle by (document, term).
+    Sorting a text's token pairs puts repeats of tokens and of pairs side by side, so a comparison
+    with the next pair finds the last of each without a shuffle by (document, term).
     """
-    ordered = bind(with_tokens(documents), terms=F.sort_array(text.terms("tokens")))
-    neighbours = F.arrays_zip(
-        F.col("terms").alias("term"), F.slice("terms", 2, F.size("terms")).alias("following")
+    tokenised = documents.withColumn("_tokens", text.tokens("cleaned"))
+    ordered = bind(tokenised, _pairs=F.sort_array(text.windows("_tokens", 2)))
+    this, following = F.col("w1"), F.col("w2")
+    ends = (~this["w1"].eqNullSafe(following["w1"]), ~this.eqNullSafe(following))
+    both = [
+        F.struct(term.alias("term"), is_last.alias("is_last"))
+        for term, is_last in zip(text.ngrams_of(this["w1"], this["w2"]), ends)
+    ]
+    return (
+        ordered.select(*documents.columns, F.inline(text.windows("_pairs", 2)))
+        .select(*documents.columns, F.inline(F.array(*both)))
+        .where(F.isnotnull("term"))
     )
-    ends_run = ~F.col("term").eqNullSafe(F.col("following"))
+
+
+def term_counts(documents: DataFrame) -> DataFrame:
+    """Per term of the ``cleaned`` texts: the documents that hold it, and all its occurrences."""
     return (
-        ordered.select(copies(documents).alias("copies"), F.inline(neighbours))
+        term_occurrences(documents.select("cleaned", copies(documents).alias("copies")))
         .groupBy("term")
         .agg(
-            F.sum(F.when(ends_run, F.col("copies"))).alias("doc_count"),
+            F.sum(F.when(F.col("is_last"), F.col("copies"))).alias("doc_count"),
             F.sum("copies").alias("total_count"),
         )
     )
@@ -149,21 +161,21 @@ class Vectorizer:
 
     def transform(self, texts: DataFrame, name: str = "vector") -> DataFrame:
         """Add the vector of each row's ``cleaned``, or else ``text``. It may have no entries."""
-        texts, terms = with_tokens(texts), text.terms("tokens")
+        texts = with_cleaned(texts)
         if self.method == "hash":
-            return texts.withColumn(name, vectors.hash_terms(terms, self.width))
+            return texts.withColumn(name, vectors.hash_terms("cleaned", self.width))
         if self.lookup is None:
             return self._transform_by_join(texts, name)
-        return texts.withColumn(name, vectors.weigh_terms(terms, self.lookup, self.method == "tfidf"))
+        return texts.withColumn(name, vectors.weigh_terms("cleaned", self.lookup, self.method == "tfidf"))
 
     def _transform_by_join(self, texts: DataFrame, name: str) -> DataFrame:
         """The same vectors from shuffle joins, whose hot keys adaptive execution splits."""
         tfidf = self.method == "tfidf"
         cell = F.when(F.isnotnull("feature_index"), F.struct("feature_index", "weight"))
+        keyed = texts.withColumn("_text", F.sha2("cleaned", 256))
         by_text = (
-            with_tokens(texts.select("cleaned").distinct())
-            .select(F.sha2("cleaned", 256).alias("_text"), F.explode_outer(text.terms("tokens")))
-            .withColumnRenamed("col", "feature_name")
+            term_occurrences(keyed.select("_text", "cleaned").distinct())
+            .withColumnRenamed("term", "feature_name")
             .join(self.dictionary, "feature_name", "left")
             .groupBy("_text", "feature_index")
             .agg(F.sum("idf" if tfidf else F.lit(1.0)).alias("weight"))
@@ -177,7 +189,6 @@ class Vectorizer:
             F.col("cells.feature_index").alias("indices"),
             F.transform("cells.weight", lambda weight: weight / F.col("length")).alias("values"),
         )
-        keyed = texts.withColumn("_text", F.sha2("cleaned", 256))
         return keyed.join(by_text.select("_text", vector.alias(name)), "_text", "left").drop("_text")
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chatsieve.frames import run_together
 from chatsieve.functions.text import is_long_enough
+from chatsieve.jobs import cluster
 from chatsieve.jobs.answer import Playbook
 from chatsieve.jobs.vectorize import SavedVectors, vectorize
 from chatsieve.operators import relevance
-from chatsieve.operators.centres import Centres
 from chatsieve.operators.messages import distinct_texts
 from chatsieve.operators.scoring import ClusterModel
 from chatsieve.operators.vectorizer import Corpus, Matrix, Vectorizer
@@ -65,12 +64,7 @@ def deployed_vectorizer(tables: Tables) -> Vectorizer:
 
 def deployed_model(tables: Tables) -> ClusterModel:
     """The vectoriser and centres that are in production."""
-    vectorizer, centres = run_together(
-        tables.spark,
-        lambda: deployed_vectorizer(tables),
-        lambda: Centres.from_frame(tables.read("model_centres")),
-    )
-    return ClusterModel(vectorizer, centres)
+    return cluster.load(tables.spark, tables.folder).model
 
 
 def by_source(documents: DataFrame, feed: DataFrame) -> DataFrame:

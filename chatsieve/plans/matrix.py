@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatsieve.frames import small_frame
 from chatsieve.jobs import matrix_report
 from chatsieve.jobs.vectorize import reduce_vectors, vectorize
-from chatsieve.operators import decomposition, matrix, sketches
+from chatsieve.operators import decomposition, matrix, sketches, tsne
 from chatsieve.operators.vectorizer import Vectorizer
 from chatsieve.plans import inputs
 from chatsieve.sources import scratch
@@ -80,6 +80,11 @@ def pca_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return decomposition.fit_pca(vectors, decomposition.PCA_AXES).points(vectors.rows)
 
 
+def tsne_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A flat t-SNE map of up to 10,000 random documents, on which similar messages lie together."""
+    return tsne.embed(inputs.tfidf_matrix(Tables(spark, data_dir))).select("id", "cleaned", "x", "y")
+
+
 def svd_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strength, direction and leading terms of each of the reducer's 100 components."""
     corpus = inputs.kept_corpus(Tables(spark, data_dir))

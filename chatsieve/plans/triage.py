@@ -33,7 +33,8 @@ def query_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable classification result of each incoming query."""
     tables = Tables(spark, data_dir)
     verdicts = _classified(tables).select("id", "query_type", "confidence", "is_relevant", "is_empty")
-    return triage.with_card(verdicts.distinct(), tables.read("query_types")).select("id", "card")
+    catalogued = triage.with_catalogue(verdicts.distinct(), tables.read("query_types"))
+    return triage.with_card(catalogued).select("id", "card")
 
 
 def triage_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,9 @@ def save_csv(frame: DataFrame, path: str) -> DataFrame:
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read what ``save_csv`` wrote. Empty strings come back as nulls."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
+    return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path, schema)
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

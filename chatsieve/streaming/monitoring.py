@@ -51,6 +51,7 @@ def top_ngrams(feed: DataFrame, stop_words: Collection[str], folder: str) -> Str
     lists = BatchedTable(spark, files.join(folder, "top_ngrams"), schema)
     totals = (
         exploration.ngram_occurrences(feed, stop_words)
+        .where("n > 0")
         .groupBy("n", "ngram")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -6,7 +6,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from chatsieve.frames import small_frame
 from chatsieve.functions.rules import RuleSet
+from chatsieve.functions.vectors import VECTOR_TYPE
+from chatsieve.operators.vectorizer import Matrix
 
 _TEXT, _LONG, _REAL = pa.string(), pa.int64(), pa.float64()
 _MESSAGE = {"id": _LONG, "text": _TEXT, "datetime": pa.timestamp("us", "UTC")}
@@ -181,6 +184,15 @@ EMPTY = {**ODD, "query_log": [], "incoming_queries": [], "log_exports": [], "doc
 FEATURELESS = {**ODD, "query_log": messages(["коробка", "дежурный", *["а б в г д"] * 120]), "stop_words": []}
 
 
+def sparse_matrix(spark, points):
+    """A dense array as a matrix whose ids are the row numbers."""
+    rows = [
+        (number, {"indices": point.nonzero()[0], "values": point[point != 0]})
+        for number, point in enumerate(points)
+    ]
+    return Matrix(small_frame(spark, rows, f"id bigint, vector {VECTOR_TYPE}"), *points.shape)
+
+
 def arrow_table(name, rows):
     columns = COLUMNS[name]
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
@@ -190,3 +202,10 @@ def write(folder, tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), Path(folder, f"{name}.parquet"))
     return str(folder)
+
+
+def write_uploads(folder, names=tuple(EXPORTS)):
+    Path(folder).mkdir(exist_ok=True)
+    for name in names:
+        Path(folder, name).write_bytes((EXPORTS[name] or "").encode())
+    return str(folder)

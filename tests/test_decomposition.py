@@ -1,13 +1,11 @@
 import numpy as np
 import pytest
 
-from chatsieve.frames import small_frame
-from chatsieve.functions.vectors import VECTOR_TYPE
 from chatsieve.operators import decomposition
-from chatsieve.operators.vectorizer import Matrix
 from chatsieve.plans import matrix
 from tests import brute
 from tests.compare import rows_of
+from tests.datasets import sparse_matrix
 
 
 def _squared_singular_values(points):
@@ -27,14 +25,6 @@ def _assert_keeps_the_leading_energy(points, reduced):
     assert np.all(np.linalg.norm(reduced, axis=1) <= np.linalg.norm(points, axis=1) + 1e-9)
 
 
-def _matrix(spark, points):
-    rows = [
-        (number, {"indices": np.flatnonzero(point), "values": point[point != 0]})
-        for number, point in enumerate(points)
-    ]
-    return Matrix(small_frame(spark, rows, f"id bigint, vector {VECTOR_TYPE}"), *points.shape)
-
-
 def test_components_are_the_leading_singular_vectors(spark, data_dir):
     docs = brute.documents(data_dir)
     numbers, strengths, directions, top_terms = zip(*rows_of(matrix.svd_components(spark, data_dir)))
@@ -88,19 +78,19 @@ def test_principal_coordinates_are_centred_and_uncorrelated(spark, data_dir):
 def test_a_matrix_of_low_rank_still_gives_orthonormal_directions(spark):
     points = np.zeros((3, 900))
     points[0, 5], points[1, 7], points[2, 7] = 1, 2, 2
-    reducer = decomposition.fit_svd(_matrix(spark, points), 20)
+    reducer = decomposition.fit_svd(sparse_matrix(spark, points), 20)
     np.testing.assert_allclose(reducer.directions @ reducer.directions.T, np.eye(20), atol=1e-9)
     np.testing.assert_allclose(reducer.singular_values, [8**0.5, 1] + [0] * 18, atol=1e-6)
 
 
 def test_axes_that_do_not_exist_are_null(spark):
-    vectors = _matrix(spark, np.array([[1.0, 0], [0, 1], [0, 0]]))
+    vectors = sparse_matrix(spark, np.array([[1.0, 0], [0, 1], [0, 0]]))
     rows = decomposition.fit_pca(vectors, 3).points(vectors.rows).collect()
     assert all(row.pc2 is not None and row.pc3 is None for row in rows)
 
 
 def test_equal_vectors_have_no_principal_components(spark):
-    vectors = _matrix(spark, np.tile([0.6, 0.8], (7, 1)))
+    vectors = sparse_matrix(spark, np.tile([0.6, 0.8], (7, 1)))
     assert decomposition.fit_pca(vectors).variance_table(spark).isEmpty()
 
 

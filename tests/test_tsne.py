@@ -1,0 +1,51 @@
+import numpy as np
+import pytest
+
+from chatsieve.functions.blocks import as_block
+from chatsieve.operators import tsne
+from chatsieve.plans import matrix
+from tests import brute
+from tests.compare import rows_of
+from tests.datasets import sparse_matrix
+
+
+def _nearest_others(points, k):
+    gaps = brute.sq_distances(points, points)
+    np.fill_diagonal(gaps, np.inf)
+    return gaps.argsort(axis=1)[:, :k]
+
+
+def test_neighbours_on_the_map_are_similar_documents(spark, small_dir):
+    docs = brute.documents(small_dir)
+    rows = rows_of(matrix.tsne_points(spark, small_dir))
+    assert [row[:2] for row in rows] == list(zip(docs.ids, docs.texts))
+    on_map, in_space = _nearest_others(np.array([row[2:] for row in rows]), 5), _nearest_others(docs.matrix, 30)
+    assert np.mean([np.isin(found, true).mean() for found, true in zip(on_map, in_space)]) > 0.7
+
+
+def test_groups_stay_whole_across_tiles(spark):
+    groups = np.arange(360) % 3
+    points = np.eye(12)[groups] + np.random.default_rng(0).uniform(0, 0.2, (360, 12))
+    rows = rows_of(tsne.embed(sparse_matrix(spark, points), size=300, iterations=400, tile_points=40))
+    drawn = groups[[row[0] for row in rows]]
+    assert len(rows) == 300
+    assert np.mean(drawn[_nearest_others(np.array([row[1:] for row in rows]), 10)] == drawn[:, None]) > 0.98
+
+
+def test_affinities_are_symmetric_and_sum_to_one(spark):
+    points = sparse_matrix(spark, np.random.default_rng(0).random((40, 3))).rows
+    graph = tsne.affinities(points.withColumnRenamed("id", "point"), 3, perplexity=4).toArrow()
+    dense = as_block(graph.sort_by("point")["affinity"].combine_chunks()).dense(np.arange(40), 40)
+    np.testing.assert_allclose(dense, dense.T)
+    assert dense.sum() == pytest.approx(1) and not dense.diagonal().any()
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 6])
+def test_few_and_equal_documents_get_finite_places(spark, n):
+    rows = rows_of(tsne.embed(sparse_matrix(spark, np.zeros((n, 0))), iterations=50))
+    assert len(rows) == n and np.isfinite(rows).all()
+
+
+def test_a_map_cannot_be_arbitrarily_large(spark):
+    with pytest.raises(ValueError, match="10,000 points"):
+        tsne.embed(sparse_matrix(spark, np.eye(2)), size=10_001)
