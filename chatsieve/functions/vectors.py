@@ -77,15 +77,20 @@ def hash_terms(cleaned: Column | str, n_buckets: int) -> Column:
     return hash_into_buckets(cleaned)
 
 
-def to_dense(vector: Column | str, width: int) -> Column:
-    """The first ``width`` coordinates of a sparse vector as an array, zeros included."""
+def to_dense(vector_column: str, width: int) -> Column:
+    """The named sparse vector as an array of all ``width`` coordinates.
 
-    @F.arrow_udf("array<double>")
-    def densify(batch: pa.Array) -> pa.Array:
-        block = as_block(batch).on_features(np.arange(width))
-        return DenseBlock(block.dense(np.arange(len(block)), width)).to_arrow()
+    This one is built-in expressions, as a whole batch of dense rows would strain a Python worker.
+    """
+    indices, values = F.col(f"{vector_column}.indices"), F.col(f"{vector_column}.values")
+
+    def zeros_between(previous: Column, index: Column | int) -> Column:
+        return F.array_repeat(F.lit(0.0), (index - F.coalesce(previous, F.lit(-1)) - 1).cast("int"))
 
-    return densify(vector)
+    runs = F.transform(
+        indices, lambda index, i: F.array_append(zeros_between(F.get(indices, i - 1), index), values[i])
+    )
+    return F.concat(F.flatten(runs), zeros_between(F.array_max(indices), width))
 
 
 def project(vector: Column | str, directions: np.ndarray, shift: np.ndarray | float = 0.0) -> Column:

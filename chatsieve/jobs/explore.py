@@ -15,7 +15,7 @@ from chatsieve.frames import run_together, small_frame
 from chatsieve.functions.text import is_long_enough
 from chatsieve.jobs.reports import number, write_report
 from chatsieve.operators import exploration, topics
-from chatsieve.operators.messages import distinct_texts, with_cleaned, with_phrase
+from chatsieve.operators.messages import distinct_texts, first_rows, with_cleaned, with_phrase
 from chatsieve.operators.vectorizer import Corpus, count_documents
 from chatsieve.sources import files, scratch
 from chatsieve.sources.logs import read_log
@@ -61,9 +61,7 @@ def _words(texts: DataFrame, stop_words: Collection[str]) -> tuple[list[Row], in
 
 
 def _topics(corpus: Corpus) -> list[Row]:
-    found = topics.find_topics(corpus)
-    rows = found.summary.collect() if found else []
-    return sorted((row for row in rows if row.keywords), key=lambda row: (-row.topic_size, row.topic))
+    return [row for row in _ranked(topics.topics_by_size(corpus)) if row.keywords and row.topic_size]
 
 
 def _fitted(what: str, fit: Callable[[], list[Row]]) -> list[Row]:
@@ -158,7 +156,14 @@ def explore_messages(messages: DataFrame, stop_words: Collection[str], folder: s
 
 
 def explore_log(
-    spark: SparkSession, log_path: str, stop_words: Collection[str], folder: str
+    spark: SparkSession,
+    log_path: str,
+    stop_words: Collection[str],
+    folder: str,
+    sample_size: int | None = None,
 ) -> DataFrame:
-    """Write the report on the log in a file or folder; see ``read_log``."""
-    return explore_messages(read_log(spark, log_path), stop_words, folder)
+    """Write the report on the log in a file or folder, or for a quick look on its first rows."""
+    messages = read_log(spark, log_path)
+    if sample_size is not None:
+        messages = first_rows(messages, sample_size)
+    return explore_messages(messages, stop_words, folder)

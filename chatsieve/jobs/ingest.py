@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.frames import cached, run_together
 from chatsieve.sources import exports, files
-from chatsieve.sources.outputs import manifest, save_table
+from chatsieve.sources.outputs import check_apart, manifest, save_table
+
+MESSAGES, QUARANTINE = "messages", "quarantine"
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class Ingested:
 
 def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
     """Save the rejected records, with file name and fields, as ``folder/quarantine``."""
-    return save_table(exports.rejected(parsed), files.join(folder, "quarantine"))
+    return save_table(exports.rejected(parsed), files.join(folder, QUARANTINE))
 
 
 def ingest_records(records: DataFrame, folder: str) -> Ingested:
@@ -31,7 +33,7 @@ def ingest_records(records: DataFrame, folder: str) -> Ingested:
     ):
         tables = run_together(
             spark,
-            lambda: save_table(exports.accepted(parsed), files.join(folder, "messages")),
+            lambda: save_table(exports.accepted(parsed), files.join(folder, MESSAGES)),
             lambda: quarantine(parsed, folder),
         )
     return Ingested(*tables)
@@ -39,4 +41,5 @@ def ingest_records(records: DataFrame, folder: str) -> Ingested:
 
 def ingest_folder(spark: SparkSession, input_folder: str, folder: str) -> Ingested:
     """Ingest every CSV file of an upload folder."""
+    check_apart(spark, input_folder, folder, MESSAGES, QUARANTINE)
     return ingest_records(exports.read_folder(spark, input_folder), folder)

@@ -27,7 +27,8 @@ from chatsieve.functions import text
 from chatsieve.functions.vectors import to_dense
 from chatsieve.jobs import models
 from chatsieve.operators import decomposition
-from chatsieve.operators.ranking import number_rows, top_rows
+from chatsieve.operators.messages import first_rows
+from chatsieve.operators.ranking import number_rows
 from chatsieve.operators.vectorizer import Corpus, Limits, Matrix, Vectorizer, check_method
 from chatsieve.sources import files
 from chatsieve.sources.outputs import load_table, manifest, read_manifest, save_csv, save_table
@@ -99,7 +100,7 @@ class SavedVectors:
 
     def texts(self) -> DataFrame:
         """Each document's id and, as ``cleaned``, the text that was vectorised."""
-        return self.metadata.select("id", F.col(f"`{self.text_column}`").alias("cleaned"))
+        return self.metadata.select("id", F.col(f"`{self.text_column}`").cast("string").alias("cleaned"))
 
     def reducer(self, components: int = decomposition.SVD_COMPONENTS) -> decomposition.Reducer:
         return models.load_reducer(self.spark, self.vectorizer, self.path(f"svd_{components}", "reducer"))
@@ -116,7 +117,7 @@ def number_documents(
         if column not in table.columns:
             raise ValueError(f"Column '{column}' not found; the input has {', '.join(table.columns)}")
     if sample_size is not None:
-        table = top_rows(table, sample_size, ["id"], "_place").drop("_place")
+        table = first_rows(table, sample_size)
     source = F.col(f"`{text_column}`").cast("string")
     usable = text.is_long_enough(source)
     # Unusable rows sort last. They take no index, yet can be counted without redoing the input.
@@ -135,25 +136,26 @@ def save_metadata(documents: DataFrame, vector_folder: str, method: str) -> Data
 
 def preview(matrix: Matrix, n_features: int = PREVIEW_FEATURES) -> DataFrame:
     """For a spreadsheet: a column for each of the first features, then the id and the text."""
-    shown = min(n_features, matrix.width)
-    columns = [f"head[{index}] AS feature_{index}" for index in range(shown)]
-    return bind(matrix.rows, head=to_dense("vector", shown)).selectExpr(*columns, "id", "cleaned AS text")
+    columns = [f"dense[{index}] AS feature_{index}" for index in range(min(n_features, matrix.width))]
+    rows = bind(matrix.rows, dense=to_dense("vector", matrix.width))
+    return rows.selectExpr(*columns, "id", "cleaned AS text")
 
 
-def _save_dense(matrix: Matrix, folder: str) -> bool:
-    if matrix.width > MAX_DENSE_FEATURES:
-        log.warning("No dense table: %d features are more than %d", matrix.width, MAX_DENSE_FEATURES)
-        return False
-    rows = matrix.rows.select("id", "vector_index", to_dense("vector", matrix.width).alias("vector"))
-    save_table(rows, files.join(folder, DENSE))
-    return True
+def _is_narrow_enough(output: str, width: int, limit: int) -> bool:
+    if width > limit:
+        log.warning("No %s is saved: %d features are more than %d", output, width, limit)
+    return width <= limit
 
 
-def _save_preview(matrix: Matrix, folder: str) -> None:
-    if matrix.width > MAX_PREVIEW_WIDTH:
-        log.warning("No preview: %d features are more than %d", matrix.width, MAX_PREVIEW_WIDTH)
-    else:
+def _save_vectors(matrix: Matrix, folder: str, dense: bool, with_preview: bool) -> bool:
+    """Save the sparse vectors and the other forms asked for. Returns whether dense ones were saved."""
+    sparse = save_table(matrix.rows.drop("cleaned"), files.join(folder, SPARSE))
+    if with_preview and _is_narrow_enough("preview", matrix.width, MAX_PREVIEW_WIDTH):
         save_csv(preview(matrix), files.join(folder, PREVIEW))
+    has_dense = dense and _is_narrow_enough("dense table", matrix.width, MAX_DENSE_FEATURES)
+    if has_dense:
+        save_table(sparse.withColumn("vector", to_dense("vector", matrix.width)), files.join(folder, DENSE))
+    return has_dense
 
 
 def vectorize(
@@ -175,21 +177,20 @@ def vectorize(
     cleaned = column if text_column == "cleaned" else text.cleaned(column)
     corpus = Corpus(source.documents.select("id", "vector_index", cleaned.alias("cleaned")), source.size)
 
-    def fit_and_save() -> dict:
+    def fit_and_save(facts: dict) -> None:
         vectorizer = corpus.fit(method, limits)
-        matrix = corpus.matrix(vectorizer)
-        *_, has_dense = run_together(
+        facts["width"] = vectorizer.width
+        facts["has_dense"], _ = run_together(
             spark,
+            lambda: _save_vectors(corpus.matrix(vectorizer), folder, dense, with_preview),
             lambda: models.save_vectorizer(spark, vectorizer, files.join(folder, VECTORIZER)),
-            lambda: save_table(matrix.rows.drop("cleaned"), files.join(folder, SPARSE)),
-            lambda: with_preview and _save_preview(matrix, folder),
-            lambda: dense and _save_dense(matrix, folder),
         )
-        return {"width": matrix.width, "has_dense": has_dense}
 
     with manifest(spark, files.join(folder, MANIFEST)) as facts:
-        fitted, _ = run_together(spark, fit_and_save, lambda: save_metadata(source.documents, vector_folder, method))
-        facts.update(fitted, n_rows=corpus.size, text_column=text_column, n_null_texts=n_null)
+        facts.update(n_rows=corpus.size, text_column=text_column, n_null_texts=n_null)
+        run_together(
+            spark, lambda: fit_and_save(facts), lambda: save_metadata(source.documents, vector_folder, method)
+        )
     return SavedVectors.open(spark, vector_folder, method)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import bind
 from chatsieve.functions import text
+from chatsieve.operators.ranking import top_rows
 
 
 def copies(messages: DataFrame) -> Column:
@@ -29,6 +30,11 @@ def distinct_texts(messages: DataFrame) -> DataFrame:
     return counted.select("id", *(f"`{name}`" for name in counted.columns if name != "id"))
 
 
+def first_rows(messages: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ids, for trying out a job."""
+    return top_rows(messages, n, ["id"], "_place").drop("_place")
+
+
 def unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
     """Each message of the batch once, unless its id is among the known ones.
 
@@ -36,7 +42,9 @@ def unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
     """
     lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
     nearby = known.where(F.col("id").between(lowest, highest)).select("id").distinct()
-    return batch.dropDuplicates(["id"]).join(nearby, "id", "anti")
+    # An anti join could be moved below the deduplication, and then shuffle every copy of a hot id.
+    marked = batch.dropDuplicates(["id"]).join(nearby.withColumn("_known", F.lit(True)), "id", "left")
+    return marked.where(F.isnull("_known")).drop("_known")
 
 
 def with_phrase(messages: DataFrame) -> DataFrame:

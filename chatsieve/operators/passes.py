@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 Totals = list[np.ndarray]
 
-# No task, and not the application itself, receives many more partial sums than this.
+# About this many partial sums meet in one merging task.
 FAN_IN = 16
+# Sums are merged on the executors until what is left to fetch is a single one, or this small.
+MAX_FETCHED_BYTES = 64 * 1024 * 1024
 
 
 def _add(parts: Iterable[Totals]) -> Totals | None:
@@ -42,8 +44,10 @@ def sum_over_batches(
     """Add up ``partial(batch, parameters)`` over all Arrow batches; None if there are no rows.
 
     Each task sends one sum, and the sums are merged in a tree, so memory use depends on the size of
-    the model but not on the number of rows or partitions. ``parameters`` is broadcast for the pass.
+    the model but not on the number of rows or partitions. ``parameters`` is broadcast for the pass,
+    and a sum is taken to be about as large.
     """
+    fetchable = min(max(MAX_FETCHED_BYTES // len(pickle.dumps(parameters)), 1), fan_in)
     shared = frame.sparkSession.sparkContext.broadcast(parameters)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +58,7 @@ def sum_over_batches(
 
     try:
         sums, n_sums = frame.mapInArrow(sum_partition, "total binary"), frame.rdd.getNumPartitions()
-        while n_sums > fan_in:
+        while n_sums > fetchable:
             n_sums = math.ceil(n_sums / fan_in)
             sums = sums.repartition(n_sums).mapInArrow(merge, "total binary")
         return _add(_unpack(sums.toArrow().to_batches()))

@@ -14,12 +14,15 @@ from chatsieve.sources import scratch
 
 Order = Sequence[Column | str]
 
-# The longest top list that a single task may merge.
-MAX_MERGED_ROWS = 100_000
+# Longer top lists are not merged in a task but come from a sort across partitions.
+MAX_MERGED_LIST = 100_000
+# The most rows that a task reads to merge top lists.
+MAX_MERGED_ROWS = 2_000_000
 
 # Scores closer than this are equal; the difference is the order in which they were summed.
 TIE_TOLERANCE = 1e-9
 
+# monotonically_increasing_id counts a partition's rows in its lower bits.
 _ROW_BITS = 33
 
 
@@ -39,11 +42,21 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     return placed.withColumn(name, first + F.col(name) % (1 << _ROW_BITS))
 
 
+def _shortlist(frame: DataFrame, n: int, order: Order) -> DataFrame:
+    """With very many partitions, merge their top lists in stages rather than all in one task."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while partitions * n > MAX_MERGED_ROWS:
+        partitions = math.ceil(partitions * n / MAX_MERGED_ROWS)
+        is_leading = F.monotonically_increasing_id() % (1 << _ROW_BITS) < n
+        frame = frame.sortWithinPartitions(*order).where(is_leading).repartition(partitions)
+    return frame
+
+
 def top_rows(frame: DataFrame, n: int, order: Order, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in the given order, numbered from 1."""
-    if n > MAX_MERGED_ROWS:
+    if n > MAX_MERGED_LIST:
         return number_rows(frame, order, name, start=1).where(F.col(name) <= n)
-    first = frame.orderBy(*order).limit(n)
+    first = _shortlist(frame, n, order).orderBy(*order).limit(n)
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

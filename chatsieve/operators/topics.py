@@ -11,7 +11,7 @@ from chatsieve.frames import small_frame
 from chatsieve.operators import kmeans
 from chatsieve.operators.centres import Centres
 from chatsieve.operators.messages import copies, with_cleaned
-from chatsieve.operators.ranking import top_scores
+from chatsieve.operators.ranking import top_rows, top_scores
 from chatsieve.operators.scoring import ClusterModel
 from chatsieve.operators.vectorizer import Corpus, Limits, entries
 
@@ -78,6 +78,14 @@ def find_topics(corpus: Corpus) -> Topics | None:
     )
 
 
+def topics_by_size(corpus: Corpus) -> DataFrame:
+    """One row per topic with its size, share and keywords, ranked from the largest down."""
+    topics = find_topics(corpus)
+    summary = topics.summary if topics else small_frame(corpus.documents.sparkSession, [], _TOPIC_SCHEMA)
+    ranked = top_rows(summary, topic_count(corpus.size), [F.desc("topic_size"), "topic"])
+    return ranked.select("rank", *summary.columns)
+
+
 def label_topics(corpus: Corpus) -> DataFrame:
     """Each distinct text with its topic and that topic's size, share and keywords."""
     topics = find_topics(corpus)

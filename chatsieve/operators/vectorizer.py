@@ -130,16 +130,6 @@ class Vectorizer:
         lookup = head.sort_by("feature_index")
         return cls(method, lookup.num_rows, dictionary.sparkSession.createDataFrame(lookup), lookup)
 
-    @classmethod
-    def fit(
-        cls, documents: DataFrame, n_documents: int, method: str = "tfidf", limits: Limits = Limits()
-    ) -> Vectorizer:
-        """Fit on the ``cleaned`` column. A row with ``copies`` counts that many times."""
-        check_method(method)
-        if method == "hash":
-            return cls(method, limits.max_features)
-        return cls.from_dictionary(choose_features(term_counts(documents), n_documents, limits), method)
-
     @property
     def names(self) -> dict[int, str]:
         """Feature names by feature_index, in ascending order. Hashed buckets have none."""
@@ -186,10 +176,11 @@ class Vectorizer:
             )
         )
         vector = F.struct(
-            F.col("cells.feature_index").alias("indices"),
-            F.transform("cells.weight", lambda weight: weight / F.col("length")).alias("values"),
+            F.coalesce("cells.feature_index", F.array()).alias("indices"),
+            F.transform(F.coalesce("cells.weight", F.array()), lambda w: w / F.col("length")).alias("values"),
         )
-        return keyed.join(by_text.select("_text", vector.alias(name)), "_text", "left").drop("_text")
+        joined = keyed.join(by_text, "_text", "left")
+        return joined.withColumn(name, vector).drop(*by_text.columns)
 
 
 @dataclass(frozen=True)
@@ -220,9 +211,15 @@ class Corpus:
         return cls(documents, count_documents(documents))
 
     def fit(self, method: str = "tfidf", limits: Limits = Limits()) -> Vectorizer:
-        return Vectorizer.fit(self.documents, self.size, method, limits)
+        """Fit a vectoriser on the ``cleaned`` column."""
+        check_method(method)
+        if method == "hash":
+            return Vectorizer(method, limits.max_features)
+        dictionary = choose_features(term_counts(self.documents), self.size, limits)
+        return Vectorizer.from_dictionary(dictionary, method)
 
     def matrix(self, vectorizer: Vectorizer) -> Matrix:
+        """The documents with their vectors."""
         rows = vectorizer.transform(self.documents).select(*self.documents.columns, "vector")
         return Matrix(rows, self.size, vectorizer.width)
 

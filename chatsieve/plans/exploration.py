@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve.jobs import explore
 from chatsieve.operators import exploration, sketches, topics
 from chatsieve.operators.messages import with_phrase
+from chatsieve.operators.vectorizer import Corpus
 from chatsieve.plans import inputs
 from chatsieve.sources import scratch
 from chatsieve.sources.tables import Tables
@@ -17,6 +18,10 @@ def _keywords(texts: DataFrame, tables: Tables) -> DataFrame:
     return exploration.auto_keywords(ranked)
 
 
+def _raw_corpus(tables: Tables) -> Corpus:
+    return topics.counted_corpus(tables.read_spread("query_log"))
+
+
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration report on the whole log; its figures, one row per section and item."""
     tables, folder = Tables(spark, data_dir), scratch.new_folder(spark, "reports")
@@ -60,12 +65,17 @@ def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty key terms of the raw log by mean TF-IDF weight."""
-    return topics.key_terms(topics.counted_corpus(Tables(spark, data_dir).read_spread("query_log")))
+    return topics.key_terms(_raw_corpus(Tables(spark, data_dir)))
 
 
 def topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each distinct text of the raw log, with the topic's size and keywords."""
-    return topics.label_topics(topics.counted_corpus(Tables(spark, data_dir).read_spread("query_log")))
+    return topics.label_topics(_raw_corpus(Tables(spark, data_dir)))
+
+
+def topics_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main topics of the raw log, largest first, with size, share and keywords."""
+    return topics.topics_by_size(_raw_corpus(Tables(spark, data_dir)))
 
 
 def approx_text_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct queries of the feed per hour and type."""
     tables, folder = Tables(spark, data_dir), scratch.new_folder(spark, "stream")
-    job = monitoring.hourly_types(_stream(tables), tables.rules("query_type"), tables.read("query_types"), folder)
+    rules, catalogue = tables.rules("query_type"), tables.read("query_types")
+    job = monitoring.hourly_types(_stream(tables), rules, catalogue, folder)
     return job.catch_up().table("hourly_counts")
 
 

@@ -75,7 +75,8 @@ def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which log messages would change type if the draft word lists went live."""
     tables = Tables(spark, data_dir)
-    return rule_audit.change_impact(inputs.log_texts(tables), tables.rules("query_type"), tables.rules("draft"))
+    current, proposed = tables.rules("query_type"), tables.rules("draft")
+    return rule_audit.change_impact(inputs.log_texts(tables), current, proposed)
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

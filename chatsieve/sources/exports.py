@@ -11,6 +11,8 @@ column expressions instead, in two steps:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def split_files(exports: DataFrame) -> DataFrame:
     return records.hint("rebalance", "file_name", "record_no")
 
 
-def file_name_below(spark: SparkSession, folder: str) -> Column:
+def _file_name_below(spark: SparkSession, folder: str) -> Column:
     """The name of the file that a scanned row came from, with any folders below ``folder``."""
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substr(path, F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
@@ -131,27 +133,30 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", (F.col("starts") - 1).alias("record_no"))
         .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
     )
-    # One short row per large file: three million of them at the very most for 100 TB.
     layouts = _with_layout(records.where("record_no = 0"), "record").select("file_name", *_LAYOUT)
-    return records.join(F.broadcast(layouts), "file_name")
+    return records.join(layouts, "file_name")
 
 
 def read_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The records of a folder of UTF-8 CSV files, or of a single such file."""
+    """The records of a folder of UTF-8 CSV files, or of ``only`` some paths in it, or of one file."""
     files.require(spark, folder, "CSV input")
-    name = file_name_below(spark, folder)
+    paths = [files.literal(path) for path in ([folder] if only is None else only)]
+    name = _file_name_below(spark, folder)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     content = F.col("content").cast("string").alias("content")
     records = split_files(listing.where(~is_large).select(name, content))
     if listing.where(is_large).isEmpty():
         return records
 
     lines = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         .where(is_large)
         .select(
             name,

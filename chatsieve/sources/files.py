@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(target) or []]
 
 
+def literal(path: str) -> str:
+    """A path as a pattern that matches only itself, whatever signs it contains."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
 def data_files(spark: SparkSession, path: str, at_most: int) -> list[tuple[str, int]]:
     """Names and sizes of a table's first few data files. The listing stops early on large tables."""
     filesystem, target = _resolve(spark, path)

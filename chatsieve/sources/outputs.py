@@ -32,14 +32,24 @@ _CSV_OPTIONS = {
 _CSV_RECORDS_PER_FILE = 1_000_000
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Only an earlier table may be replaced, never other files that happen to lie at its path."""
+    if files.exists(spark, path):
+        for name, _ in files.data_files(spark, path, at_most=20):
+            if not name.startswith("part-"):
+                raise FileExistsError(f"Not replacing {path}: '{name}' in it is no part of a table")
+
+
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read from there."""
+    _check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def save_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of UTF-8 CSV files with headers and return it as read from there."""
+    _check_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option("maxRecordsPerFile", _CSV_RECORDS_PER_FILE)
     writer.options(**_CSV_OPTIONS).csv(path)
     return read_csv(frame.sparkSession, path, frame.schema)
@@ -50,6 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path, schema)
 
 
+def check_apart(spark: SparkSession, input_path: str, folder: str, *tables: str) -> None:
+    """Refuse an input that lies within one of the tables that a job is about to replace."""
+    source = files.qualified(spark, input_path) + "/"
+    for table in tables:
+        if source.startswith(files.qualified(spark, files.join(folder, table)) + "/"):
+            raise ValueError(f"The input {input_path} would be replaced by the output '{table}'")
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a path is a plain file, or a table whose write ran to its end."""
     return files.exists(spark, files.join(path, "_SUCCESS")) or (

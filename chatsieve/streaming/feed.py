@@ -8,10 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatsieve.sources import exports, files
+from chatsieve.sources import files
 from chatsieve.sources.tables import MESSAGE_SCHEMA
 
 # Used for a job unless the session has a choice of its own.
@@ -22,37 +21,41 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+UPLOADS_PER_BATCH = 10_000
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-
-def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """A backlog is worked off in batches that suit the cluster, not in a single one."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+# Spark ignores files dated a week before the newest one, and a copied file may keep its old date.
+_ANY_AGE = "36500d"
 
 
 def read_feed(
     spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single such file, as a stream."""
+    """The Parquet files that arrive in a folder, or a single such file, as a stream.
+
+    A backlog is worked off in batches that suit the cluster, unless ``files_per_batch`` is given.
+    """
     files.require(spark, path, "Feed")
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         folder, _, name = files.qualified(spark, path).rpartition("/")
-        path = files.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**_batch_limit(spark, files_per_batch)).parquet(path)
+        path = files.join(folder, f"{{{files.literal(name)}}}")
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(path)
 
 
-def read_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The UTF-8 files that arrive in an upload folder, as a stream of (file_name, content)."""
+def new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, at most ``UPLOADS_PER_BATCH`` at a time."""
     files.require(spark, folder, "Upload folder")
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, **_batch_limit(spark, files_per_batch))
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=UPLOADS_PER_BATCH, maxFileAge=_ANY_AGE)
         .load(folder)
-        .select(exports.file_name_below(spark, folder), F.col("content").cast("string"))
+        .select("path")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.frames import cached
 from chatsieve.functions.rules import RuleSet
@@ -11,7 +13,7 @@ from chatsieve.operators import relevance
 from chatsieve.sources import exports, files
 from chatsieve.sources.batches import BatchedTable
 from chatsieve.sources.tables import MESSAGE_SCHEMA
-from chatsieve.streaming.feed import StreamJob
+from chatsieve.streaming.feed import StreamJob, new_files
 
 _KEPT_SCHEMA = f"cleaned string, {MESSAGE_SCHEMA}, removal_reason string, copies bigint"
 _RECORD_KEY = "file_name string, record_no bigint"
@@ -32,18 +34,31 @@ def preprocess(feed: DataFrame, rules: RuleSet, folder: str) -> StreamJob:
     return StreamJob(spark, writer, folder, {"kept": kept.read, "removed": removed.read})
 
 
-def ingest_uploads(uploads: DataFrame, rules: RuleSet, folder: str) -> StreamJob:
-    """From a stream of (file_name, content), keep the annotated ``messages`` and the ``quarantine``."""
-    spark = uploads.sparkSession
+def _ingest(
+    source: DataFrame, to_records: Callable[[DataFrame], DataFrame], rules: RuleSet, folder: str
+) -> StreamJob:
+    spark = source.sparkSession
     messages = BatchedTable(spark, files.join(folder, "messages"), f"{_RECORD_KEY}, {ANNOTATED_SCHEMA}")
-    quarantine = BatchedTable(
-        spark, files.join(folder, "quarantine"), f"{_RECORD_KEY}, fields array<string>"
-    )
+    quarantine = BatchedTable(spark, files.join(folder, "quarantine"), f"{_RECORD_KEY}, fields array<string>")
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(relevance.annotate(exports.parse_records(exports.split_files(batch)), rules)) as parsed:
+        with cached(relevance.annotate(exports.parse_records(to_records(batch)), rules)) as parsed:
             messages.write(number, exports.accepted(parsed))
             quarantine.write(number, exports.rejected(parsed))
 
     tables = {"messages": messages.read, "quarantine": quarantine.read}
-    return StreamJob(spark, uploads.writeStream.foreachBatch(write), folder, tables)
+    return StreamJob(spark, source.writeStream.foreachBatch(write), folder, tables)
+
+
+def ingest_uploads(uploads: DataFrame, rules: RuleSet, folder: str) -> StreamJob:
+    """From a stream of (file_name, content), keep the annotated ``messages`` and the ``quarantine``."""
+    return _ingest(uploads, exports.split_files, rules, folder)
+
+
+def watch_uploads(spark: SparkSession, upload_folder: str, rules: RuleSet, folder: str) -> StreamJob:
+    """The same for CSV files of any size that arrive, each in one move, in an upload folder."""
+
+    def read(batch: DataFrame) -> DataFrame:
+        return exports.read_folder(spark, upload_folder, only=[row.path for row in batch.collect()])
+
+    return _ingest(new_files(spark, upload_folder), read, rules, folder)

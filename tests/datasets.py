@@ -126,8 +126,8 @@ EXPORTS = {
         '8,"#коробка\rмятая",2023-11-01 24:00:00\n'
         '9,"""",2023-11-01T10:00:00'
     ),
-    "Reordered.csv": '\N{BYTE ORDER MARK}\r\ndatetime,"id",text\r\n2023-12-01 00:00:00,10,где коробка\r\n\r\n',
-    "renamed.csv": "id,message,datetime\n11,позовите дежурного,\n11,позовите дежурного,\n",
+    "Shuffled.csv": '\N{BYTE ORDER MARK}\r\ndatetime,"id",text\r\n2023-12-01 00:00:00,10,где коробка\r\n\r\n',
+    "renamed [1], {a}*.csv": "id,message,datetime\n11,позовите дежурного,\n11,позовите дежурного,\n",
     "вопросы.csv": 'question\n""\n \nnull\nгде, коробка\n"где, коробка"\n',
 }
 

@@ -115,8 +115,8 @@ def test_refined_centres_equal_ten_plain_iterations(spark, data_dir):
 def test_the_all_in_one_run_answers_and_clusters_each_query(spark, data_dir):
     feed, known = brute.feed(data_dir), set(brute.documents(data_dir).tfidf.names)
     rows = rows_of(training.train_and_answer(spark, data_dir))
-    answers = run_sql(triage_sql.ANSWER_QUERIES, data_dir).select(["id", "query_type", "priority", "response"])
-    assert [row[:4] for row in rows] == rows_of(answers)
+    answers = run_sql(triage_sql.ANSWER_QUERIES, data_dir)
+    assert [row[:4] for row in rows] == rows_of(answers.select(["id", "query_type", "priority", "response"]))
     for (_, cleaned), (*_, n_known, cluster_id, confidence, keywords) in zip(feed, rows):
         assert n_known == len(known.intersection(brute.terms(cleaned)))
         if not cleaned:
@@ -144,6 +144,13 @@ def test_topics_count_every_copy_of_a_text(spark, data_dir):
         brute.assert_heaviest(keywords, members.mean(axis=0), tfidf.names)
 
 
+def test_the_topic_list_agrees_with_the_labelled_texts(spark, odd_dir):
+    listed = rows_of(exploration.topics_by_size(spark, odd_dir))
+    labelled = rows_of(exploration.topic_clusters(spark, odd_dir))
+    assert [row[0] for row in listed] == [1, 2, 3]
+    assert [row[1:] for row in listed] == sorted({row[2:] for row in labelled}, key=lambda row: -row[1])
+
+
 @pytest.mark.parametrize(("n_texts", "expected"), [(51, 3), (799, 3), (800, 4), (10**9, 10)])
 def test_topic_count(n_texts, expected):
     assert topics.topic_count(n_texts) == expected
@@ -186,6 +193,7 @@ def test_partial_sums_are_merged_in_a_tree(spark):
         (training.train_and_answer, 0),
         (training.refine_centres, 9),
         (exploration.topic_clusters, 0),
+        (exploration.topics_by_size, 0),
     ],
 )
 def test_without_any_message(spark, empty_dir, query, n_rows):

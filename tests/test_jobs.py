@@ -59,6 +59,16 @@ def test_preprocessing_again_replaces_tables_and_reports_and_nothing_else(spark,
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_job_replaces_neither_its_input_nor_foreign_files(spark, tmp_path):
+    (tmp_path / "kept").mkdir()
+    (tmp_path / "kept" / "log.csv").write_text("text\nкоробка\n")
+    with pytest.raises(ValueError, match="would be replaced"):
+        preprocess.preprocess_log(spark, str(tmp_path / "kept" / "log.csv"), RULES, str(tmp_path))
+    with pytest.raises(FileExistsError, match="log.csv"):
+        preprocess.preprocess_messages(_messages(spark, "коробка"), RULES, str(tmp_path))
+    assert (tmp_path / "kept" / "log.csv").exists()
+
+
 def test_exploration_report_lists_topics_largest_first(spark, odd_dir, tmp_path):
     explore.explore_log(spark, f"{odd_dir}/query_log.parquet", STOP_WORDS, str(tmp_path))
     lines = (tmp_path / explore.REPORT).read_text().splitlines()
@@ -124,7 +134,8 @@ def test_matrix_report_needs_only_the_vectors(spark, vector_folder, tmp_path):
     without = shutil.ignore_patterns(vectorize.METADATA, vectorize.VECTORIZER)
     folder = shutil.copytree(vector_folder, str(tmp_path / "vectors"), ignore=without)
     matrix_report.report_matrix(spark, folder, str(tmp_path), top_features=7)
-    sizes = {name: spark.read.parquet(f"{tmp_path}/vectors_tfidf/{name}").count() for name in matrix_report.TABLES}
+    charts = tmp_path / "vectors_tfidf"
+    sizes = {name: spark.read.parquet(str(charts / name)).count() for name in matrix_report.TABLES}
     assert all(sizes.values()) and sizes["top_features"] == 7
     assert f"Documents: {sizes['pca_points']}" in (tmp_path / "vectors_tfidf.txt").read_text()
     with pytest.raises(FileNotFoundError, match="not found"):
@@ -139,8 +150,8 @@ def test_a_saved_model_is_loaded_without_training_or_vectors(spark, model_folder
 
 
 def test_scoring_works_without_the_profile(spark, model_folder, tmp_path):
-    folder = shutil.copytree(model_folder, str(tmp_path / "m"), ignore=shutil.ignore_patterns(cluster.PROFILE))
-    loaded = cluster.load(spark, folder)
+    without = shutil.ignore_patterns(cluster.PROFILE)
+    loaded = cluster.load(spark, shutil.copytree(model_folder, str(tmp_path / "model"), ignore=without))
     card = scoring.with_card(loaded.model.predict(_messages(spark, "Коробка")), loaded.profile).first().card
     assert "Запрос: коробка" in card and "Информация о кластере" not in card
 

@@ -49,7 +49,8 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
 
 
 def test_saved_csv_is_read_back_unchanged_by_spark_and_by_other_tools(spark, tmp_path):
-    rows = [(text, n) for n, text in enumerate([*datasets.TEXTS, '"', '""', "\r", "\n", "\\", "a\0b"]) if text]
+    texts = [*datasets.TEXTS, '"', '""', "\r", "\n", "\\", "a\0b"]
+    rows = [(text, n) for n, text in enumerate(texts) if text]
     saved = save_csv(small_frame(spark, rows, "text string, id int"), str(tmp_path / "out"))
     assert rows_of(saved) == sorted(rows)
     records = [
@@ -70,7 +71,8 @@ def test_text_column_choice(columns, expected):
 @pytest.mark.parametrize(
     ("table", "expected"),
     [
-        ({"id": [7, 5], "message": [1, 2], "via.app": [True, False]}, [(5, "2", None, False), (7, "1", None, True)]),
+        ({"id": [7, 5], "message": [1, 2], "app.version": [3, 4]}, [(5, "2", None, 4), (7, "1", None, 3)]),
+        ({"id": [1], "text": ["a"], "cleaned": ["stale"]}, [(1, "a", None)]),
         ({"question": ["b", "a"]}, [(0, "b", None), (1, "a", None)]),
     ],
 )
@@ -103,14 +105,18 @@ def test_an_interrupted_rerun_invalidates_the_manifest(spark, tmp_path):
 
 
 def test_batched_table_upserts_and_reads_from_its_last_snapshot(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     schema = "key string, n bigint"
-    table = BatchedTable(spark, str(tmp_path), schema, lambda t: t.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    table = BatchedTable(spark, str(tmp_path), schema, add_up, batches_per_snapshot=2)
     assert (table.last_batch(), rows_of(table.read())) == (-1, [])
     for number in (0, 1, 2, 2, 3):
         table.write(number, small_frame(spark, [("all", 1), (f"only {number}", 1)], schema))
     assert rows_of(table.read(1)) == [("all", 2), ("only 0", 1), ("only 1", 1)]
     assert rows_of(table.read()) == [("all", 4), *((f"only {n}", 1) for n in range(4))]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"through=1", "batch=2", "batch=3"}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"through=1", "batch=2", "batch=3"}
 
 
 def test_an_oversized_settings_table_is_refused(spark):

@@ -8,7 +8,7 @@ import pytest
 from chatsieve.plans import inputs, streams_sql
 from chatsieve.sources.tables import Tables
 from chatsieve.streaming import intake, monitoring, serving
-from chatsieve.streaming.feed import read_feed, read_uploads
+from chatsieve.streaming.feed import read_feed
 from tests import datasets
 from tests.compare import assert_matches_sql
 from tests.datasets import RULES, STOP_WORDS
@@ -54,18 +54,20 @@ def test_feed_jobs_resume_exactly(spark, odd_dir, tmp_path, table):
     job = deliver_and_run(2)
     assert_matches_sql(job.table(table), sql, odd_dir)
     if table == "kept":
-        assert sum(row.copies for row in job.table("kept").collect()) + job.table("removed").count() == len(rows)
+        n_relevant = sum(row.copies for row in job.table("kept").collect())
+        assert n_relevant + job.table("removed").count() == len(rows)
 
 
 def test_each_upload_is_taken_in_once(spark, odd_dir, tmp_path):
     names = list(datasets.EXPORTS)
 
     def deliver_and_run(arrived):
-        uploads = read_uploads(spark, datasets.write_uploads(tmp_path / "inbox", arrived))
-        return intake.ingest_uploads(uploads, RULES, str(tmp_path / "job")).catch_up()
+        inbox = datasets.write_uploads(tmp_path / "inbox", arrived)
+        return intake.watch_uploads(spark, inbox, RULES, str(tmp_path / "job")).catch_up()
 
-    deliver_and_run(names[:5])
-    _forget_commit(tmp_path / "job", 0)
+    assert deliver_and_run(names[:2]).table("messages").isEmpty()
+    deliver_and_run(names[2:5])
+    _forget_commit(tmp_path / "job", 1)
     job = deliver_and_run(names[5:])
     assert_matches_sql(job.table("messages").drop("cleaned"), streams_sql.STREAM_INGEST_EXPORTS, odd_dir)
     assert job.table("quarantine").count() == 3

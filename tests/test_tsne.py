@@ -19,7 +19,8 @@ def test_neighbours_on_the_map_are_similar_documents(spark, small_dir):
     docs = brute.documents(small_dir)
     rows = rows_of(matrix.tsne_points(spark, small_dir))
     assert [row[:2] for row in rows] == list(zip(docs.ids, docs.texts))
-    on_map, in_space = _nearest_others(np.array([row[2:] for row in rows]), 5), _nearest_others(docs.matrix, 30)
+    on_map = _nearest_others(np.array([row[2:] for row in rows]), 5)
+    in_space = _nearest_others(docs.matrix, 30)
     assert np.mean([np.isin(found, true).mean() for found, true in zip(on_map, in_space)]) > 0.7
 
 

@@ -47,11 +47,12 @@ def test_hashed_vectors(spark, data_dir):
     assert_same_rows(rows_of(vectors.vectorize_hash(spark, data_dir)), expected)
 
 
-def test_terms_that_cancel_leave_a_zero_vector(spark):
+def test_terms_that_cancel_leave_their_bucket_empty(spark):
     texts = ["foo hello", "foo", "x", ""]
     rows = Vectorizer("hash", 2).transform(small_frame(spark, list(enumerate(texts)), "id int, text string"))
     weights = brute.hashed(texts, 2)
-    assert_same_rows(rows_of(entries(rows, "id")), [(*cell, weights[cell]) for cell in zip(*weights.nonzero())])
+    expected = [(*cell, weights[cell]) for cell in zip(*weights.nonzero())]
+    assert_same_rows(rows_of(entries(rows, "id")), expected)
 
 
 def test_comparison_of_the_three_methods(spark, data_dir):
