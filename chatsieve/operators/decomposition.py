@@ -35,8 +35,9 @@ _EXTRA_DIRECTIONS = 28
 _EXACT_WIDTH = 400
 _MAX_PASSES = 20
 _NOISE = 1e-10
-# The largest relative residual of an eigenpair. Its eigenvalue is off by about the square of that.
-_RESIDUAL = 0.03
+# The largest relative residual of the ten leading eigenpairs, and of the others. An eigenvalue is
+# off by no more than that, and usually by about its square.
+_LEADING_RESIDUAL, _RESIDUAL = 0.01, 0.03
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,7 @@ def _leading_eigenpairs(
     else:
         block = np.random.default_rng(seed).standard_normal((width, k + _EXTRA_DIRECTIONS))
 
+    allowed = np.where(np.arange(k) < 10, _LEADING_RESIDUAL, _RESIDUAL)
     basis = images = np.empty((width, 0))
     for _ in range(_MAX_PASSES):
         directions = _new_directions(block, basis)
@@ -120,7 +122,7 @@ def _leading_eigenpairs(
         values, mixes = np.maximum(values[::-1][:k], 0.0), mixes[:, ::-1][:, :k].copy()
         leading = basis @ mixes
         residuals = np.linalg.norm(images @ mixes - leading * values, axis=0)
-        if np.all(residuals <= _RESIDUAL * values + _NOISE * values[0]):
+        if np.all(residuals <= allowed * values + _NOISE * values[0]):
             break
     # Make the largest loading of each direction positive, so that runs agree on the signs.
     signs = np.sign(leading[np.abs(leading).argmax(axis=0), np.arange(k)])

@@ -24,9 +24,6 @@ NOT_AVAILABLE = "N/A"
 PROFILE_SCHEMA = "cluster_id bigint, size bigint, percentage double, keywords string, examples string"
 PREDICTION_COLUMNS = ("query_cleaned", "cluster_id", "confidence", "error")
 
-# Examples are whole texts, so a profile is broadcast only after its length has been checked.
-_MAX_BROADCAST_CHARS = 16_000_000
-
 
 @dataclass(frozen=True)
 class ClusterModel:
@@ -97,12 +94,8 @@ def with_card(predictions: DataFrame, cluster_profile: DataFrame | None) -> Data
     """Add the readable ``card`` of each prediction, with its cluster's profile if there is one."""
     if cluster_profile is None:
         return predictions.withColumn("card", cards.cluster_card(F.lit(None)))
-    sections = scratch.checkpoint(
-        cluster_profile.select("cluster_id", cards.profile_section().alias("_section"))
-    )
-    if (sections.agg(F.sum(F.length("_section"))).first()[0] or 0) <= _MAX_BROADCAST_CHARS:
-        sections = F.broadcast(sections)
-    described = predictions.join(sections, "cluster_id", "left")
+    sections = cluster_profile.select("cluster_id", cards.profile_section().alias("_section"))
+    described = predictions.join(scratch.broadcast_if_small(sections), "cluster_id", "left")
     return described.withColumn("card", cards.cluster_card(F.col("_section"))).drop("_section")
 
 

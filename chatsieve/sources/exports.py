@@ -57,7 +57,8 @@ _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 
 def _raw_fields(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(F.contains(record, F.lit('"')), minding_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -103,38 +104,54 @@ def _file_name_below(spark: SparkSession, folder: str) -> Column:
     return F.coalesce(F.nullif(relative, F.lit("")), "_metadata.file_name").alias("file_name")
 
 
-def _running_total(lines: DataFrame, value: Column, name: str) -> DataFrame:
-    """Sum ``value`` over a file's lines up to and including each line, one split per task."""
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line of a large file its ``record_no``, and say whether it ``continues`` a record.
+
+    A line continues a record if an odd number of quotes precede it in the file. Each split counts
+    its records both ways, as if it began outside and inside quotes. The totals per split, a small
+    table, then tell which count applies and how many records came before.
+    """
     split = ["file_name", "split_start"]
-    in_file_order = Window.partitionBy("file_name").orderBy("split_start")
-    in_split_order = Window.partitionBy(*split).orderBy("line_no")
-    carried = (
-        lines.groupBy(*split)
-        .agg(F.sum(value).alias("_own"))
-        .select(*split, (F.sum("_own").over(in_file_order) - F.col("_own")).alias("_carried"))
+    so_far = Window.partitionBy(*split).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("file_name").orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    is_filled = ~F.col("line").isin("", "\r")
+    counts = {f"starts_{p}": F.count_if(is_filled & (F.col("parity") == p)).over(so_far) for p in (0, 1)}
+    counted = scratch.checkpoint(
+        lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+        .withColumns(counts)
+    )
+    starts = F.when(F.col("first_parity") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    splits = (
+        counted.groupBy(*split)
+        .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in counts))
+        .withColumn("first_parity", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
+        .select(*split, "first_parity", F.zeroifnull(F.sum(starts).over(earlier)).alias("before"))
+    )
+    continues = F.col("parity") != F.col("first_parity")
+    return (
+        counted.join(scratch.broadcast_if_small(splits), split)
+        .where(continues | is_filled)
+        .withColumns({"record_no": F.col("before") + starts - 1, "continues": continues})
     )
-    total = F.col("_carried") + F.sum(value).over(in_split_order)
-    return lines.join(carried, split).withColumn(name, total).drop("_carried")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """The records of large files, from their lines.
-
-    A line continues the record before it if an odd number of quotes precede it in its file.
-    """
-    quotes = F.regexp_count("line", F.lit('"'))
-    continues = (F.col("quotes") - quotes) % 2 == 1
-    filled = _running_total(lines, quotes, "quotes").where(
-        continues | ~F.col("line").isin("", "\r")
-    )
+    """The records of large files, from their lines. Only records of several lines are regrouped."""
+    numbered = _number_lines(lines)
+    is_piece = F.col("continues") | (F.col("quotes") % 2 == 1)
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    records = scratch.checkpoint(
-        _running_total(filled, (~continues).cast("int"), "starts")
-        .groupBy("file_name", (F.col("starts") - 1).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
+    rejoined = (
+        numbered.where(is_piece)
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    whole = numbered.where(~is_piece).select(rejoined.columns)
+    records = whole.union(rejoined).select("file_name", "record_no", record.alias("record"))
     layouts = _with_layout(records.where("record_no = 0"), "record").select("file_name", *_LAYOUT)
-    return records.join(layouts, "file_name")
+    return records.join(scratch.broadcast_if_small(layouts), "file_name")
 
 
 def read_folder(

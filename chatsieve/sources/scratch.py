@@ -13,10 +13,12 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatsieve.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _setup_lock = threading.Lock()
 
@@ -51,3 +53,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now and keep it in the shared folder, for results read many times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute one side of a join and measure it. A large one is left to a shuffle join."""
+    side = checkpoint(frame)
+    n_bytes = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(side) if n_bytes <= max_bytes else side

@@ -53,22 +53,20 @@ def spread(table: DataFrame, path: str) -> DataFrame:
     return table.repartition(cores, "_metadata.row_index")
 
 
+def _distinct_entries(word_list: DataFrame, what: str) -> list[dict]:
+    return collect_bounded(word_list.coalesce(1).distinct(), MAX_LIST_TERMS, what).to_pylist()
+
+
 def load_rule_set(rule_terms: DataFrame, name: str) -> RuleSet:
     """One named rule set from a table of (rule_set, kind, term)."""
-    chosen = rule_terms.where(F.col("rule_set") == name).select("kind", "term")
-    rows = collect_bounded(chosen, MAX_LIST_TERMS, f"Rule set '{name}'").to_pylist()
-    return RuleSet(
-        **{
-            kind.name: frozenset(row["term"] for row in rows if row["kind"] == kind.name)
-            for kind in fields(RuleSet)
-        }
-    )
+    rows = _distinct_entries(rule_terms.where(F.col("rule_set") == name), f"Rule set '{name}'")
+    kinds = [field.name for field in fields(RuleSet)]
+    return RuleSet(*(frozenset(row["term"] for row in rows if row["kind"] == kind) for kind in kinds))
 
 
 def load_stop_words(stop_words: DataFrame) -> frozenset[str]:
     """The words of a stop-word table."""
-    listed = collect_bounded(stop_words.select("word"), MAX_LIST_TERMS, "The stop-word list")
-    return frozenset(listed["word"].to_pylist())
+    return frozenset(row["word"] for row in _distinct_entries(stop_words, "The stop-word list"))
 
 
 @dataclass(frozen=True)

@@ -83,6 +83,12 @@ def test_a_matrix_of_low_rank_still_gives_orthonormal_directions(spark):
     np.testing.assert_allclose(reducer.singular_values, [8**0.5, 1] + [0] * 18, atol=1e-6)
 
 
+def test_a_flat_spectrum_takes_as_many_passes_as_it_needs(spark):
+    points = (np.random.default_rng(0).random((3000, 600)) < 0.02).astype(float)
+    fitted = decomposition.fit_pca(sparse_matrix(spark, points), 3)
+    np.testing.assert_allclose(fitted.variances, _variances(points)[:3], rtol=0.005)
+
+
 def test_axes_that_do_not_exist_are_null(spark):
     vectors = sparse_matrix(spark, np.array([[1.0, 0], [0, 1], [0, 0]]))
     rows = decomposition.fit_pca(vectors, 3).points(vectors.rows).collect()

@@ -84,7 +84,7 @@ def test_parquet_logs_of_other_shapes(spark, tmp_path, table, expected):
 def test_a_csv_log_is_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "log.csv").write_text('id,text\n9,NA\n9,"a\nb"\nx,123\n')
     log = read_log(spark, str(tmp_path / "log.csv"))
-    assert rows_of(log.select("id", "text", "source_id")) == [(0, None, 9), (1, "a\nb", 9), (2, "123", None)]
+    assert rows_of(log.select("id", "text", "source_id")) == [(1, None, 9), (2, "a\nb", 9), (3, "123", None)]
 
 
 @pytest.mark.parametrize("read", [read_log, exports.read_folder])
