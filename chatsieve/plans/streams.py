@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.plans import inputs
 from chatsieve.sources import scratch
-from chatsieve.sources.tables import SCHEMAS, Tables
+from chatsieve.sources.tables import SCHEMAS, Tables, spread
 from chatsieve.streaming import intake, monitoring, serving
 from chatsieve.streaming.feed import read_feed
 
 
 def _stream(tables: Tables, name: str = "incoming_queries") -> DataFrame:
-    return read_feed(tables.spark, tables.path(name), SCHEMAS[name])
+    path = tables.path(name)
+    return spread(read_feed(tables.spark, path, SCHEMAS[name]), path)
 
 
 def stream_answer_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectorizer.with_status(vectorizer.term_counts(corpus.documents), corpus.size)
 
 
-def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_dictionary(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Fit and save the vectoriser; its features with their index and idf."""
-    fitted = inputs.kept_corpus(Tables(spark, data_dir)).fit()
+    fitted = inputs.kept_corpus(Tables(spark, data_dir)).fit(limits=limits)
     models.save_vectorizer(spark, fitted, scratch.new_folder(spark, "vectorizer"))
     return fitted.dictionary
 

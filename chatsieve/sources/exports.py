@@ -94,7 +94,7 @@ def split_files(exports: DataFrame) -> DataFrame:
         .withColumn("record_no", F.zeroifnull("record_no").cast("bigint"))
     )
     # Uploads range from a handful of records to bulk files; this evens out the work after here.
-    return records.hint("rebalance", "file_name", "record_no")
+    return records.repartition("file_name", "record_no")
 
 
 def _file_name_below(spark: SparkSession, folder: str) -> Column:
