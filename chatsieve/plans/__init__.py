@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of tables, each a function of ``(spark, data_dir)``.
 
 Queries that run a whole job save its outputs in a new scratch folder and return what was saved.
+That folder lasts as long as the application; to keep the outputs, call the job itself.
 The ``*_sql`` module beside each module states the same results in DuckDB SQL, for the tests.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,15 @@ def data_files(spark: SparkSession, path: str, at_most: int) -> list[tuple[str,
     return found
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new random name, which is removed when the application ends."""
+    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    filesystem, target = _resolve(spark, path)
+    filesystem.mkdirs(target)
+    filesystem.deleteOnExit(target)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing an earlier one."""
     filesystem, target = _resolve(spark, path)

@@ -10,7 +10,6 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """An empty folder inside the shared one, for outputs that need not outlive the application."""
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 UPLOADS_PER_BATCH = 10_000
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -73,6 +76,20 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["id"])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies its session's settings when it starts, so they are needed just that long."""
+    with _settings_lock:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a reader for each table that it keeps current."""
@@ -85,14 +102,8 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start, or resume from the checkpoint in the job's folder. ``trigger`` is Spark's."""
         writer = self.writer.option("checkpointLocation", files.join(self.folder, "checkpoint"))
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+        with _state_on_disk(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> StreamJob:
         """Process everything that has arrived, then stop."""
