@@ -75,20 +75,27 @@ def _fitted(what: str, fit: Callable[[], list[Row]]) -> list[Row]:
     return rows
 
 
+def _themes(texts: DataFrame) -> list[list[Row]]:
+    documents = texts.where(is_long_enough("cleaned")).select("cleaned", "copies")
+    corpus = Corpus(documents, count_documents(documents)).with_term_counts()
+    return run_together(
+        texts.sparkSession,
+        lambda: _fitted("key terms", lambda: _ranked(topics.key_terms(corpus, REPORTED_KEY_TERMS))),
+        lambda: _fitted("topics", lambda: _topics(corpus)),
+    )
+
+
 def _investigate(messages: DataFrame, stop_words: Collection[str]) -> _Findings:
     """Scan and clean the log once; all sections then work on its distinct texts."""
     texts = scratch.checkpoint(with_cleaned(with_phrase(distinct_texts(messages.select("id", "text")))))
-    documents = texts.where(is_long_enough("cleaned")).select("cleaned", "copies")
-    corpus = Corpus(documents, count_documents(documents))
-    main_topics, words, key_terms, statistics, phrases = run_together(
+    statistics, phrases, words, themes = run_together(
         messages.sparkSession,
-        lambda: _fitted("topics", lambda: _topics(corpus)),
-        lambda: _words(texts, stop_words),
-        lambda: _fitted("key terms", lambda: _ranked(topics.key_terms(corpus, REPORTED_KEY_TERMS))),
         lambda: exploration.text_statistics(texts).first(),
         lambda: _ranked(exploration.top_phrases(texts)),
+        lambda: _words(texts, stop_words),
+        lambda: _themes(texts),
     )
-    return _Findings(statistics, phrases, *words, key_terms, main_topics)
+    return _Findings(statistics, phrases, *words, *themes)
 
 
 def _figures(found: _Findings) -> list[tuple]:

@@ -203,6 +203,7 @@ class Corpus:
 
     documents: DataFrame
     size: int
+    counts: DataFrame | None = None
 
     @classmethod
     def of(cls, texts: DataFrame) -> Corpus:
@@ -210,13 +211,17 @@ class Corpus:
         documents = scratch.checkpoint(texts.where(text.is_long_enough("cleaned")))
         return cls(documents, count_documents(documents))
 
+    def with_term_counts(self) -> Corpus:
+        """The same corpus with its terms counted now, so that several fits share that work."""
+        return Corpus(self.documents, self.size, scratch.checkpoint(term_counts(self.documents)))
+
     def fit(self, method: str = "tfidf", limits: Limits = Limits()) -> Vectorizer:
         """Fit a vectoriser on the ``cleaned`` column."""
         check_method(method)
         if method == "hash":
             return Vectorizer(method, limits.max_features)
-        dictionary = choose_features(term_counts(self.documents), self.size, limits)
-        return Vectorizer.from_dictionary(dictionary, method)
+        counts = term_counts(self.documents) if self.counts is None else self.counts
+        return Vectorizer.from_dictionary(choose_features(counts, self.size, limits), method)
 
     def matrix(self, vectorizer: Vectorizer) -> Matrix:
         """The documents with their vectors."""
@@ -228,16 +233,15 @@ def fit_before_and_after(
     stored: Corpus, added: Corpus, limits: Limits = Limits()
 ) -> tuple[Vectorizer, Vectorizer]:
     """Fit on a corpus, and on that corpus with further documents. Each text is tokenised once."""
-    before = scratch.checkpoint(term_counts(stored.documents))
-    after = (
-        before.unionByName(term_counts(added.documents))
+    before = stored.with_term_counts()
+    counts = (
+        before.counts.unionByName(term_counts(added.documents))
         .groupBy("term")
         .agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"))
     )
+    after = Corpus(stored.documents.unionByName(added.documents), stored.size + added.size, counts)
     old, new = run_together(
-        before.sparkSession,
-        lambda: Vectorizer.from_dictionary(choose_features(before, stored.size, limits)),
-        lambda: Vectorizer.from_dictionary(choose_features(after, stored.size + added.size, limits)),
+        counts.sparkSession, lambda: before.fit(limits=limits), lambda: after.fit(limits=limits)
     )
     return old, new
 

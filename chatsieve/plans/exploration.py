@@ -25,7 +25,7 @@ def _raw_corpus(tables: Tables) -> Corpus:
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration report on the whole log; its figures, one row per section and item."""
     tables, folder = Tables(spark, data_dir), scratch.new_folder(spark, "reports")
-    return explore.explore_messages(tables.read("query_log"), tables.stop_words(), folder)
+    return explore.explore_log(spark, tables.path("query_log"), tables.stop_words(), folder)
 
 
 def text_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from chatsieve.operators import relevance, vectorizer
 from chatsieve.operators.messages import unseen
 from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries
 from chatsieve.plans import inputs
-from chatsieve.sources import scratch
+from chatsieve.sources import files, scratch
 from chatsieve.sources.tables import Tables
 
 TRIAL_ROWS = 5000
@@ -79,10 +79,14 @@ def vectorize_first_rows(spark: SparkSession, data_dir: str, sample_size: int =
     return _saved_counts(inputs.saved_vectors(Tables(spark, data_dir), "count", sample_size=sample_size))
 
 
-def vectorize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the TF-IDF job on long raw documents; the saved weights."""
-    documents = Tables(spark, data_dir).read("documents").withColumnRenamed("doc_id", "id")
-    saved = vectorize.vectorize(documents, scratch.new_folder(spark, "vectors"), text_column="text")
+def vectorize_documents(
+    spark: SparkSession, data_dir: str, table: str = "documents", text_column: str = "text"
+) -> DataFrame:
+    """Run the TF-IDF job on long raw documents, keyed by ``doc_id``; the saved weights."""
+    path = Tables(spark, data_dir).path(table)
+    files.require(spark, path, f"Table '{table}'")
+    documents = spark.read.parquet(path).withColumnRenamed("doc_id", "id")
+    saved = vectorize.vectorize(documents, scratch.new_folder(spark, "vectors"), text_column=text_column)
     return _saved_weights(saved).withColumnRenamed("id", "doc_id")
 
 
