@@ -85,16 +85,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     filesystem, target = _resolve(spark, path)
     stream = filesystem.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     write_text(spark, path, json.dumps(content, ensure_ascii=False, indent=2) + "\n")
 
