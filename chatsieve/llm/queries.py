@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import exact_dedup, packing, pii, sharding, simhash
+from chatsieve.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    packing,
+    pii,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from chatsieve.llm.corpus import text_or_empty
+from chatsieve.llm.token_counts import count_tokens
 from chatsieve.sources import files, scratch
 from chatsieve.sources.tables import Tables
 
 N_SHARDS = 40
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 SECRET_SETTING = "spark.chatsieve.pseudonym.secret"
@@ -24,6 +36,25 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read_spread("documents")
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    path = Tables(spark, data_dir).path(name)
+    files.require(spark, path, f"Table '{name}'")
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "benchmark", "item_id long, text string")
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "labels", "doc_id long, toxic int")
+
+
+def held_out() -> Column:
+    """The fixed quarter of the documents that the classifier queries never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default in the local folder ``$TOKENIZER_DIR``."""
     if not folder and not os.environ.get("TOKENIZER_DIR"):
@@ -42,6 +73,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with at most a fifth of their words edited."""
+    return decontamination.LeakSearch().find(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write forty shuffled shards with equal row counts, and list what the files hold."""
     path = files.join(scratch.new_folder(spark, "shards"), "documents")
@@ -56,6 +92,31 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and SentencePiece tokens, and whether it has more than 4096 of them."""
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels that are not held out."""
+    labels = read_labels(spark, data_dir).where(~held_out())
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "language")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 13 that an earlier one has, and a digest of the rest."""
+    cut = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its share, learned from the documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    found = language.fit_language_model(docs.where(~held_out())).identify(docs)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with its personal data replaced, under the secret in the setting ``SECRET_SETTING``."""
     secret = spark.conf.get(SECRET_SETTING, PUBLIC_TRIAL_SECRET)
