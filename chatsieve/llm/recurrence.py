@@ -27,7 +27,9 @@ MIN_BUCKETS = 256
 MAX_FAN_OUT = 4096
 
 _SENT_BYTES = 4 * 1024 * 1024
-_HASH, _DOC_ID, _ROW, _START = range(4)
+# A place is twice the window's first word, plus one if the window occurs again in its row.
+_HASH, _DOC_ID, _ROW, _PLACE = range(4)
+_NO_SHIFT = 1 << 40
 # The repeated windows of a document are gathered in bitmaps of this many.
 _PAGE = 64
 
@@ -38,33 +40,37 @@ def _windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
     first_words = ranges(words.first[:-1], counts)
     hashes = gram_hashes(words.hashes(), window)[first_words].view(np.int64)
     doc_ids, rows = (batch[name].to_numpy().repeat(counts) for name in ("doc_id", "row"))
-    return np.column_stack([hashes, doc_ids, rows, first_words - words.first[:-1].repeat(counts)])
+    return np.column_stack([hashes, doc_ids, rows, 2 * (first_words - words.first[:-1].repeat(counts))])
 
 
-def _repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the entries that a smaller id has too, of their originals, and of inner repeats.
-
-    One entry stands for all occurrences of a window in a row; the others are its inner repeats.
-    """
+def _shared(entries: np.ndarray) -> np.ndarray:
+    """The positions of the entries whose hash is not unique, ordered by hash, id, row and place."""
     hashes = entries[:, _HASH].copy()
     order = np.argsort(hashes)
     opens = is_new(hashes[order])
     shared = order[~(opens & np.roll(opens, -1))]
-    shared = shared[np.lexsort(entries[shared].T[::-1])]
-    hashes, doc_ids, rows, _ = entries[shared].T
-    opens, first_in_row = is_new(hashes), is_new(hashes, rows)
+    return shared[np.lexsort(entries[shared].T[::-1])]
+
+
+def _repeats(entries: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the entries that a smaller id has too, and those of their originals."""
+    opens = is_new(entries[shared, _HASH])
     originals = shared[opens][np.cumsum(opens) - 1]
-    later = first_in_row & (doc_ids > entries[originals, _DOC_ID])
-    return shared[later], originals[later], shared[~first_in_row]
+    later = entries[shared, _DOC_ID] > entries[originals, _DOC_ID]
+    return shared[later], originals[later]
 
 
 def _salt_repeats(entries: np.ndarray) -> np.ndarray:
-    later, originals, inner = _repeats(entries)
+    """Keep one entry per window and row. Salt the repeats, together with a twin of their original."""
+    shared = _shared(entries)
+    first_in_row = is_new(entries[shared, _HASH], entries[shared, _ROW])
+    entries[shared[~np.roll(first_in_row, -1)], _PLACE] |= 1
+    later, originals = _repeats(entries, shared[first_in_row])
     distinct, which = np.unique(originals, return_inverse=True)
     twins = entries[distinct]
     twins[:, _HASH] += (scramble(twins[:, _ROW].view(np.uint64)) | 1).view(np.int64)
     entries[later, _HASH] = twins[which, _HASH]
-    return np.concatenate([np.delete(entries, inner, axis=0), twins])
+    return np.concatenate([np.delete(entries, shared[~first_in_row], axis=0), twins])
 
 
 def _pack(entries: np.ndarray) -> bytes:
@@ -108,9 +114,14 @@ class _Route:
 
 
 def _match(_: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    """Each repeat with its original. Adjacent windows that are equally shifted will form one passage.
+
+    A window that recurs within the target may have other neighbours there, so it is kept apart.
+    """
     entries = np.concatenate([_unpack(parcel) for parcel in parcels])
-    later, originals = (entries[positions].T for positions in _repeats(entries)[:2])
-    start, shift = originals[_START], later[_START] - originals[_START]
+    later, originals = (entries[positions].T for positions in _repeats(entries, _shared(entries)))
+    start = originals[_PLACE] // 2
+    shift = np.where(later[_PLACE] % 2, _NO_SHIFT + start % 2, later[_PLACE] // 2 - start)
     yield pa.record_batch({"target": later[_ROW], "source": originals[_ROW], "start": start, "shift": shift})
 
 
