@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.corpus import share, text_or_empty, unused_name, with_row_key
+from chatsieve.llm.corpus import share, text_or_empty, with_row_key
 from chatsieve.llm.words import offsets_of
 
 BUCKET_BYTES = 32 * 1024 * 1024
@@ -47,31 +47,30 @@ def shuffle_into_shards(
     if n_buckets > MAX_BUCKETS:
         raise ValueError(f"The table needs {n_buckets:,} buckets; raise bucket_bytes")
     keyed, key = with_row_key(docs)
-    bucket = unused_name(keyed, "bucket")
-    scattered = keyed.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_buckets)))
+    scattered = keyed.select(
+        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_buckets)).alias("bucket"),
+        F.col(key).alias("key"),
+        F.struct("*").dropFields(key).alias("record"),
+    )
 
-    numbers, sizes = scattered.groupBy(bucket).count().toArrow().columns
+    numbers, sizes = scattered.groupBy("bucket").count().toArrow().columns
     bucket_starts = offsets_of(np.bincount(numbers.to_numpy(), sizes.to_numpy(), n_buckets).astype(np.int64))
     per_shard, spare = divmod(bucket_starts[-1], n_shards)
     shared = share(docs.sparkSession, (bucket_starts, offsets_of(per_shard + (np.arange(n_shards) < spare))))
 
     def shuffle_bucket(rows: pa.Table) -> pa.Table:
         bucket_offsets, shard_offsets = shared()
-        number = rows[bucket][0].as_py()
+        number = rows["bucket"][0].as_py()
         # Starting from key order makes a retried task repeat itself. NumPy's shuffle is Fisher-Yates.
-        order = np.argsort(rows[key].to_numpy())
+        order = np.argsort(rows["key"].to_numpy())
         np.random.default_rng([seed % 2**64, number]).shuffle(order)
         places = bucket_offsets[number] + np.arange(len(order))
         shards = np.searchsorted(shard_offsets, places, side="right") - 1
-        return (
-            rows.drop_columns([key, bucket])
-            .take(order)
-            .append_column("shard", pa.array(shards, pa.int32()))
-            .append_column("slot", pa.array(places - shard_offsets[shards]))
-        )
-
-    schema = docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}).schema
-    return scattered.groupBy(bucket).applyInArrow(shuffle_bucket, schema)
+        slots = places - shard_offsets[shards]
+        return pa.table({"record": rows["record"].take(order), "shard": shards.astype(np.int32), "slot": slots})
+
+    schema = scattered.selectExpr("record", "0 AS shard", "0L AS slot").schema
+    return scattered.groupBy("bucket").applyInArrow(shuffle_bucket, schema).select("record.*", "shard", "slot")
 
 
 def write_shards(
