@@ -1,7 +1,7 @@
 """A convolutional text classifier: hashed embeddings, filters of several widths, max pooling.
 
-A word's embedding is the sum of four table rows: two chosen by the word and two by its stem. Other
-forms of a known word thus share half of it, while a hash collision brings only a quarter.
+A word's embedding is a sum of table rows: two chosen by the word and two by each of its stems. Other
+forms of a known word thus share much of it, while a hash collision brings a single row.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ import numpy as np
 
 from chatsieve.llm.words import Words, is_new, offsets_of, scramble
 
-TABLE_BITS = 19
+TABLE_BITS = 20
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7)
 
-TRAINING_STEPS = 300
+TRAINING_STEPS = 200
 
 _BATCH_TEXTS = 32
-_FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.02
+_FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.5
 # The odds against a table row being tied to the label, before the data are seen, as a logarithm.
-_PRIOR_LOG_ODDS = 9.0
+_PRIOR_LOG_ODDS = 7.0
 _SPAN_WORDS = 16_384
 
 _WINDOW = max(FILTER_WIDTHS)
@@ -38,15 +38,17 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def table_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The four table rows at each position, and the offsets of the texts.
+    """The table rows at each position, and the offsets of the texts.
 
-    Row 0, which stays zero, pads each text so that no filter reaches into the next one.
+    A stem that a word goes beyond is told from the same letters as a whole word. Row 0, which stays
+    zero, pads each text so that no filter reaches into the next one.
     """
-    stems = scramble(words.load(words.starts, np.minimum(words.ends - words.starts, STEM_BYTES)))
+    lengths = words.ends - words.starts
+    stems = [scramble(words.load(words.starts, np.minimum(lengths, n)) + 2 * n + (lengths > n)) for n in STEM_BYTES]
+    halves = [half for hashes in (words.hashes(), *stems) for half in hashes.view(np.uint32).reshape(-1, 2).T]
     offsets = offsets_of(words.counts + _WINDOW)
-    rows = np.zeros((4, offsets[-1]), np.int32)
-    positions = np.arange(len(stems)) + _WINDOW * words.text_numbers()
-    halves = (half for hashes in (words.hashes(), stems) for half in hashes.view(np.uint32).reshape(-1, 2).T)
+    rows = np.zeros((len(halves), offsets[-1]), np.int32)
+    positions = np.arange(len(words.starts)) + _WINDOW * words.text_numbers()
     for row, half in zip(rows, halves):
         row[positions] = np.maximum(half >> (32 - TABLE_BITS), 1)
     return rows, offsets

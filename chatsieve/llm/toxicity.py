@@ -24,7 +24,7 @@ from chatsieve.llm.words import Words, blocks, gram_hashes
 CUTOFF = 0.3
 
 MAX_TRAINING_ROWS = 8_000
-MAX_TRAINING_BYTES = 24 * 1024 * 1024
+MAX_TRAINING_BYTES = 16 * 1024 * 1024
 
 _LEXICON_SLOTS = 1 << 14
 _LOGIT_LIMIT, _LOGIT_STEP = 30.0, 0.1
