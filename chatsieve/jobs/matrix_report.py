@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.frames import run_together
 from chatsieve.jobs.reports import number, write_report
 from chatsieve.jobs.vectorize import SavedVectors
-from chatsieve.operators import decomposition, matrix, tsne
+from chatsieve.operators import decomposition, matrix
 from chatsieve.operators.ranking import sample_rows
 from chatsieve.sources import files, scratch
 from chatsieve.sources.outputs import manifest, save_table
@@ -67,11 +67,11 @@ def report_matrix(
     folder: str,
     method: str = "tfidf",
     top_features: int = matrix.TOP_FEATURES,
-    tsne_points: int = 0,
+    pca_sample: int | None = None,
 ) -> DataFrame:
     """Analyse one method's saved vectors and return their statistics. Only the vectors are needed.
 
-    ``tsne_points`` above 0 adds a t-SNE map of that many documents, which takes longer than the rest.
+    ``pca_sample`` limits the scatter chart to so many random documents. Its axes still come from all.
     """
     saved = SavedVectors.open(spark, vector_folder, method)
     vectors, base = saved.matrix, files.join(folder, report_name(method))
@@ -79,6 +79,9 @@ def report_matrix(
     def save(name: str, table: DataFrame) -> DataFrame:
         return save_table(table, files.join(base, name))
 
+    def drawn(size: int) -> DataFrame:
+        return sample_rows(vectors.rows, size, "vector_index", vectors.n_rows, matrix.SEED)
+
     def sparsity() -> DataFrame:
         distributions = scratch.checkpoint(matrix.fill_distributions(vectors))
         per_document = distributions.where(F.col("measure") == matrix.PER_DOCUMENT)
@@ -92,19 +95,16 @@ def report_matrix(
     def principal_components() -> None:
         fitted = decomposition.fit_pca(vectors)
         save("pca_variance", fitted.variance_table(spark).coalesce(1))
-        save("pca_points", fitted.points(vectors.rows))
+        save("pca_points", fitted.points(vectors.rows if pca_sample is None else drawn(pca_sample)))
 
-    drawn = sample_rows(vectors.rows, matrix.BLOCK_SIDE, "id", vectors.n_rows, matrix.SEED)
     with manifest(spark, f"{base}.json") as facts:
         statistics, *_ = run_together(
             spark,
             sparsity,
             principal_components,
-            lambda: save("sample_block", matrix.sample_block(drawn, vectors.width)),
+            lambda: save("sample_block", matrix.sample_block(drawn(matrix.BLOCK_SIDE), vectors.width)),
             lambda: save("top_features", _named(matrix.top_features(vectors, top_features), saved)),
         )
-        if tsne_points:
-            save("tsne_points", tsne.embed(vectors, tsne_points))
         stats = statistics.first()
         write_report(spark, f"{base}.txt", f"The {method} matrix", _sections(stats))
         facts["non_zero"] = stats.non_zero
