@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 _NEVER = "(?!)"
 
+# A longer list enters the plan as one pattern rather than as so many literals.
+_MAX_LITERALS = 500
+
 
 def _escape(literal: str) -> str:
     return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in literal)
@@ -52,6 +55,8 @@ def redundant_terms(terms: Collection[str]) -> set[str]:
 
 def equals_any(text: Column | str, terms: Collection[str]) -> Column:
     """Whether the whole text is one of the terms."""
+    if len(terms) > _MAX_LITERALS:
+        return F.regexp_like(text, F.lit(rf"\A{any_of(terms)}\z"))
     return (F.col(text) if isinstance(text, str) else text).isin(sorted(terms))
 
 

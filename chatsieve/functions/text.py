@@ -45,8 +45,12 @@ def strip(text: Column | str) -> Column:
 
 
 def phrase(text: Column | str) -> Column:
-    """The text in lower case and stripped, with its punctuation; '' for null."""
-    return strip(F.lower(or_empty(text)))
+    """The text in lower case and stripped, with its punctuation; '' for null.
+
+    Plain ``lower`` follows the JVM's locale. The result is compared by code point again.
+    """
+    lowered = F.lower(F.collate(or_empty(text), "UNICODE"))
+    return strip(F.collate(lowered, "UTF8_BINARY").cast("string"))
 
 
 def blank_out_signs(lowered: Column | str) -> Column:

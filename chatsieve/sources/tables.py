@@ -28,8 +28,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
-# Hand-kept word lists are compiled into the query plan; a longer list points to a wrong input.
-MAX_LIST_TERMS = 20_000
+# Word lists are compiled into patterns that every task gets. This bounds them to some megabytes.
+MAX_LIST_TERMS = 1_000_000
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 

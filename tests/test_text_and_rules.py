@@ -11,6 +11,7 @@ from chatsieve.functions import cards, matching, text
 from chatsieve.functions.rules import RuleSet
 from chatsieve.operators import relevance, triage
 from chatsieve.operators.messages import with_text_forms
+from chatsieve.sources.tables import load_rule_set
 from tests import brute
 from tests.compare import rows_of
 
@@ -96,3 +97,25 @@ def test_percentages_on_cards_go_to_the_nearest_tenth_and_halves_to_even(spark):
     profile = small_frame(spark, [(12345, share, "", "") for share in shares], schema)
     for share, section in profile.select("percentage", cards.profile_section()).collect():
         assert f"12345 запросов ({share:.1f}%)" in section
+
+
+def test_lower_case_ignores_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        forms = with_text_forms(small_frame(spark, [("ГДЕ IPHONE",)], "text string")).select("phrase", "words")
+        assert rows_of(forms) == [("где iphone", ("где", "iphone"))]
+    finally:
+        locale.setDefault(usual)
+    assert forms.dtypes == [("phrase", "string"), ("words", "array<string>")]
+
+
+def test_long_word_lists_work_like_short_ones(spark):
+    terms = spark.range(50_000).selectExpr(
+        "'long' AS rule_set", "if(id % 2 = 0, 'delivery', 'non_informative') AS kind", "concat('ж', id, 'я') AS term"
+    )
+    queries = small_frame(spark, [("вот аж49998яя",), ("ж49999я",), ("ж1я ж3я",), ("ж50000я",)], "text string")
+    verdicts = relevance.annotate(queries, load_rule_set(terms, "long")).collect()
+    expected = ["delivery_related", "exact_greeting", "all_non_informative", "no_relevant_content"]
+    assert [row.removal_reason for row in verdicts] == expected
