@@ -9,6 +9,7 @@ import pyarrow as pa
 
 # Products are taken in pieces of about this many numbers, which stay in the processor's cache.
 _PIECE = 1 << 16
+_ROWS_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,9 @@ class SparseBlock:
         lengths = self.per_entry(np.sqrt(self.sq_norms()))
         return SparseBlock(self.offsets, self.indices, self.values / lengths)
 
+    def used_features(self) -> np.ndarray:
+        return np.unique(self.indices)
+
     def on_features(self, features: np.ndarray) -> SparseBlock:
         """Keep the given sorted features only, and renumber them by their place in that list."""
         known = np.isin(self.indices, features)
@@ -109,6 +113,9 @@ class DenseBlock:
     def sq_norms(self) -> np.ndarray:
         return np.einsum("ij,ij->i", self.rows, self.rows)
 
+    def used_features(self) -> np.ndarray:
+        return np.arange(self.rows.shape[1])
+
     def on_features(self, features: np.ndarray) -> DenseBlock:
         return DenseBlock(self.rows[:, features])
 
@@ -132,3 +139,20 @@ def as_block(vectors: pa.Array) -> Block:
     indices, values = vectors.flatten()
     offsets = indices.offsets.to_numpy().astype(np.int64)
     return SparseBlock(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
+
+
+def nearest_rows(block: Block, others: Block) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the nearest of the other rows and the squared distance to it.
+
+    Only a few of the others are written out densely at a time, and only on the features they use.
+    """
+    features, sq_norms = others.used_features(), block.sq_norms()
+    block, others = block.on_features(features), others.on_features(features)
+    labels, least = np.zeros(len(block), np.int64), np.full(len(block), np.inf)
+    for first in range(0, len(others), _ROWS_AT_ONCE):
+        some = others.dense(np.arange(first, min(first + _ROWS_AT_ONCE, len(others))), len(features))
+        excess = (some**2).sum(axis=1) - 2 * block.dot(some.T)
+        best = excess.argmin(axis=1)
+        lowest = excess[np.arange(len(block)), best]
+        labels, least = np.where(lowest < least, first + best, labels), np.minimum(lowest, least)
+    return labels, sq_norms + least

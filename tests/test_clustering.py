@@ -167,14 +167,49 @@ def test_more_clusters_than_distinct_vectors_leaves_the_rest_empty(spark):
     assert found.costs.sum() == pytest.approx(0)
 
 
-def test_all_points_shape_the_centres_however_small_the_seed_sample(spark):
+def test_all_points_shape_the_centres_however_few_the_candidates(spark):
     rng = np.random.default_rng(1)
     points = np.repeat(np.eye(3), 100, axis=0) + rng.uniform(0, 0.1, (300, 3))
-    found = kmeans.fit(_sparse_rows(spark, points), 3, k=3, seed_sample=12)
+    found = kmeans.fit(_sparse_rows(spark, points), 3, k=3, candidates_per_draw=4)
     centres = found.centres[found.centres.argmax(axis=1).argsort()]
     np.testing.assert_allclose(centres, points.reshape(3, 100, 3).mean(axis=1))
 
 
+def test_small_distant_groups_among_many_points_supply_seeds(spark):
+    rng = np.random.default_rng(2)
+    points = rng.uniform(0, 0.01, (30_000, 6))
+    points[:5, :5] += 10 * np.eye(5)
+    rows = small_frame(spark, [(point,) for point in points], "vector array<double>")
+    assert sorted(kmeans.fit(rows, 6, k=6, starts=1).sizes) == [1] * 5 + [29_995]
+
+
+def test_the_gain_holds_on_far_more_vectors_than_candidates(spark):
+    rng = np.random.default_rng(3)
+    points = 1.0 * (rng.random((12_000, 60)) < (rng.random((14, 60)) ** 4)[rng.integers(14, size=12_000)])
+    assert len(np.unique(points, axis=0)) > 10_000
+    found = kmeans.fit(_sparse_rows(spark, points), 60)
+    _assert_good_clustering(points, brute.nearest(points, found.centres), 10, 0.95)
+
+
+def test_an_empty_cluster_restarts_at_the_worst_served_of_all_points(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_seed_starts", lambda *_: [np.array([[0.0], [-99.0]])])
+    found = kmeans.fit(_sparse_rows(spark, [[1], [2], [3], [50]]), 1, k=2, starts=1)
+    assert found.centres.tolist() == [[2], [50]]
+
+
+def test_starts_that_do_not_fit_into_one_pass_run_in_groups(spark, monkeypatch):
+    rows = _sparse_rows(spark, np.random.default_rng(4).random((12, 2)))
+    together = kmeans.fit(rows, 2, k=3, starts=3)
+    monkeypatch.setattr(kmeans, "MAX_CENTRE_CELLS", 12)
+    np.testing.assert_allclose(kmeans.fit(rows, 2, k=3, starts=3).costs.sum(), together.costs.sum())
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        kmeans.fit(_sparse_rows(spark, np.random.default_rng(5).random((200, 2))), 2, candidates_per_draw=1)
+
+
 def test_partial_sums_are_merged_in_a_tree(spark):
     def partial(batch, factor):
         return [np.array([factor * batch["id"].to_numpy().sum(), batch.num_rows])]
