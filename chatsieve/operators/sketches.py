@@ -1,57 +1,78 @@
-"""Estimates from one scan and fixed-size sketches, for logs too large to profile exactly."""
+"""Estimates from one scan and fixed-size sketches, for logs too large to profile exactly.
+
+Sketches are merged in two levels: the tasks of a scan share ``LANES`` lanes, which are merged in
+parallel, so the last task sees one sketch per lane however many splits the input has.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions import text
 from chatsieve.functions.rules import RuleSet
+from chatsieve.functions.scalars import constant_array
 from chatsieve.operators import relevance
 from chatsieve.operators.exploration import ngram_occurrences
 from chatsieve.operators.messages import with_phrase
 from chatsieve.operators.vectorizer import Matrix
 
 QUARTILES = (25, 50, 75)
+LANES = 512
 
 # An n-gram is reported if its estimated share of all n-grams of its size reaches this.
 FREQUENT_SHARE = 0.0015
 
-# Quantiles are off by at most 1 / accuracy in rank.
+# Quantiles are off by at most 1 / accuracy + 1 / (2 * marks) in rank.
 _RANK_ACCURACY = 10_000
+_MARKS_PER_LANE = 1000
 # 2^15 registers give distinct counts a standard error of about 0.6 %.
 _REGISTER_BITS = 15
 # Frequent-item counts are too high by at most 0.04 % of the total.
 _TRACKED_ITEMS = 10_000
 
 
-def _quartiles(value: Column | str) -> Column:
-    """Aggregate a column into a map from percentile to estimate; null without values."""
-    estimates = F.percentile_approx(value, [q / 100 for q in QUARTILES], _RANK_ACCURACY)
-    return F.map_from_arrays(F.lit(list(QUARTILES)), estimates)
+def _in_lanes(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("lane", F.spark_partition_id() % LANES)
 
 
-def length_quartiles(messages: DataFrame) -> DataFrame:
-    """Approximate quartiles of the message length in characters and in words."""
-    sketched = messages.agg(
-        _quartiles(text.char_count("text")).alias("n_chars"),
-        _quartiles(text.word_count("text")).alias("n_words"),
+def _quartiles(values: DataFrame) -> DataFrame:
+    """(measure, percentile, n_values, estimate) for each column; no rows for one without values.
+
+    Each lane boils its values down to evenly spaced marks, which then stand for them by weight.
+    """
+    shares = constant_array([(mark + 0.5) / _MARKS_PER_LANE for mark in range(_MARKS_PER_LANE)], "double")
+    summaries = (
+        F.struct(F.count(name).alias("n"), F.percentile_approx(name, shares, _RANK_ACCURACY).alias("marks"))
+        for name in values.columns
     )
-    return sketched.unpivot([], sketched.columns, "measure", "quartiles").select(
-        "measure", F.explode("quartiles").alias("percentile", "estimate")
+    measure = Window.partitionBy("measure")
+    return (
+        _in_lanes(values)
+        .groupBy("lane")
+        .agg(F.map_from_arrays(F.lit(values.columns), F.array(*summaries)).alias("summaries"))
+        .select(F.explode("summaries").alias("measure", "summary"))
+        .select("measure", "summary.n", F.explode("summary.marks").alias("mark"))
+        .withColumns({"total": F.sum("n").over(measure), "reached": F.sum("n").over(measure.orderBy("mark"))})
+        .withColumn("percentile", F.explode(F.lit(list(QUARTILES))))
+        .where(F.col("reached") / F.col("total") >= F.col("percentile") / 100)
+        .groupBy("measure", "percentile", F.expr(f"total div {_MARKS_PER_LANE}").alias("n_values"))
+        .agg(F.min("mark").alias("estimate"))
     )
 
 
+def length_quartiles(messages: DataFrame) -> DataFrame:
+    """Approximate quartiles of the message length in characters and in words."""
+    lengths = messages.select(text.char_count("text").alias("n_chars"), text.word_count("text").alias("n_words"))
+    return _quartiles(lengths).drop("n_values")
+
+
 def weight_quartiles(matrix: Matrix) -> DataFrame:
     """Approximate quartiles of a matrix's non-zero weights, with their exact number."""
-    sketched = matrix.rows.select(F.explode_outer("vector.values").alias("weight")).agg(
-        F.count("weight").alias("n_weights"), _quartiles("weight").alias("quartiles")
-    )
-    return sketched.select("n_weights", F.explode("quartiles").alias("percentile", "estimate")).select(
-        "percentile", "n_weights", "estimate"
-    )
+    weights = matrix.rows.select(F.explode_outer("vector.values").alias("weight"))
+    return _quartiles(weights).selectExpr("percentile", "n_values AS n_weights", "estimate")
 
 
 def distinct_counts(messages: DataFrame, rules: RuleSet) -> DataFrame:
@@ -72,12 +93,18 @@ def distinct_counts(messages: DataFrame, rules: RuleSet) -> DataFrame:
         .drop("window")
     )
 
-    def estimate(measure: str) -> Column:
+    def sketch(measure: str) -> Column:
         # The sketch would skip the empty string, so it is given each value's hash.
         hashed = F.when(F.isnotnull(measure), F.xxhash64(measure))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)).alias(measure)
+        return F.hll_sketch_agg(hashed, _REGISTER_BITS).alias(measure)
 
-    return values.agg(*map(estimate, values.columns)).unpivot([], values.columns, "measure", "estimate")
+    return (
+        _in_lanes(values)
+        .groupBy("lane")
+        .agg(*map(sketch, values.columns))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(measure)).alias(measure) for measure in values.columns))
+        .unpivot([], values.columns, "measure", "estimate")
+    )
 
 
 def frequent_ngrams(
@@ -86,13 +113,12 @@ def frequent_ngrams(
     """Frequent words, pairs and triples from frequent-items sketches; no n-gram is shuffled."""
     at_most = min(round(2 / share), _TRACKED_ITEMS)
     return (
-        ngram_occurrences(messages, stop_words)
-        .where("n > 0")
+        _in_lanes(ngram_occurrences(messages, stop_words).where("n > 0"))
+        .groupBy("n", "lane")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(ngram, {_TRACKED_ITEMS}) AS sketch"))
         .groupBy("n")
-        .agg(
-            F.count("*").alias("total"),
-            F.expr(f"approx_top_k(ngram, {at_most}, {_TRACKED_ITEMS})").alias("leaders"),
-        )
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"))
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {at_most})"))
         .select("n", "total", F.inline("leaders").alias("ngram", "estimate"))
         .where(F.col("estimate") >= share * F.col("total"))
         .drop("total")
