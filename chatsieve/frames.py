@@ -15,6 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of that name, whatever signs the name contains."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed exactly once per row.
 
@@ -23,7 +28,7 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     which stays inside whole-stage code generation.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [frame[f"`{name}`"] for name in frame.columns if name not in columns]
+    kept = [frame[quoted(name)] for name in frame.columns if name not in columns]
     return frame.select(*kept, F.inline(F.array(row)))
 
 

@@ -9,6 +9,8 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from chatsieve.frames import run_together, small_frame
@@ -68,10 +70,10 @@ def _fitted(what: str, fit: Callable[[], list[Row]]) -> list[Row]:
     """A section that needs a model. If none can be fitted, the report goes on without it."""
     try:
         rows, reason = fit(), "too few texts or shared terms"
-    except (ValueError, ArithmeticError) as error:
+    except (ValueError, ArithmeticError, PySparkException, Py4JJavaError) as error:
         rows, reason = [], str(error)
     if not rows:
-        log.warning("The report has no %s: %s", what, reason)
+        log.warning("The report has no %s: %.300s", what, reason)
     return rows
 
 
@@ -86,8 +88,8 @@ def _themes(texts: DataFrame) -> list[list[Row]]:
 
 
 def _investigate(messages: DataFrame, stop_words: Collection[str]) -> _Findings:
-    """Scan and clean the log once; all sections then work on its distinct texts."""
-    texts = scratch.checkpoint(with_cleaned(with_phrase(distinct_texts(messages.select("id", "text")))))
+    """Scan and clean the log once; each section then reads its own form of the distinct texts."""
+    texts = scratch.stage(with_cleaned(with_phrase(distinct_texts(messages.select("id", "text")))))
     statistics, phrases, words, themes = run_together(
         messages.sparkSession,
         lambda: exploration.text_statistics(texts).first(),
@@ -170,7 +172,7 @@ def explore_log(
     sample_size: int | None = None,
 ) -> DataFrame:
     """Write the report on the log in a file or folder, or for a quick look on its first rows."""
-    messages = read_log(spark, log_path)
+    messages = read_log(spark, log_path, folder)
     if sample_size is not None:
         messages = first_rows(messages, sample_size)
     return explore_messages(messages, stop_words, folder)

@@ -8,17 +8,19 @@ new id and changes nothing. A store supports one writer at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.frames import cached, run_together
+from chatsieve.frames import run_together
 from chatsieve.functions.rules import RuleSet
 from chatsieve.functions.scalars import utc_day
 from chatsieve.operators import relevance, triage
-from chatsieve.operators.messages import unseen
-from chatsieve.sources import files, scratch
+from chatsieve.operators.messages import known_ids, unseen
+from chatsieve.sources import exports, files, scratch
 from chatsieve.sources.batches import BatchedTable
+from chatsieve.sources.exports import EXTRAS, EXTRAS_SCHEMA, POSITION, POSITION_SCHEMA
 from chatsieve.sources.tables import MESSAGE_SCHEMA
 
 ANNOTATED_SCHEMA = f"{MESSAGE_SCHEMA}, cleaned string, is_relevant boolean, removal_reason string"
@@ -31,15 +33,26 @@ class _Store(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, rules: RuleSet) -> None:
         self.spark, self.folder, self.rules = spark, folder, rules
-        self._seen = BatchedTable(spark, files.join(folder, "seen_ids"), "id bigint")
+        self._seen = self._table("seen_ids", "id bigint")
+
+    def _table(self, name: str, schema: str, merge: Callable | None = None) -> BatchedTable:
+        return BatchedTable(self.spark, files.join(self.folder, name), schema, merge)
+
+    def _last_batch(self) -> int:
+        if (last := self._seen.last_batch()) < _HISTORY:
+            raise FileNotFoundError(f"No history has been loaded into {self.folder}")
+        return last
 
     @abstractmethod
     def _write(self, number: int, messages: DataFrame) -> None:
         """Write what a batch of messages adds to the tables."""
 
+    def _commit(self, number: int, messages: DataFrame) -> None:
+        self._seen.write(number, messages.select("id").dropna().distinct().sortWithinPartitions("id"))
+
     def _take(self, number: int, messages: DataFrame) -> None:
         self._write(number, messages)
-        self._seen.write(number, messages.select("id").distinct().sortWithinPartitions("id"))
+        self._commit(number, messages)
 
     def load_history(self, log: DataFrame) -> bool:
         """Start the tables from a log. Returns False, and does nothing, if they exist already."""
@@ -50,9 +63,7 @@ class _Store(ABC):
 
     def add(self, batch: DataFrame) -> int:
         """Take in each message of the batch that the store has not seen. Returns their number."""
-        last = self._seen.last_batch()
-        if last < _HISTORY:
-            raise FileNotFoundError(f"No history has been loaded into {self.folder}")
+        last = self._last_batch()
         fresh = scratch.checkpoint(unseen(batch.select("id", "text", "datetime"), self._seen.read(last)))
         if n_fresh := fresh.count():
             self._take(last + 1, fresh)
@@ -63,7 +74,7 @@ def _merge_kept(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("cleaned")
         .agg(
-            F.min_by(F.struct("id", "text", "datetime"), "first_batch").alias("first"),
+            F.min_by(F.struct("id", "text", "datetime", *POSITION, *EXTRAS), "first_batch").alias("first"),
             F.sum("copies").alias("copies"),
             F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
@@ -72,24 +83,103 @@ def _merge_kept(rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_records(records: DataFrame, key: str, taken: DataFrame) -> DataFrame:
+    """The position of the first record for each value of ``key`` that is not among the ``taken`` ones."""
+    firsts = records.groupBy(key).agg(F.min(F.struct(*POSITION)).alias("first"))
+    marked = firsts.join(taken.withColumn("taken", F.lit(True)), key, "left")
+    return marked.where(F.isnull("taken")).select("first.*", F.lit(True).alias(f"brings_{key}"))
+
+
 class MessageStore(_Store):
-    """The kept and removed tables of preprocessing. A stored text keeps its row and gains copies."""
+    """The kept and removed tables of preprocessing. A stored text keeps its row and gains copies.
+
+    Rows that came from CSV files also have their position and their file's other columns.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: RuleSet) -> None:
         super().__init__(spark, folder, rules)
-        kept_schema = f"cleaned string, {MESSAGE_SCHEMA}, copies bigint, first_batch int, last_batch int"
-        self._kept = BatchedTable(spark, files.join(folder, "kept"), kept_schema, _merge_kept)
-        self._removed = BatchedTable(spark, files.join(folder, "removed"), ANNOTATED_SCHEMA)
+        origin = f"{POSITION_SCHEMA}, {EXTRAS_SCHEMA}"
+        kept = f"cleaned string, {MESSAGE_SCHEMA}, {origin}, copies bigint, first_batch int, last_batch int"
+        outcomes = f"{POSITION_SCHEMA}, id bigint, outcome string, cleaned string, {EXTRAS_SCHEMA}, digest bigint"
+        self._kept = self._table("kept", kept, _merge_kept)
+        self._removed = self._table("removed", f"{ANNOTATED_SCHEMA}, {origin}")
+        self._outcomes = self._table("outcomes", outcomes)
+        self._quarantine = self._table("quarantine", exports.QUARANTINE_SCHEMA)
+
+    def _write_annotated(self, number: int, annotated: DataFrame, order: tuple[str, ...] = ()) -> None:
+        kept = relevance.kept_rows(annotated, order).drop("is_relevant", "removal_reason")
+        stamped = kept.withColumns({"first_batch": F.lit(number), "last_batch": F.lit(number)})
+        run_together(
+            self.spark,
+            lambda: self._kept.write(number, stamped),
+            lambda: self._removed.write(number, relevance.removed_rows(annotated)),
+        )
 
     def _write(self, number: int, messages: DataFrame) -> None:
-        with cached(relevance.annotate(messages, self.rules)) as annotated:
-            kept = relevance.kept_rows(annotated).drop("is_relevant", "removal_reason")
-            stamped = kept.withColumns({"first_batch": F.lit(number), "last_batch": F.lit(number)})
-            run_together(
-                self.spark,
-                lambda: self._kept.write(number, stamped),
-                lambda: self._removed.write(number, relevance.removed_rows(annotated)),
-            )
+        self._write_annotated(number, scratch.stage(relevance.annotate(messages, self.rules), "is_relevant"))
+        # An interrupted load of files may have used this number before.
+        self._outcomes.withdraw(number)
+        self._quarantine.withdraw(number)
+
+    def _unmerged(self, records: DataFrame, last: int) -> DataFrame:
+        """The parsed records that have no outcome yet. Other content under an old name is new."""
+        content = F.to_json(F.struct("id", "text", F.unix_micros("datetime"), *EXTRAS, "fields"))
+        parsed = exports.parse_records(records).withColumn("digest", F.xxhash64(content))
+        names = scratch.broadcast_if_small(records.select("file_name").distinct())
+        merged = self._outcomes.read(last).join(names, "file_name", "left_semi")
+        return parsed.join(merged, [*POSITION, "digest"], "left_anti")
+
+    def _with_outcomes(self, records: DataFrame, last: int) -> DataFrame:
+        """Winners are found by aggregates and joined back by position, so hot ids and texts do no harm."""
+        first_of_id = _first_records(records, "id", known_ids(records, self._seen.read(last)))
+        marked = scratch.stage(records.join(first_of_id, list(POSITION), "left"))
+        is_new = F.isnull("id") | F.isnotnull("brings_id")
+        relevant = marked.where(is_new & F.col("is_relevant"))
+        texts = scratch.broadcast_if_small(relevant.select("cleaned").distinct())
+        stored = self._kept.read(last).select("cleaned").join(texts, "cleaned", "left_semi")
+        outcome = (
+            F.when(F.col("rejected"), "rejected")
+            .when(~is_new, "known_id")
+            .when(~F.col("is_relevant"), "removed")
+            .when(F.isnull("brings_cleaned"), "duplicate")
+            .otherwise("kept")
+        )
+        judged = marked.join(_first_records(relevant, "cleaned", stored), list(POSITION), "left")
+        return judged.select(*records.columns, outcome.alias("outcome"))
+
+    def add_records(self, records: DataFrame) -> dict[str, int]:
+        """Take in a load of CSV records in file order. Returns how many got each of the ``outcomes``.
+
+        Records that an earlier load took in are passed over, so a load can be repeated at any time.
+        """
+        last = self._last_batch()
+        fresh = scratch.stage(relevance.annotate(self._unmerged(records, last), self.rules))
+        if fresh.isEmpty():
+            return {}
+        judged = scratch.stage(self._with_outcomes(fresh, last))
+        new = exports.accepted(judged).where("outcome != 'known_id'").drop("outcome", "digest")
+        is_stored = F.col("outcome").isin("kept", "removed")
+        content = (F.when(is_stored, F.col(name)).alias(name) for name in ("cleaned", *EXTRAS))
+        counts, *_ = run_together(
+            self.spark,
+            judged.groupBy("outcome").count().collect,
+            lambda: self._write_annotated(last + 1, new, POSITION),
+            lambda: self._outcomes.write(last + 1, judged.select(*POSITION, "id", "outcome", *content, "digest")),
+            lambda: self._quarantine.write(last + 1, exports.rejected(judged)),
+        )
+        self._commit(last + 1, new)
+        return dict(sorted(counts))
+
+    def add_folder(self, input_folder: str) -> dict[str, int]:
+        """``add_records`` for a CSV file or a folder of them."""
+        return self.add_records(exports.read_folder(self.spark, input_folder))
+
+    def outcomes(self) -> DataFrame:
+        """What became of each CSV record: 'rejected', 'known_id', 'removed', 'duplicate' or 'kept'."""
+        return self._outcomes.read(self._seen.last_batch()).drop("digest")
+
+    def quarantined(self) -> DataFrame:
+        return self._quarantine.read(self._seen.last_batch())
 
     def kept(self, since: int = _HISTORY) -> DataFrame:
         """The kept table. ``action`` tells what the batches after number ``since`` did to a row."""
@@ -117,7 +207,7 @@ class DailyTriageStore(_Store):
     def __init__(self, spark: SparkSession, folder: str, rules: RuleSet) -> None:
         super().__init__(spark, folder, rules)
         schema = "day date, query_type string, n_queries bigint, n_added bigint"
-        self._counts = BatchedTable(spark, files.join(folder, "daily_counts"), schema, _merge_counts)
+        self._counts = self._table("daily_counts", schema, _merge_counts)
 
     def _write(self, number: int, messages: DataFrame) -> None:
         counts = (

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.frames import cached, run_together
-from chatsieve.sources import exports, files
+from chatsieve.frames import run_together
+from chatsieve.sources import exports, files, scratch
+from chatsieve.sources.logs import QUARANTINE, quarantine
 from chatsieve.sources.outputs import check_apart, manifest, save_table
 
-MESSAGES, QUARANTINE = "messages", "quarantine"
+MESSAGES = "messages"
 
 
 @dataclass(frozen=True)
@@ -19,18 +20,11 @@ class Ingested:
     quarantined: DataFrame
 
 
-def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
-    """Save the rejected records, with file name and fields, as ``folder/quarantine``."""
-    return save_table(exports.rejected(parsed), files.join(folder, QUARANTINE))
-
-
 def ingest_records(records: DataFrame, folder: str) -> Ingested:
     """Parse CSV records and save ``messages`` and ``quarantine`` below ``folder``."""
     spark = records.sparkSession
-    with (
-        manifest(spark, files.join(folder, "ingest.json")),
-        cached(exports.parse_records(records)) as parsed,
-    ):
+    with manifest(spark, files.join(folder, "ingest.json")):
+        parsed = scratch.stage(exports.parse_records(records), "rejected")
         tables = run_together(
             spark,
             lambda: save_table(exports.accepted(parsed), files.join(folder, MESSAGES)),

@@ -75,6 +75,7 @@ def report_matrix(
     """
     saved = SavedVectors.open(spark, vector_folder, method)
     vectors, base = saved.matrix, files.join(folder, report_name(method))
+    totals = scratch.checkpoint(matrix.feature_totals(vectors))
 
     def save(name: str, table: DataFrame) -> DataFrame:
         return save_table(table, files.join(base, name))
@@ -83,17 +84,17 @@ def report_matrix(
         return sample_rows(vectors.rows, size, "vector_index", vectors.n_rows, matrix.SEED)
 
     def sparsity() -> DataFrame:
-        distributions = scratch.checkpoint(matrix.fill_distributions(vectors))
+        distributions = scratch.checkpoint(matrix.fill_distributions(vectors, totals))
         per_document = distributions.where(F.col("measure") == matrix.PER_DOCUMENT)
         return run_together(
             spark,
-            lambda: save("statistics", matrix.statistics(vectors, distributions).coalesce(1)),
+            lambda: save("statistics", matrix.statistics(vectors, totals, distributions).coalesce(1)),
             lambda: save("histograms", matrix.histograms(distributions)),
             lambda: save("boxplot", matrix.boxplot(per_document)),
         )[0]
 
     def principal_components() -> None:
-        fitted = decomposition.fit_pca(vectors)
+        fitted = decomposition.fit_pca(vectors, totals=totals)
         save("pca_variance", fitted.variance_table(spark).coalesce(1))
         save("pca_points", fitted.points(vectors.rows if pca_sample is None else drawn(pca_sample)))
 
@@ -103,7 +104,7 @@ def report_matrix(
             sparsity,
             principal_components,
             lambda: save("sample_block", matrix.sample_block(drawn(matrix.BLOCK_SIDE), vectors.width)),
-            lambda: save("top_features", _named(matrix.top_features(vectors, top_features), saved)),
+            lambda: save("top_features", _named(matrix.top_features(totals, top_features), saved)),
         )
         stats = statistics.first()
         write_report(spark, f"{base}.txt", f"The {method} matrix", _sections(stats))

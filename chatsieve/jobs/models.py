@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from chatsieve.operators.decomposition import Reducer, describe_reducer
 from chatsieve.operators.vectorizer import Vectorizer
@@ -18,9 +17,10 @@ DICTIONARY, COMPONENTS = "dictionary", "components"
 
 
 def _feature_space(vectorizer: Vectorizer) -> str:
-    """A digest of what each feature index means; a reducer is useless with any other."""
-    meaning = (vectorizer.method, vectorizer.width, list(vectorizer.names.items()))
-    return hashlib.sha256(ascii(meaning).encode()).hexdigest()
+    """A digest of what each feature means and weighs; a reducer is useless with any other."""
+    digest = F.bit_xor(F.xxhash64("feature_index", "feature_name", "idf"))
+    features = None if vectorizer.dictionary is None else vectorizer.dictionary.agg(digest).first()[0]
+    return f"{vectorizer.method}/{vectorizer.width}/{features}"
 
 
 def save_vectorizer(spark: SparkSession, vectorizer: Vectorizer, folder: str) -> None:
@@ -43,7 +43,7 @@ def load_vectorizer(spark: SparkSession, folder: str) -> Vectorizer:
 def save_reducer(spark: SparkSession, reducer: Reducer, vectorizer: Vectorizer, folder: str) -> None:
     with manifest(spark, files.join(folder, MANIFEST)) as facts:
         facts.update(components=len(reducer.directions), feature_space=_feature_space(vectorizer))
-        components = describe_reducer(spark, reducer, vectorizer.names)
+        components = describe_reducer(spark, reducer, vectorizer)
         save_table(components.coalesce(1), files.join(folder, COMPONENTS))
 
 

@@ -9,29 +9,34 @@ Each method has a folder of its own, which only a rerun of that method replaces:
     <method>/dense/           on request: id, vector_index, vector (all coordinates)
     <method>/preview/         on request: the first features of a narrow matrix as CSV
     <method>/svd_<k>/         on request: reducer and reduced vectors
+    <method>/quarantine/      for raw CSV input: the malformed records
+
+A rerun marks the tables that it does not write again as outdated, and the loaders refuse those.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.frames import bind, run_together
+from chatsieve.frames import bind, quoted, run_together
 from chatsieve.functions import text
 from chatsieve.functions.vectors import to_dense
 from chatsieve.jobs import models
 from chatsieve.operators import decomposition
-from chatsieve.operators.messages import first_rows
+from chatsieve.operators.messages import arrival, first_rows
 from chatsieve.operators.ranking import number_rows
 from chatsieve.operators.vectorizer import Corpus, Limits, Matrix, Vectorizer, check_method
-from chatsieve.sources import files
-from chatsieve.sources.outputs import load_table, manifest, read_manifest, save_csv, save_table
+from chatsieve.sources import exports, files
+from chatsieve.sources.logs import accept_records
+from chatsieve.sources.outputs import load_table, manifest, mark_outdated, read_manifest, save_csv, save_table
 
 log = logging.getLogger(__name__)
 
@@ -99,39 +104,48 @@ class SavedVectors:
         return read_vector_file(self.spark, self.path(DENSE))
 
     def texts(self) -> DataFrame:
-        """Each document's id and, as ``cleaned``, the text that was vectorised."""
-        return self.metadata.select("id", F.col(f"`{self.text_column}`").cast("string").alias("cleaned"))
+        """Each document's id, vector_index and, as ``cleaned``, the text that was vectorised."""
+        cleaned = F.col(quoted(self.text_column)).cast("string")
+        return self.metadata.select("id", "vector_index", cleaned.alias("cleaned"))
+
+    def reduced(self, components: int = decomposition.SVD_COMPONENTS) -> DataFrame:
+        return load_table(self.spark, self.path(f"svd_{components}", "vectors"), "Reduced vectors")
 
     def reducer(self, components: int = decomposition.SVD_COMPONENTS) -> decomposition.Reducer:
         return models.load_reducer(self.spark, self.vectorizer, self.path(f"svd_{components}", "reducer"))
 
 
-def number_documents(
-    table: DataFrame, text_column: str, sample_size: int | None = None
+def _require_columns(table: DataFrame, *columns: str) -> None:
+    for column in columns:
+        if column not in table.columns:
+            raise ValueError(f"Column '{column}' not found; the input has {', '.join(table.columns)}")
+
+
+def save_metadata(
+    table: DataFrame, text_column: str, vector_folder: str, method: str, order: Sequence[str] = ()
 ) -> tuple[Corpus, int]:
-    """The rows with a text worth vectorising, numbered by id, and the number of null texts.
+    """Save the rows with a text worth vectorising, numbered by arrival or else by ``order``.
 
-    ``sample_size`` first cuts the table to its lowest ids, for trying out settings.
+    Returns them as saved, and the number of null texts. Both counts are taken during the write.
     """
-    for column in ("id", text_column):
-        if column not in table.columns:
-            raise ValueError(f"Column '{column}' not found; the input has {', '.join(table.columns)}")
-    if sample_size is not None:
-        table = first_rows(table, sample_size)
-    source = F.col(f"`{text_column}`").cast("string")
-    usable = text.is_long_enough(source)
+    source = F.col(quoted(text_column)).cast("string")
+    usable, counts = text.is_long_enough(source), Observation()
     # Unusable rows sort last. They take no index, yet can be counted without redoing the input.
-    numbered = number_rows(table, [usable.desc_nulls_last(), "id"], "vector_index")
-    n_documents, n_null = numbered.agg(F.count_if(usable), F.count_if(source.isNull())).first()
-    if n_null:
+    rows = (
+        number_rows(table, [usable.desc_nulls_last(), *(order or arrival(table))], "vector_index")
+        .observe(counts, F.count_if(usable).alias("usable"), F.count_if(source.isNull()).alias("null"))
+        .where(usable)
+        .withColumn("vector_file", F.lit(files.join(method, SPARSE)))
+    )
+    saved = save_table(rows, files.join(vector_folder, method, METADATA))
+    if n_null := counts.get["null"]:
         log.warning("Dropped %d rows whose '%s' is null", n_null, text_column)
-    return Corpus(numbered.where(usable), n_documents), n_null
+    return Corpus(saved, counts.get["usable"]), n_null
 
 
-def save_metadata(documents: DataFrame, vector_folder: str, method: str) -> DataFrame:
-    """Save the table that ties each vector's row number to its source row."""
-    rows = documents.withColumn("vector_file", F.lit(files.join(method, SPARSE)))
-    return save_table(rows, files.join(vector_folder, method, METADATA))
+def _outdate_derived_tables(spark: SparkSession, folder: str) -> None:
+    for path in files.glob(spark, files.join(files.literal(folder), f"{{{DENSE},{PREVIEW},svd_*/vectors}}")):
+        mark_outdated(spark, path)
 
 
 def preview(matrix: Matrix, n_features: int = PREVIEW_FEATURES) -> DataFrame:
@@ -164,36 +178,57 @@ def vectorize(
     method: str = "tfidf",
     *,
     text_column: str = "cleaned",
+    order: Sequence[str] = (),
     limits: Limits = Limits(),
     sample_size: int | None = None,
     dense: bool = False,
     with_preview: bool = False,
 ) -> SavedVectors:
-    """Vectorise a text column of a table whose ``id`` is unique. Any column but 'cleaned' is raw."""
+    """Vectorise a text column of a table with an ``id``. Any column but 'cleaned' is raw text.
+
+    ``sample_size`` first cuts the table to its lowest ids, for trying out settings.
+    """
     check_method(method)
+    _require_columns(table, "id", text_column)
     spark, folder = table.sparkSession, files.join(vector_folder, method)
-    source, n_null = number_documents(table, text_column, sample_size)
-    column = F.col(f"`{text_column}`").cast("string")
+    table = table if sample_size is None else first_rows(table, sample_size)
+    column = F.col(quoted(text_column)).cast("string")
     cleaned = column if text_column == "cleaned" else text.cleaned(column)
-    corpus = Corpus(source.documents.select("id", "vector_index", cleaned.alias("cleaned")), source.size)
-
-    def fit_and_save(facts: dict) -> None:
+    with manifest(spark, files.join(folder, MANIFEST)) as facts:
+        _outdate_derived_tables(spark, folder)
+        source, n_null = save_metadata(table, text_column, vector_folder, method, order)
+        corpus = Corpus(source.documents.select("id", "vector_index", cleaned.alias("cleaned")), source.size)
         vectorizer = corpus.fit(method, limits)
-        facts["width"] = vectorizer.width
         facts["has_dense"], _ = run_together(
             spark,
             lambda: _save_vectors(corpus.matrix(vectorizer), folder, dense, with_preview),
             lambda: models.save_vectorizer(spark, vectorizer, files.join(folder, VECTORIZER)),
         )
-
-    with manifest(spark, files.join(folder, MANIFEST)) as facts:
-        facts.update(n_rows=corpus.size, text_column=text_column, n_null_texts=n_null)
-        run_together(
-            spark, lambda: fit_and_save(facts), lambda: save_metadata(source.documents, vector_folder, method)
-        )
+        facts.update(n_rows=corpus.size, width=vectorizer.width, text_column=text_column, n_null_texts=n_null)
     return SavedVectors.open(spark, vector_folder, method)
 
 
+def vectorize_records(records: DataFrame, vector_folder: str, method: str = "tfidf", **options) -> SavedVectors:
+    """Vectorise the raw texts of CSV records in file order, with the ``options`` of ``vectorize``.
+
+    Null markers are no documents, malformed records are quarantined, and the metadata has every
+    column of the files.
+    """
+    check_method(method)
+    table = accept_records(records, files.join(vector_folder, method))
+    return vectorize(table, vector_folder, method, text_column="text", order=exports.POSITION, **options)
+
+
+def vectorize_exports(
+    spark: SparkSession, input_folder: str, vector_folder: str, text_column: str | None = None, **options
+) -> SavedVectors:
+    """``vectorize_records`` for a CSV file or a folder. A named ``text_column`` must be in every file."""
+    records = exports.read_folder(spark, input_folder, text_column=text_column)
+    if text_column is not None:
+        exports.require_text_column(records, text_column)
+    return vectorize_records(records, vector_folder, **options)
+
+
 def reduce_vectors(
     saved: SavedVectors, components: int = decomposition.SVD_COMPONENTS, method: str = "svd"
 ) -> DataFrame | None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import bind, collect_bounded
 from chatsieve.functions import vectors
+from chatsieve.operators.vectorizer import Vectorizer
 
 KEYWORDS = 5
 
@@ -62,22 +63,23 @@ class Centres:
         }
         return spark.createDataFrame(pa.table(table))
 
-    def widened(self, features: Iterable[int]) -> Centres:
-        """The same centres with zero columns for further features."""
-        union = np.union1d(self.features, np.fromiter(features, np.int64))
+    def widened(self, vectorizer: Vectorizer) -> Centres:
+        """The same centres with zero columns for the vectoriser's other features."""
+        union = np.union1d(self.features, vectorizer.indices(MAX_CENTRE_CELLS))
         check_model_size(len(self.cluster_ids), len(union))
         weights = np.zeros((len(self.cluster_ids), len(union)))
         weights[:, np.searchsorted(union, self.features)] = self.weights
         return Centres(self.cluster_ids, union, weights)
 
-    def keywords(self, names: dict[int, str], skip_zeros: bool = False) -> list[list[str]]:
+    def keywords(self, vectorizer: Vectorizer, skip_zeros: bool = False) -> list[list[str]]:
         """The names of each centre's heaviest features, ties going to the lower index."""
-        named = np.flatnonzero(np.isin(self.features, list(names)))
-        found = []
+        named = np.flatnonzero(np.isin(self.features, vectorizer.indices(MAX_CENTRE_CELLS)))
+        chosen = []
         for centre in self.weights:
             heaviest = named[np.argsort(-centre[named], kind="stable")[:KEYWORDS]]
-            found.append([names[self.features[i]] for i in heaviest if centre[i] or not skip_zeros])
-        return found
+            chosen.append([self.features[i] for i in heaviest if centre[i] or not skip_zeros])
+        names = vectorizer.names(index for indices in chosen for index in indices)
+        return [[names[index] for index in indices] for indices in chosen]
 
     def assign(self, rows: DataFrame, vector: str = "vector") -> DataFrame:
         """Add the nearest centre's ``cluster_id``, ``sq_distance`` and ``cosine``. No shuffle."""

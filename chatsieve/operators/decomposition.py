@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from chatsieve.frames import small_frame
 from chatsieve.functions import vectors
 from chatsieve.functions.blocks import as_block
+from chatsieve.operators.matrix import feature_totals
 from chatsieve.operators.passes import sum_over_batches
-from chatsieve.operators.vectorizer import Matrix
+from chatsieve.operators.vectorizer import Matrix, Vectorizer
 
 SEED = 42
 SVD_COMPONENTS = 100
@@ -30,10 +32,11 @@ TOP_TERMS = 5
 
 # The most numbers in a block of directions, which every task receives and returns (256 MB).
 MAX_BLOCK_CELLS = 32_000_000
+# A fit that has not converged after so many passes is an error.
+MAX_PASSES = 40
 
 _EXTRA_DIRECTIONS = 28
 _EXACT_WIDTH = 400
-_MAX_PASSES = 20
 _NOISE = 1e-10
 # The largest relative residual of the ten leading eigenpairs, and of the others. An eigenvalue is
 # off by no more than that, and usually by about its square.
@@ -99,12 +102,16 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return block
 
 
+def _check_block_size(width: int, k: int) -> None:
+    if width * (k + _EXTRA_DIRECTIONS) > MAX_BLOCK_CELLS:
+        raise ValueError(f"{k} components of {width:,} features are too many to send to every task")
+
+
 def _leading_eigenpairs(
     multiply: Callable[[np.ndarray], np.ndarray], width: int, k: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The k largest eigenvalues of a positive semi-definite matrix, and its eigenvectors as rows."""
-    if width * (k + _EXTRA_DIRECTIONS) > MAX_BLOCK_CELLS:
-        raise ValueError(f"{k} components of {width:,} features are too many to send to every task")
+    _check_block_size(width, k)
     if width <= _EXACT_WIDTH:
         block = np.eye(width)
     else:
@@ -112,7 +119,7 @@ def _leading_eigenpairs(
 
     allowed = np.where(np.arange(k) < 10, _LEADING_RESIDUAL, _RESIDUAL)
     basis = images = np.empty((width, 0))
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         directions = _new_directions(block, basis)
         if not directions.size:
             break
@@ -124,6 +131,8 @@ def _leading_eigenpairs(
         residuals = np.linalg.norm(images @ mixes - leading * values, axis=0)
         if np.all(residuals <= allowed * values + _NOISE * values[0]):
             break
+    else:
+        raise ArithmeticError(f"{k} components have not converged in {MAX_PASSES} passes")
     # Make the largest loading of each direction positive, so that runs agree on the signs.
     signs = np.sign(leading[np.abs(leading).argmax(axis=0), np.arange(k)])
     return values, (leading * signs).T
@@ -141,16 +150,17 @@ def fit_svd(matrix: Matrix, components: int = SVD_COMPONENTS, seed: int = SEED)
     return Reducer(np.sqrt(squares), directions)
 
 
-def fit_pca(matrix: Matrix, components: int = PCA_COMPONENTS, seed: int = SEED) -> PrincipalComponents:
-    """PCA that keeps the vectors sparse: the mean is taken out of the products instead."""
-
-    def moments(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-        rows = as_block(batch["vector"])
-        return [np.bincount(rows.indices, rows.values, width), (rows.values**2).sum()]
+def fit_pca(
+    matrix: Matrix, components: int = PCA_COMPONENTS, seed: int = SEED, totals: DataFrame | None = None
+) -> PrincipalComponents:
+    """PCA that keeps the vectors sparse: the mean is taken out of the products instead.
 
+    ``totals`` are the matrix's ``feature_totals``, if the caller has them already.
+    """
     n, width = matrix.n_rows, matrix.width
-    totals = sum_over_batches(matrix.rows.select("vector"), moments, width)
-    sums, squares = totals or (np.zeros(width), 0.0)
+    _check_block_size(width, components)
+    moments = (feature_totals(matrix) if totals is None else totals).toArrow().sort_by("feature_index")
+    sums, squares = moments["weight_sum"].to_numpy(), moments["square_sum"].to_numpy().sum()
     mean = sums / max(n, 1)
     scatter = squares - mean @ sums
     if scatter <= _NOISE * squares:
@@ -164,12 +174,13 @@ def fit_pca(matrix: Matrix, components: int = PCA_COMPONENTS, seed: int = SEED)
     return PrincipalComponents(values / (n - 1), axes, mean, scatter / (n - 1))
 
 
-def describe_reducer(spark: SparkSession, reducer: Reducer | None, names: dict[int, str]) -> DataFrame:
+def describe_reducer(spark: SparkSession, reducer: Reducer | None, vectorizer: Vectorizer) -> DataFrame:
     """One row per component: its strength, its direction and the features that load on it most."""
     rows = []
-    components = zip(reducer.singular_values, reducer.directions) if reducer else ()
-    for number, (strength, direction) in enumerate(components, 1):
-        leading = np.argsort(-np.abs(direction), kind="stable")[:TOP_TERMS]
-        rows.append((number, strength, direction, [names[i] for i in leading if i in names]))
+    if reducer:
+        leading = np.argsort(-np.abs(reducer.directions), kind="stable")[:, :TOP_TERMS]
+        names = vectorizer.names(leading.ravel())
+        terms = ([names[i] for i in indices if i in names] for indices in leading)
+        rows = list(zip(count(1), reducer.singular_values, reducer.directions, terms))
     schema = "component int, singular_value double, direction array<double>, top_terms array<string>"
     return small_frame(spark, rows, schema)

@@ -44,17 +44,30 @@ def features_per_document(matrix: Matrix) -> DataFrame:
     return _distribution(matrix.rows, PER_DOCUMENT, F.size("vector.indices"))
 
 
-def documents_per_feature(matrix: Matrix) -> DataFrame:
-    """How many features occur in each number of documents, 0 included: at most ``width`` rows."""
-    used = matrix.rows.select(F.explode("vector.indices").alias("feature"), F.lit(1).alias("n"))
-    every = matrix.rows.sparkSession.range(matrix.width, numPartitions=1).select("id", F.lit(0))
-    usage = used.union(every).groupBy("feature").agg(F.sum("n").alias("n"))
-    return _distribution(usage, PER_FEATURE, F.col("n"))
+def feature_totals(matrix: Matrix) -> DataFrame:
+    """For every feature, unused ones included: the count, sum, squares and range of its weights.
+
+    All statistics by feature and all moments of the weights follow from this one aggregate.
+    """
+    every = matrix.rows.sparkSession.range(matrix.width, numPartitions=1).select("id", F.lit(None))
+    return (
+        entries(matrix.rows)
+        .union(every)
+        .groupBy("feature_index")
+        .agg(
+            F.count("weight").alias("n_documents"),
+            F.zeroifnull(F.sum("weight")).alias("weight_sum"),
+            F.zeroifnull(F.sum(F.pow("weight", 2))).alias("square_sum"),
+            F.var_pop("weight").alias("variance"),
+            F.min("weight").alias("low"),
+            F.max("weight").alias("high"),
+        )
+    )
 
 
-def fill_distributions(matrix: Matrix) -> DataFrame:
-    """Both distributions as rows of (measure, value, frequency)."""
-    return features_per_document(matrix).unionByName(documents_per_feature(matrix))
+def fill_distributions(matrix: Matrix, totals: DataFrame) -> DataFrame:
+    """Features per document and documents per feature, as rows of (measure, value, frequency)."""
+    return features_per_document(matrix).unionByName(_distribution(totals, PER_FEATURE, F.col("n_documents")))
 
 
 def _summarise(distribution: DataFrame) -> tuple:
@@ -66,21 +79,25 @@ def _summarise(distribution: DataFrame) -> tuple:
     ).first()
 
 
-def _summarise_weights(matrix: Matrix) -> tuple:
+def _summarise_weights(matrix: Matrix, totals: DataFrame) -> tuple:
+    n, used = F.col("n_documents"), totals.where("n_documents > 0")
+    count, mean, low, high = used.agg(
+        F.zeroifnull(F.sum(n)), F.sum("weight_sum") / F.sum(n), F.min("low"), F.max("high")
+    ).first()
+    scatter = F.sum(n * (F.col("variance") + F.pow(F.col("weight_sum") / n - F.lit(mean), 2)))
+    deviation = used.agg(F.sqrt(scatter / F.sum(n))).first()[0]
     weights = matrix.rows.select(F.explode("vector.values").alias("weight"))
-    measures = (F.count, F.avg, F.min, F.max, F.stddev_pop)
-    count, mean, low, high, deviation = weights.agg(*(f("weight") for f in measures)).first()
     return count, mean, quantiles.median(weights, "weight", count, low, high), low, high, deviation
 
 
-def statistics(matrix: Matrix, distributions: DataFrame) -> DataFrame:
-    """One row on shape, sparsity, fill and weights, given the matrix's ``fill_distributions``."""
+def statistics(matrix: Matrix, totals: DataFrame, distributions: DataFrame) -> DataFrame:
+    """One row on shape, sparsity, fill and weights, from ``feature_totals`` and ``fill_distributions``."""
     spark = matrix.rows.sparkSession
     per_document, per_feature, (non_zero, *weights) = run_together(
         spark,
         lambda: _summarise(distributions.where(F.col("measure") == PER_DOCUMENT)),
         lambda: _summarise(distributions.where(F.col("measure") == PER_FEATURE)),
-        lambda: _summarise_weights(matrix),
+        lambda: _summarise_weights(matrix, totals),
     )
     cells = matrix.n_rows * matrix.width
     shape = (matrix.n_rows, matrix.width, non_zero, 1 - non_zero / cells if cells else None)
@@ -131,9 +148,9 @@ def boxplot(distribution: DataFrame) -> DataFrame:
     )
 
 
-def top_features(matrix: Matrix, n: int = TOP_FEATURES) -> DataFrame:
-    """The features with the largest total weight, for a linear and a logarithmic axis."""
-    sums = entries(matrix.rows).groupBy("feature_index").agg(F.sum("weight").alias("weight_sum"))
+def top_features(totals: DataFrame, n: int = TOP_FEATURES) -> DataFrame:
+    """The used features with the largest ``feature_totals``, for a linear and a logarithmic axis."""
+    sums = totals.where("n_documents > 0").select("feature_index", "weight_sum")
     ranked = top_scores(sums, n, "weight_sum", "feature_index", relative=True)
     return ranked.select("rank", "feature_index", "weight_sum", F.log10("weight_sum").alias("log10_sum"))
 

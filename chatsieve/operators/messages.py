@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.frames import bind
+from chatsieve.frames import bind, quoted
 from chatsieve.functions import text
-from chatsieve.operators.ranking import top_rows
+from chatsieve.operators.ranking import scan_splits, top_rows
+from chatsieve.sources import scratch
+from chatsieve.sources.exports import POSITION
+
+# The ids of a batch are looked at in 2^12 buckets, and summed up as at most so many ranges.
+_ID_BUCKET_BITS = 12
+MAX_ID_RANGES = 32
 
 
 def copies(messages: DataFrame) -> Column:
@@ -15,6 +24,23 @@ def copies(messages: DataFrame) -> Column:
     return F.col("copies") if "copies" in messages.columns else F.lit(1).cast("bigint")
 
 
+def file_position(messages: DataFrame) -> list[str]:
+    """The columns that say where in which CSV file a message stood; none for other inputs."""
+    return list(POSITION) if set(POSITION) <= set(messages.columns) else []
+
+
+def arrival(messages: DataFrame) -> list[Column | str]:
+    """The order of arrival: by id. CSV ids may be missing or repeated; then the file order decides."""
+    position = file_position(messages)
+    return [F.isnull("id"), "id", *position] if position else ["id"]
+
+
+def distinct_queries(messages: DataFrame) -> DataFrame:
+    """Each query's id and text once, however often it was delivered. Those without an id all count."""
+    unnamed = [F.when(F.isnull("id"), F.col(name)) for name in file_position(messages)]
+    return messages.select("id", "text", *unnamed).distinct().select("id", "text")
+
+
 def distinct_texts(messages: DataFrame) -> DataFrame:
     """One row per raw text: the row with the lowest id, and the number of ``copies``.
 
@@ -24,26 +50,46 @@ def distinct_texts(messages: DataFrame) -> DataFrame:
     others = [name for name in messages.columns if name not in ("id", "text", "copies")]
     counted = messages.groupBy("text").agg(
         F.min("id").alias("id"),
-        *(F.min_by(f"`{name}`", "id").alias(name) for name in others),
+        *(F.min_by(quoted(name), "id").alias(name) for name in others),
         F.sum(copies(messages)).alias("copies"),
     )
-    return counted.select("id", *(f"`{name}`" for name in counted.columns if name != "id"))
+    return counted.select("id", *(quoted(name) for name in counted.columns if name != "id"))
 
 
 def first_rows(messages: DataFrame, n: int) -> DataFrame:
     """The ``n`` rows with the lowest ids, for trying out a job."""
-    return top_rows(messages, n, ["id"], "_place").drop("_place")
+    return top_rows(messages, n, arrival(messages), "_place", scan_splits(messages)).drop("_place")
 
 
-def unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """Each message of the batch once, unless its id is among the known ones.
+def id_ranges(batch: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of a batch and leave out the widest gaps between them."""
+    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return []
+    bucket = F.shiftright("id", max((highest - lowest).bit_length() - _ID_BUCKET_BITS, 0))
+    touched = batch.where(F.isnotnull("id")).groupBy(bucket).agg(F.min("id"), F.max("id"))
+    _, lows, highs = zip(*sorted(touched.collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
+    starts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1])]
+    return [(lows[start], highs[stop - 1]) for start, stop in zip(starts, [*starts[1:], len(lows)])]
+
+
+def known_ids(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ids of the batch that are among the known ones.
 
-    Ids rise with arrival, so the batch's range of ids lets the scan skip most of the known ones.
+    The scan skips the known ids outside the batch's ranges. Unless the batch is large, the others
+    are matched where they are read, so the shuffle does not grow with the history.
     """
-    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-    nearby = known.where(F.col("id").between(lowest, highest)).select("id").distinct()
+    nearby = reduce(or_, (F.col("id").between(*ends) for ends in id_ranges(batch)), F.lit(False))
+    wanted = scratch.broadcast_if_small(batch.select("id").distinct())
+    return known.where(nearby).select("id").join(wanted, "id", "left_semi").distinct()
+
+
+def unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Each message of the batch once, unless its id is among the known ones."""
+    seen = known_ids(batch, known).withColumn("_known", F.lit(True))
     # An anti join could be moved below the deduplication, and then shuffle every copy of a hot id.
-    marked = batch.dropDuplicates(["id"]).join(nearby.withColumn("_known", F.lit(True)), "id", "left")
+    marked = batch.dropDuplicates(["id"]).join(seen, "id", "left")
     return marked.where(F.isnull("_known")).drop("_known")
 
 

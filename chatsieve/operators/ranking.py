@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.scalars import constant_array
-from chatsieve.sources import scratch
+from chatsieve.sources import files, scratch
 
 Order = Sequence[Column | str]
 
@@ -42,9 +43,19 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     return placed.withColumn(name, first + F.col(name) % (1 << _ROW_BITS))
 
 
-def _shortlist(frame: DataFrame, n: int, order: Order) -> DataFrame:
+def scan_splits(frame: DataFrame) -> int:
+    """About how many tasks read the files behind a frame, judged by the size of the first one."""
+    spark, paths = frame.sparkSession, frame.inputFiles()
+    if not paths:
+        return 0
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    n_bytes = sum(size for _, size in files.data_files(spark, unquote(paths[0]), at_most=1))
+    return len(paths) * math.ceil(n_bytes / split_bytes)
+
+
+def _shortlist(frame: DataFrame, n: int, order: Order, partitions: int) -> DataFrame:
     """With very many partitions, merge their top lists in stages rather than all in one task."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     while partitions * n > MAX_MERGED_ROWS:
         partitions = math.ceil(partitions * n / MAX_MERGED_ROWS)
         is_leading = F.monotonically_increasing_id() % (1 << _ROW_BITS) < n
@@ -52,11 +63,14 @@ def _shortlist(frame: DataFrame, n: int, order: Order) -> DataFrame:
     return frame
 
 
-def top_rows(frame: DataFrame, n: int, order: Order, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows in the given order, numbered from 1."""
+def top_rows(frame: DataFrame, n: int, order: Order, name: str = "rank", partitions: int = 0) -> DataFrame:
+    """The first ``n`` rows in the given order, numbered from 1.
+
+    A frame that does not come from a shuffle should name its number of ``partitions``.
+    """
     if n > MAX_MERGED_LIST:
         return number_rows(frame, order, name, start=1).where(F.col(name) <= n)
-    first = _shortlist(frame, n, order).orderBy(*order).limit(n)
+    first = _shortlist(frame, n, order, partitions).orderBy(*order).limit(n)
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

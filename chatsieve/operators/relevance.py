@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.frames import bind
+from chatsieve.frames import bind, quoted
 from chatsieve.functions import text
 from chatsieve.functions.rules import RuleSet, is_relevant, removal_reason
 from chatsieve.functions.scalars import percent
-from chatsieve.operators.messages import copies, distinct_texts, with_cleaned
+from chatsieve.operators.messages import arrival, copies, with_cleaned
 from chatsieve.operators.ranking import top_rows
 
 TOP_REMOVED_TEXTS = 20
@@ -24,26 +24,26 @@ def annotate(messages: DataFrame, rules: RuleSet) -> DataFrame:
     return judged.withColumns(verdict).drop("_reason")
 
 
-def first_per_text(annotated: DataFrame, arrival: Sequence[str] = ("id",)) -> DataFrame:
-    """One row per cleaned text: the first by the ``arrival`` columns, with its ``copies``.
+def first_per_text(annotated: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One row per cleaned text: the first to arrive or the first by ``order``, with its ``copies``.
 
     An aggregate rather than a window, so each task reduces a hot text to one row before the shuffle.
     """
-    row = F.struct(*(f"`{name}`" for name in annotated.columns if name not in ("cleaned", "copies")))
+    row = F.struct(*(quoted(name) for name in annotated.columns if name not in ("cleaned", "copies")))
     return (
         annotated.groupBy("cleaned")
         .agg(
-            F.min_by(row, F.struct(*arrival)).alias("first"),
+            F.min_by(row, F.struct(*(order or arrival(annotated)))).alias("first"),
             F.sum(copies(annotated)).alias("copies"),
         )
         .select("cleaned", "first.*", "copies")
     )
 
 
-def kept_rows(annotated: DataFrame, arrival: Sequence[str] = ("id",)) -> DataFrame:
+def kept_rows(annotated: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """The relevant messages without duplicates. Edge blanks make cleaned texts differ."""
-    kept = first_per_text(annotated.where("is_relevant"), arrival)
-    return kept.select(*(f"`{name}`" for name in annotated.columns if name != "copies"), "copies")
+    kept = first_per_text(annotated.where("is_relevant"), order)
+    return kept.select(*(quoted(name) for name in annotated.columns if name != "copies"), "copies")
 
 
 def removed_rows(annotated: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def removed_rows(annotated: DataFrame) -> DataFrame:
 
 def deduplicate(log: DataFrame, rules: RuleSet) -> DataFrame:
     """The kept rows of a log, for callers that have no use for the removed ones."""
-    return kept_rows(annotate(distinct_texts(log), rules))
+    return kept_rows(annotate(log, rules))
 
 
 def kept_texts(messages: DataFrame, rules: RuleSet) -> DataFrame:

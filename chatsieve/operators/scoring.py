@@ -51,21 +51,21 @@ class ClusterModel:
 
 
 def keyword_table(
-    spark: SparkSession, centres: Centres, names: dict[int, str], skip_zeros: bool = False
+    spark: SparkSession, centres: Centres, vectorizer: Vectorizer, skip_zeros: bool = False
 ) -> DataFrame:
     """One row per centre: ``cluster_id`` and the array of its ``keywords``."""
-    rows = zip(centres.cluster_ids.tolist(), centres.keywords(names, skip_zeros))
+    rows = zip(centres.cluster_ids.tolist(), centres.keywords(vectorizer, skip_zeros))
     return small_frame(spark, list(rows), "cluster_id bigint, keywords array<string>")
 
 
-def profile(members: DataFrame, texts: DataFrame, keywords: DataFrame) -> DataFrame:
+def profile(members: DataFrame, texts: DataFrame, keywords: DataFrame, key: str = "id") -> DataFrame:
     """Each cluster of the ``keyword_table`` with its size, share and first few texts.
 
-    ``members`` has id and cluster_id and is read twice; ``texts`` has id and cleaned.
+    ``members`` has the unique ``key`` and cluster_id and is read twice; ``texts`` has key and cleaned.
     """
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
-    firsts = top_per_group(members.select("cluster_id", "id"), EXAMPLES, ["cluster_id"], ["id"])
-    examples = texts.join(F.broadcast(firsts), "id").select(
+    firsts = top_per_group(members.select("cluster_id", key), EXAMPLES, ["cluster_id"], [key])
+    examples = texts.join(F.broadcast(firsts), key).select(
         "cluster_id", F.struct("rank", "cleaned").alias("example")
     )
     clusters = (
@@ -168,25 +168,24 @@ def drift(history: DataFrame, feed: DataFrame, model: ClusterModel) -> DataFrame
 
 def vocabulary_coverage(feed: DataFrame, vectorizer: Vectorizer, n: int = UNKNOWN_TOKENS) -> DataFrame:
     """Per UTC day: how much of the distinct queries the dictionary knows, and what it lacks most."""
-    queries = with_cleaned(feed.select("id", "text", utc_day("datetime").alias("day")).distinct())
+    # Dropping repeats partitions the queries by id, so counting a query's tokens needs no shuffle.
+    queries = with_cleaned(feed.select("id", "text", utc_day("datetime").alias("day")).dropDuplicates(["id"]))
     known = vectorizer.features("feature_name").withColumn("known", F.lit(True))
-    tokens = scratch.checkpoint(
+    unknown_token = F.when(F.isnull("known"), F.col("feature_name"))
+    per_query = scratch.stage(
         queries.select("day", "id", F.explode_outer(text.tokens("cleaned")).alias("feature_name"))
         .join(known, "feature_name", "left")
-        .select("day", "id", "known", F.when(F.isnull("known"), F.col("feature_name")).alias("unknown"))
+        .groupBy("day", "id")
+        .agg(F.count("known").alias("n_known"), F.collect_list(unknown_token).alias("unknown"))
+        .select("day", "n_known", F.size("unknown").alias("n_unknown"), "unknown")
     )
-    totals = (
-        tokens.groupBy("day", "id")
-        .agg(F.count("known").alias("n_known"), F.count("unknown").alias("n_unknown"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("n_queries"),
-            F.count_if(F.col("n_known") == 0).alias("n_unknown_queries"),
-            (F.sum("n_known") + F.sum("n_unknown")).alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-        )
+    totals = per_query.groupBy("day").agg(
+        F.count("*").alias("n_queries"),
+        F.count_if(F.col("n_known") == 0).alias("n_unknown_queries"),
+        (F.sum("n_known") + F.sum("n_unknown")).alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
     )
-    unknown = tokens.where(F.isnotnull("unknown")).groupBy("day", "unknown").count()
+    unknown = per_query.select("day", F.explode("unknown").alias("unknown")).groupBy("day", "unknown").count()
     commonest = (
         top_per_group(unknown, n, ["day"], [F.desc("count"), "unknown"])
         .groupBy(F.col("day").alias("listed_day"))

@@ -67,7 +67,7 @@ def find_topics(corpus: Corpus) -> Topics | None:
         return None
     vectorizer = corpus.fit(limits=TOPIC_LIMITS)
     found = kmeans.fit(corpus.matrix(vectorizer).rows, vectorizer.width, topic_count(corpus.size))
-    keywords = Centres.numbered(found.means).keywords(vectorizer.names)
+    keywords = Centres.numbered(found.means).keywords(vectorizer)
     rows = [
         (topic, int(size), 100 * size / corpus.size, names)
         for topic, (size, names) in enumerate(zip(found.sizes, keywords), 1)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.frames import bind, run_together
+from chatsieve.frames import bind, collect_bounded, run_together
 from chatsieve.functions import text, vectors
+from chatsieve.functions.scalars import constant_array
 from chatsieve.operators.messages import copies, with_cleaned
 from chatsieve.operators.ranking import top_rows
 from chatsieve.sources import scratch
@@ -130,15 +133,24 @@ class Vectorizer:
         lookup = head.sort_by("feature_index")
         return cls(method, lookup.num_rows, dictionary.sparkSession.createDataFrame(lookup), lookup)
 
-    @property
-    def names(self) -> dict[int, str]:
-        """Feature names by feature_index, in ascending order. Hashed buckets have none."""
+    def indices(self, at_most: int) -> np.ndarray:
+        """The index of every feature, for a model that has room for ``at_most`` of them."""
+        table = self.lookup
+        if table is None:
+            table = collect_bounded(self.dictionary.select("feature_index"), at_most, "The dictionary")
+        return table["feature_index"].to_numpy()
+
+    def names(self, indices: Iterable[int]) -> dict[int, str]:
+        """The names of a few features, by index, whatever the dictionary's size. Buckets have none."""
         if self.dictionary is None:
             return {}
+        wanted = pa.table({"feature_index": np.unique(np.fromiter(indices, np.int64))})
         if self.lookup is None:
-            raise ValueError(f"{self.width:,} features are too many to hold in memory")
-        columns = self.lookup.to_pydict()
-        return dict(zip(columns["feature_index"], columns["feature_name"]))
+            listed = F.broadcast(self.dictionary.sparkSession.createDataFrame(wanted))
+            found = self.dictionary.join(listed, "feature_index").toArrow()
+        else:
+            found = self.lookup.join(wanted, "feature_index", join_type="inner")
+        return dict(zip(found["feature_index"].to_pylist(), found["feature_name"].to_pylist()))
 
     def features(self, *columns: str) -> DataFrame:
         """Columns of the dictionary to join with, marked for broadcast if it is small."""
@@ -149,6 +161,27 @@ class Vectorizer:
         """Add the ``feature_name`` of each row's ``feature_index``."""
         return frame.join(self.features("feature_index", "feature_name"), "feature_index", "left")
 
+    def spelled_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """Replace each row's ``vector`` by ``feature_indices``, ``feature_names`` and ``weights``.
+
+        ``key`` must tell the rows apart. A large dictionary is joined, and regrouped by it.
+        """
+        others = rows.drop("vector").columns
+        if self.lookup is None:
+            cells = F.sort_array(F.collect_list(F.struct("feature_index", "feature_name")))
+            named = self.with_names(entries(rows, key)).groupBy(key).agg(cells["feature_name"].alias("_names"))
+            rows, names = rows.join(named, key, "left"), F.coalesce("_names", F.array())
+        else:
+            # A fitted dictionary is numbered without gaps, so an index is a place in this list.
+            listed = constant_array(self.lookup["feature_name"].to_pylist(), "string")
+            names = F.transform("vector.indices", lambda index: F.get(listed, index.cast("int")))
+        return rows.select(
+            *others,
+            F.col("vector.indices").alias("feature_indices"),
+            names.alias("feature_names"),
+            F.col("vector.values").alias("weights"),
+        )
+
     def transform(self, texts: DataFrame, name: str = "vector") -> DataFrame:
         """Add the vector of each row's ``cleaned``, or else ``text``. It may have no entries."""
         texts = with_cleaned(texts)

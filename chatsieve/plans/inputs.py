@@ -28,12 +28,12 @@ def distinct_queries(tables: Tables) -> DataFrame:
 
 def kept_messages(tables: Tables) -> DataFrame:
     """The first relevant message of the log for each cleaned text."""
-    return relevance.deduplicate(tables.read("query_log"), tables.rules("relevance"))
+    return relevance.deduplicate(tables.read_spread("query_log"), tables.rules("relevance"))
 
 
 def kept_documents(tables: Tables) -> DataFrame:
     """The id and cleaned text of each kept message that is long enough to be a document."""
-    kept = relevance.kept_texts(log_texts(tables), tables.rules("relevance"))
+    kept = relevance.kept_texts(tables.read_spread("query_log"), tables.rules("relevance"))
     return kept.where(is_long_enough("cleaned"))
 
 

@@ -26,14 +26,16 @@ def top_features(spark: SparkSession, data_dir: str, n: int = matrix.TOP_FEATURE
     """The features with the largest total weight."""
     corpus = inputs.kept_corpus(Tables(spark, data_dir))
     fitted = corpus.fit()
-    return fitted.with_names(matrix.top_features(corpus.matrix(fitted), n)).select(
+    totals = scratch.checkpoint(matrix.feature_totals(corpus.matrix(fitted)))
+    return fitted.with_names(matrix.top_features(totals, n)).select(
         "rank", "feature_index", "feature_name", "weight_sum", "log10_sum"
     )
 
 
 def sparsity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of features per document and of documents per feature."""
-    return matrix.histograms(matrix.fill_distributions(inputs.tfidf_matrix(Tables(spark, data_dir))))
+    vectors = inputs.tfidf_matrix(Tables(spark, data_dir))
+    return matrix.histograms(matrix.fill_distributions(vectors, matrix.feature_totals(vectors)))
 
 
 def features_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def svd_components(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = inputs.kept_corpus(Tables(spark, data_dir))
     fitted = corpus.fit()
     reducer = decomposition.fit_svd(corpus.matrix(fitted).checkpoint())
-    return decomposition.describe_reducer(spark, reducer, fitted.names)
+    return decomposition.describe_reducer(spark, reducer, fitted)
 
 
 def vectorize_reduce_svd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import median_high
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from chatsieve.plans import inputs
 from chatsieve.sources import exports, scratch
 from chatsieve.sources.tables import Tables
 
+_ANNOTATED_COLUMNS = ("id", "text", "datetime", "cleaned", "is_relevant", "removal_reason")
+
 
 def _export_records(tables: Tables) -> DataFrame:
     return exports.split_files(tables.read("log_exports"))
@@ -42,7 +46,7 @@ def preprocess_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess the uploaded CSV files into CSV files; the rows of both outputs."""
     tables, folder = Tables(spark, data_dir), scratch.new_folder(spark, "preprocess")
     saved = preprocess.preprocess_records(_export_records(tables), tables.rules("relevance"), folder)
-    return saved.all_rows()
+    return saved.all_rows().select(*exports.POSITION, *_ANNOTATED_COLUMNS)
 
 
 def preprocess_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +97,18 @@ def merge_new_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MessageStore(spark, scratch.new_folder(spark, "messages"), tables.rules("relevance"))
     store.load_history(tables.read_spread("query_log"))
     store.add(tables.read("incoming_queries"))
-    return store.kept()
+    return store.kept().drop(*exports.POSITION, *exports.EXTRAS)
+
+
+def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the log's stored tables from the uploaded files, in two loads; each record's outcome."""
+    tables = Tables(spark, data_dir)
+    store = MessageStore(spark, scratch.new_folder(spark, "messages"), tables.rules("relevance"))
+    store.load_history(tables.read_spread("query_log"))
+    uploads = tables.read("log_exports")
+    # The loads meet at the median of a few random names. Any other name gives the same result.
+    drawn = uploads.select("file_name").orderBy(F.xxhash64("file_name")).limit(15).collect()
+    is_early = F.col("file_name") < median_high([row.file_name for row in drawn] or [""])
+    for load in (is_early, ~is_early):
+        store.add_records(exports.split_files(uploads.where(load)))
+    return store.outcomes()

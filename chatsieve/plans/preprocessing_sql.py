@@ -36,7 +36,9 @@ RECORDS = (
             FOR f IN fields]) AS cells,
         cells[list_position(names, 'id')] AS id,
         cells[list_position(names, text_column)] AS text,
-        cells[list_position(names, 'datetime')] AS datetime
+        cells[list_position(names, 'datetime')] AS datetime,
+        [name FOR name IN names IF name NOT IN ('id', 'datetime', text_column)] AS extra_names,
+        [cells[list_position(names, name)] FOR name IN extra_names] AS extra_values
     FROM split JOIN headers USING (file_name) WHERE record_no > 0)""",
     r"""records AS MATERIALIZED (
     SELECT file_name, record_no, rejected,
@@ -117,3 +119,26 @@ WHERE rank <= 20 AND phrase <> ''""",
 )
 
 MERGE_NEW_QUERIES = statement(*MERGED, "SELECT * EXCLUDE (words) FROM merged")
+
+MERGE_EXPORTS = statement(
+    *KEPT,
+    *RECORDS,
+    text_forms("forms", "records"),
+    judged("uploaded", "forms"),
+    """recognised AS (
+    SELECT *, id IS NOT NULL AND (id IN (SELECT id FROM query_log)
+        OR row_number() OVER (PARTITION BY id ORDER BY file_name, record_no) > 1) AS known
+    FROM uploaded)""",
+    """outcomes AS (
+    SELECT *, CASE WHEN rejected THEN 'rejected'
+        WHEN known THEN 'known_id'
+        WHEN NOT is_relevant THEN 'removed'
+        WHEN cleaned IN (SELECT cleaned FROM kept)
+            OR row_number() OVER (PARTITION BY cleaned, known ORDER BY file_name, record_no) > 1 THEN 'duplicate'
+        ELSE 'kept' END AS outcome
+    FROM recognised)""",
+    """SELECT file_name, record_no, o.id, outcome, if(is_stored, cleaned, NULL) AS cleaned,
+    if(is_stored, extra_names, NULL) AS extra_names, if(is_stored, extra_values, NULL) AS extra_values
+FROM (SELECT *, outcome IN ('kept', 'removed') AS is_stored FROM outcomes) o
+JOIN strings USING (file_name, record_no)""",
+)

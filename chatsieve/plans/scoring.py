@@ -19,7 +19,7 @@ def _members(tables: Tables) -> DataFrame:
 def _profile(tables: Tables, model: ClusterModel) -> DataFrame:
     assigned = model.assign(inputs.kept_documents(tables))
     members = scratch.checkpoint(assigned.select("id", "cleaned", "cluster_id"))
-    keywords = scoring.keyword_table(tables.spark, model.centres, model.vectorizer.names, skip_zeros=True)
+    keywords = scoring.keyword_table(tables.spark, model.centres, model.vectorizer, skip_zeros=True)
     return scoring.profile(members, members.select("id", "cleaned"), keywords)
 
 

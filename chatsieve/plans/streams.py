@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.plans import inputs
-from chatsieve.sources import scratch
+from chatsieve.sources import exports, scratch
 from chatsieve.sources.tables import SCHEMAS, Tables, spread
 from chatsieve.streaming import intake, monitoring, serving
 from chatsieve.streaming.feed import read_feed
@@ -41,7 +41,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the uploaded files, with their relevance."""
     tables, folder = Tables(spark, data_dir), scratch.new_folder(spark, "stream")
     job = intake.ingest_uploads(_stream(tables, "log_exports"), tables.rules("relevance"), folder)
-    return job.catch_up().table("messages").drop("cleaned")
+    return job.catch_up().table("messages").drop("cleaned", *exports.EXTRAS)
 
 
 def stream_hourly_types(spark: SparkSession, data_dir: str) -> DataFrame:

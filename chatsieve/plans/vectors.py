@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.frames import run_together
-from chatsieve.functions.scalars import constant_array
 from chatsieve.jobs import models, vectorize
 from chatsieve.jobs.vectorize import SavedVectors
 from chatsieve.operators import relevance, vectorizer
 from chatsieve.operators.messages import unseen
 from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries
 from chatsieve.plans import inputs
-from chatsieve.sources import files, scratch
+from chatsieve.sources import exports, files, scratch
 from chatsieve.sources.tables import Tables
 
 TRIAL_ROWS = 5000
@@ -92,9 +91,9 @@ def vectorize_documents(
 
 def vector_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table that ties each vector's row number to its message."""
-    corpus, _ = vectorize.number_documents(inputs.kept_messages(Tables(spark, data_dir)), "cleaned")
-    metadata = vectorize.save_metadata(corpus.documents, scratch.new_folder(spark, "vectors"), "tfidf")
-    return metadata.select(
+    kept, folder = inputs.kept_messages(Tables(spark, data_dir)), scratch.new_folder(spark, "vectors")
+    saved, _ = vectorize.save_metadata(kept, "cleaned", folder, "tfidf")
+    return saved.documents.select(
         "id", "text", "datetime", "cleaned", "removal_reason", "vector_index", "vector_file"
     )
 
@@ -103,15 +102,18 @@ def load_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable row per document, put together from the saved outputs of the TF-IDF job."""
     saved = inputs.saved_vectors(Tables(spark, data_dir))
     matrix, texts, fitted = run_together(spark, lambda: saved.matrix, saved.texts, lambda: saved.vectorizer)
-    names = constant_array(list(fitted.names.values()), "string")
-    return matrix.rows.join(texts, "id").select(
-        "id",
-        "cleaned",
-        F.lit(saved.width).alias("width"),
-        F.col("vector.indices").alias("feature_indices"),
-        F.transform("vector.indices", lambda index: F.get(names, index.cast("int"))).alias("feature_names"),
-        F.col("vector.values").alias("weights"),
-    )
+    rows = matrix.rows.join(texts.drop("id"), "vector_index")
+    described = rows.select("vector_index", "id", "cleaned", F.lit(saved.width).alias("width"), "vector")
+    return fitted.spelled_out(described, "vector_index").drop("vector_index")
+
+
+def vectorize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the TF-IDF job on the raw texts of the uploaded CSV files; one readable row per document."""
+    records = exports.split_files(Tables(spark, data_dir).read("log_exports"))
+    saved = vectorize.vectorize_records(records, scratch.new_folder(spark, "vectors"))
+    columns = [*exports.POSITION, "id", "text", "vector_index"]
+    rows = saved.metadata.select(columns).join(saved.matrix.rows.drop("id"), "vector_index")
+    return saved.vectorizer.spelled_out(rows.select(*columns, "vector"), "vector_index")
 
 
 def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

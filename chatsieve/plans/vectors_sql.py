@@ -13,6 +13,7 @@ from chatsieve.plans.inputs_sql import (
     text_forms,
     weights,
 )
+from chatsieve.plans.preprocessing_sql import RECORDS
 
 _WEIGHTS = "SELECT id, feature_index, feature_name, weight FROM weights"
 _COUNTS = "SELECT id, feature_index, feature_name, tf AS occurrences FROM weights"
@@ -63,17 +64,28 @@ VECTOR_METADATA = statement(
 FROM docs""",
 )
 
-LOAD_VECTORS = statement(
-    *TFIDF,
-    """SELECT id, cleaned, (SELECT count(*) FROM features)::INT AS width,
-    coalesce(indices, []) AS feature_indices, coalesce(names, []) AS feature_names,
+_SPELLED_OUT = """coalesce(indices, []) AS feature_indices, coalesce(names, []) AS feature_names,
     coalesce(numbers, []) AS weights
 FROM docs LEFT JOIN (
     SELECT id, list(feature_index ORDER BY feature_index) AS indices,
         list(feature_name ORDER BY feature_index) AS names,
         list(weight ORDER BY feature_index) AS numbers
     FROM weights GROUP BY id
-) USING (id)""",
+) USING (id)"""
+
+LOAD_VECTORS = statement(
+    *TFIDF, f"SELECT id, cleaned, (SELECT count(*) FROM features)::INT AS width, {_SPELLED_OUT}"
+)
+
+_RAW_DOCUMENTS = """(
+    SELECT file_name, record_no, id AS own_id, text, row_number() OVER (ORDER BY file_name, record_no) - 1 AS id
+    FROM records WHERE length(text) > 2)"""
+
+VECTORIZE_EXPORTS = statement(
+    *RECORDS,
+    text_forms("docs", _RAW_DOCUMENTS),
+    *fitted(),
+    f"SELECT file_name, record_no, own_id AS id, text, docs.id AS vector_index, {_SPELLED_OUT}",
 )
 
 _NARROW = (*DOCUMENTS, *fitted(limit=1000))

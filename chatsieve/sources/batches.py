@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.frames import small_frame
 from chatsieve.sources import files
-from chatsieve.sources.outputs import save_table
+from chatsieve.sources.outputs import is_written, mark_outdated, save_table
 
 _BATCH = "batch="
 _SNAPSHOT = "_snapshots/through="
+_BOOKMARK = "_last_batch"
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,7 @@ class BatchedTable:
     only the keys that it touches, and reading merges them into the rest. A write therefore costs
     as much as its batch, not as much as the table. Now and then the merged rows are saved as a
     snapshot, which bounds the work of a read; older folders are then free to be archived.
+    Batches are looked up by number, starting from a bookmark, and not by listing the folder.
     """
 
     spark: SparkSession
@@ -34,10 +38,16 @@ class BatchedTable:
     def _path(self, kind: str, number: int | str) -> str:
         return files.join(self.folder, f"{kind}{number}")
 
-    def _finished(self, kind: str, through: int | None = None) -> list[int]:
-        markers = files.glob(self.spark, files.join(self._path(kind, "*"), "_SUCCESS"))
-        numbers = sorted(int(path.split("/")[-2].partition("=")[2]) for path in markers)
-        return [number for number in numbers if through is None or number <= through]
+    def _has(self, kind: str, number: int) -> bool:
+        return is_written(self.spark, self._path(kind, number))
+
+    def _bookmark(self) -> int:
+        """A recent finished batch. Only if the bookmark is missing or torn is the folder listed."""
+        try:
+            return files.read_json(self.spark, files.join(self.folder, _BOOKMARK))["batch"]
+        except (ValueError, Py4JJavaError):
+            markers = files.glob(self.spark, files.join(files.literal(self.folder), f"{_BATCH}*", "_SUCCESS"))
+            return max((int(path.split("/")[-2].removeprefix(_BATCH)) for path in markers), default=-1)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -46,24 +56,39 @@ class BatchedTable:
 
     def last_batch(self) -> int:
         """The number of the last batch that was fully written; -1 if there is none."""
-        return max(self._finished(_BATCH), default=-1)
+        number = self._bookmark()
+        while self._has(_BATCH, number + 1):
+            number += 1
+        return number
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch. All earlier batches must be final by now."""
-        if self.merge and number and number % self.batches_per_snapshot == 0:
-            if number - 1 not in self._finished(_SNAPSHOT):
-                save_table(self.read(number - 1), self._path(_SNAPSHOT, number - 1))
+        is_due = self.merge and number and number % self.batches_per_snapshot == 0
+        if is_due and not self._has(_SNAPSHOT, number - 1):
+            save_table(self.read(number - 1), self._path(_SNAPSHOT, number - 1))
         save_table(rows, self._path(_BATCH, number))
+        files.write_json(self.spark, files.join(self.folder, _BOOKMARK), {"batch": number})
+
+    def withdraw(self, number: int) -> None:
+        """Take a batch out of the table, if it was written."""
+        mark_outdated(self.spark, self._path(_BATCH, number))
+
+    def _newest_first(self, through: int | None) -> range:
+        return range(self.last_batch() if through is None else through, -1, -1)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table after the given batch, or after the last one."""
-        snapshots = self._finished(_SNAPSHOT, through)[-1:]
-        later = [n for n in self._finished(_BATCH, through) if n > max(snapshots, default=-1)]
-        rows = self._scan(
-            [self._path(_SNAPSHOT, n) for n in snapshots] + [self._path(_BATCH, n) for n in later]
-        )
-        return self.merge(rows) if self.merge and len(snapshots) + len(later) > 1 else rows
+        paths = []
+        for number in self._newest_first(through):
+            if self.merge and self._has(_SNAPSHOT, number):
+                paths.append(self._path(_SNAPSHOT, number))
+                break
+            if self._has(_BATCH, number):
+                paths.append(self._path(_BATCH, number))
+        rows = self._scan(paths)
+        return self.merge(rows) if self.merge and len(paths) > 1 else rows
 
     def read_newest(self, through: int | None = None) -> DataFrame:
         """Only the newest batch, for tables in which each batch is a whole new edition."""
-        return self._scan([self._path(_BATCH, n) for n in self._finished(_BATCH, through)[-1:]])
+        paths = (self._path(_BATCH, n) for n in self._newest_first(through) if self._has(_BATCH, n))
+        return self._scan(list(islice(paths, 1)))

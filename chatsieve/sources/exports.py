@@ -7,6 +7,10 @@ column expressions instead, in two steps:
 1. files become *records*: (file_name, record_no, record) and the layout that the file's header
    gives, where record 0 stands for the header itself;
 2. ``parse_records`` turns each record into typed columns.
+
+A file has broken quoting if its quotes do not pair up, or if a record seems to run on for
+``MAX_RECORD_LINES``. Where its records end cannot be known then, so each of its lines is a rejected
+record. Nothing here depends on a file's size or compression.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatsieve.frames import bind
+from chatsieve.frames import bind, collect_bounded
 from chatsieve.functions.text import or_empty
 from chatsieve.sources import files, scratch
 
@@ -43,13 +47,32 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-# Files above this size are read in splits, by many tasks.
+# Files above this size, and compressed ones, are read line by line and if possible by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+MAX_RECORD_LINES = 250_000
+MAX_OWN_COLUMNS = 1000
+
+POSITION = ("file_name", "record_no")
+EXTRAS = ("extra_names", "extra_values")
+POSITION_SCHEMA = "file_name string, record_no bigint"
+EXTRAS_SCHEMA = "extra_names array<string>, extra_values array<string>"
+QUARANTINE_SCHEMA = f"{POSITION_SCHEMA}, fields array<string>"
+
+# Names that the jobs give a meaning. A file's own column of such a name gets a prefix.
+_RESERVED = (
+    *POSITION,
+    *EXTRAS,
+    *("id", "text", "datetime", "phrase", "cleaned", "copies", "is_relevant", "removal_reason"),
+    *("vector_index", "vector_file"),
+)
 
-_LAYOUT = ("n_columns", "text_column", "text_at", "id_at", "datetime_at")
+_LAYOUT = ("n_columns", "text_column", "text_at", "id_at", "datetime_at", "extra_at", "extra_names")
 
 # Possessive quantifiers keep these linear, and free of recursion, on texts of any length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n|\z))++'
+_LINE = r"(?:[^\r\n]++|\r(?!\n|\z))++"
 _FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
 _BYTE_ORDER_MARK = r"\A\x{feff}"
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -66,35 +89,53 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _with_layout(frame: DataFrame, header: Column | str) -> DataFrame:
-    """Add the layout: the header's width and the 1-based place of each known column, if any."""
+def _with_layout(frame: DataFrame, header: Column | str, text_column: str | None) -> DataFrame:
+    """Add the layout: the header's width, the 1-based place of each known column, and the others."""
     names = F.col("_names")
 
     def place(name: str) -> Column:
         return F.nullifzero(F.array_position(names, name)).cast("int")
 
-    text_at = F.coalesce(place("text"), F.least(F.array_size(names), F.lit(2)))
-    return bind(
+    usual_text = F.coalesce(place("text"), F.least(F.array_size(names), F.lit(2)))
+    known = bind(
         bind(frame, _names=F.transform(_raw_fields(header), _unquote)),
         n_columns=F.zeroifnull(F.array_size(names)),
-        text_column=F.try_element_at(names, text_at),
-        text_at=text_at,
+        text_at=usual_text if text_column is None else place(text_column),
         id_at=place("id"),
         datetime_at=place("datetime"),
     )
+    extra_at = F.array_except(F.transform(names, lambda _, i: i + 1), F.array("text_at", "id_at", "datetime_at"))
+    return bind(
+        known,
+        text_column=F.try_element_at(names, "text_at"),
+        extra_at=extra_at,
+        extra_names=F.transform(extra_at, lambda at: F.try_element_at(names, at)),
+    )
+
 
+def _count(text: Column | str, sign: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign)))
 
-def split_files(exports: DataFrame) -> DataFrame:
-    """The records of a table of (file_name, content). Even an empty file has its record 0."""
-    body = F.regexp_replace(or_empty("content"), _BYTE_ORDER_MARK, "")
-    cut = bind(exports, records=F.regexp_extract_all(body, F.lit(_RECORD), 0))
+
+def split_files(exports: DataFrame, text_column: str | None = None) -> DataFrame:
+    """The records of a table of (file_name, content). Even an empty file has its record 0.
+
+    The text is in ``text_column``; by default in 'text', else in the second column, else in the first.
+    """
+    bodies = bind(exports, body=F.regexp_replace(or_empty("content"), _BYTE_ORDER_MARK, ""))
+    cut = bind(bodies, records=F.regexp_extract_all("body", F.lit(_RECORD), 0))
+    runs_on = (_count("body", "\n") >= MAX_RECORD_LINES) & F.exists(
+        "records", lambda record: _count(record, "\n") >= MAX_RECORD_LINES
+    )
+    judged = bind(cut, broken=(_count("body", '"') % 2 == 1) | runs_on)
+    pieces = F.when(F.col("broken"), F.regexp_extract_all("body", F.lit(_LINE), 0)).otherwise(F.col("records"))
     records = (
-        _with_layout(cut, F.get("records", 0))
-        .select("file_name", *_LAYOUT, F.posexplode_outer("records").alias("record_no", "record"))
+        _with_layout(bind(judged, pieces=pieces), F.get("pieces", 0), text_column)
+        .select("file_name", "broken", *_LAYOUT, F.posexplode_outer("pieces").alias("record_no", "record"))
         .withColumn("record_no", F.zeroifnull("record_no").cast("bigint"))
     )
     # Uploads range from a handful of records to bulk files; this evens out the work after here.
-    return records.repartition("file_name", "record_no")
+    return records.repartition(*POSITION)
 
 
 def _file_name_below(spark: SparkSession, folder: str) -> Column:
@@ -105,52 +146,72 @@ def _file_name_below(spark: SparkSession, folder: str) -> Column:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line of a large file its ``record_no``, and say whether it ``continues`` a record.
+    """Give each line of a large file its ``record_no``, and say whether it ``is_piece`` of a longer one.
 
     A line continues a record if an odd number of quotes precede it in the file. Each split counts
     its records both ways, as if it began outside and inside quotes. The totals per split, a small
-    table, then tell which count applies and how many records came before.
+    table, then tell which count applies and how many records came before. ``filled_no`` numbers the
+    lines that are not empty.
     """
     split = ["file_name", "split_start"]
     so_far = Window.partitionBy(*split).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("file_name").orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     is_filled = ~F.col("line").isin("", "\r")
     counts = {f"starts_{p}": F.count_if(is_filled & (F.col("parity") == p)).over(so_far) for p in (0, 1)}
-    counted = scratch.checkpoint(
-        lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    counted = scratch.stage(
+        lines.withColumn("quotes", _count("line", '"'))
         .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumns(counts)
+        .withColumns({**counts, "is_filled": is_filled})
     )
     starts = F.when(F.col("first_parity") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    filled = F.col("starts_0") + F.col("starts_1")
     splits = (
         counted.groupBy(*split)
         .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in counts))
         .withColumn("first_parity", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
-        .select(*split, "first_parity", F.zeroifnull(F.sum(starts).over(earlier)).alias("before"))
+        .select(
+            *split,
+            "first_parity",
+            F.zeroifnull(F.sum(starts).over(earlier)).alias("records_before"),
+            F.zeroifnull(F.sum(filled).over(earlier)).alias("filled_before"),
+        )
     )
     continues = F.col("parity") != F.col("first_parity")
-    return (
-        counted.join(scratch.broadcast_if_small(splits), split)
-        .where(continues | is_filled)
-        .withColumns({"record_no": F.col("before") + starts - 1, "continues": continues})
+    return counted.join(scratch.broadcast_if_small(splits), split).withColumns(
+        {
+            "record_no": F.col("records_before") + starts - 1,
+            "filled_no": F.col("filled_before") + filled - 1,
+            "is_piece": continues | (F.col("quotes") % 2 == 1),
+        }
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The records of large files, from their lines. Only records of several lines are regrouped."""
+def _join_lines(lines: DataFrame, text_column: str | None) -> DataFrame:
+    """The records of large files, from their lines. Only sound records of several lines are regrouped."""
     numbered = _number_lines(lines)
-    is_piece = F.col("continues") | (F.col("quotes") % 2 == 1)
+    broken_files = (
+        numbered.where("is_piece")
+        .groupBy(*POSITION)
+        .agg(((F.sum("quotes") % 2 == 1) | (F.count("*") > MAX_RECORD_LINES)).alias("broken"))
+        .where("broken")
+        .select("file_name", "broken")
+        .distinct()
+    )
+    judged = numbered.join(scratch.broadcast_if_small(broken_files), "file_name", "left").fillna(False, "broken")
+    regroup = F.col("is_piece") & ~F.col("broken")
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
     rejoined = (
-        numbered.where(is_piece)
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+        judged.where(regroup).groupBy(*POSITION, "broken").agg(F.array_join(in_order["line"], "\n").alias("line"))
+    )
+    whole = (
+        judged.where(~regroup & F.col("is_filled"))
+        .withColumn("record_no", F.expr("if(broken, filled_no, record_no)"))
+        .select(rejoined.columns)
     )
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    whole = numbered.where(~is_piece).select(rejoined.columns)
-    records = whole.union(rejoined).select("file_name", "record_no", record.alias("record"))
-    layouts = _with_layout(records.where("record_no = 0"), "record").select("file_name", *_LAYOUT)
+    records = whole.union(rejoined).select(*POSITION, "broken", record.alias("record"))
+    layouts = _with_layout(records.where("record_no = 0"), "record", text_column).select("file_name", *_LAYOUT)
     return records.join(scratch.broadcast_if_small(layouts), "file_name")
 
 
@@ -159,22 +220,23 @@ def read_folder(
     folder: str,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     only: Sequence[str] | None = None,
+    text_column: str | None = None,
 ) -> DataFrame:
     """The records of a folder of UTF-8 CSV files, or of ``only`` some paths in it, or of one file."""
     files.require(spark, folder, "CSV input")
     paths = [files.literal(path) for path in ([folder] if only is None else only)]
     name = _file_name_below(spark, folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    by_lines = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(COMPRESSED)
 
     listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     content = F.col("content").cast("string").alias("content")
-    records = split_files(listing.where(~is_large).select(name, content))
-    if listing.where(is_large).isEmpty():
+    records = split_files(listing.where(~by_lines).select(name, content), text_column)
+    if listing.where(by_lines).isEmpty():
         return records
 
     lines = (
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .where(is_large)
+        .where(by_lines)
         .select(
             name,
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -182,19 +244,26 @@ def read_folder(
             F.col("value").alias("line"),
         )
     )
-    return records.unionByName(_join_lines(lines))
+    return records.unionByName(_join_lines(lines, text_column))
+
+
+def require_text_column(records: DataFrame, name: str) -> None:
+    """Fail if a file with a header lacks the column that was asked for as the text."""
+    lacking = records.where("record_no = 0 and n_columns > 0 and text_at is null")
+    if file_name := lacking.agg(F.min("file_name")).first()[0]:
+        raise ValueError(f"Column '{name}' not found in {file_name}")
+
+
+def _value(place: Column | str) -> Column:
+    field = _unquote(F.try_element_at("fields", place))
+    return F.when(~F.col("rejected") & ~field.isin(*NULL_MARKERS), field)
 
 
 def _with_values(records: DataFrame) -> DataFrame:
     cut = bind(records, fields=_raw_fields("record")).withColumn(
-        "rejected", F.array_size("fields") > F.col("n_columns")
+        "rejected", F.col("broken") | (F.array_size("fields") > F.col("n_columns"))
     )
-
-    def value(place: str) -> Column:
-        field = _unquote(F.try_element_at("fields", place))
-        return F.when(~F.col("rejected") & ~field.isin(*NULL_MARKERS), field)
-
-    strings = bind(cut, id=value("id_at"), text=value("text_at"), datetime=value("datetime_at"))
+    strings = bind(cut, id=_value("id_at"), text=_value("text_at"), datetime=_value("datetime_at"))
     as_utc = F.concat("datetime", F.lit("Z")).try_cast("timestamp")
     return strings.withColumns(
         {
@@ -205,10 +274,11 @@ def _with_values(records: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Type the data records: (file_name, record_no, rejected, id, text, datetime, fields).
+    """Type the data records: position, rejected, id, text, datetime, the ``EXTRAS``, and fields.
 
-    A record with more fields than its header is rejected: it has no values, and ``fields`` lists
-    what it held. Missing fields, null markers and invalid ids or times are null.
+    A record with more fields than its header, or from a file with broken quoting, is rejected: it
+    has no values, and ``fields`` lists what it held. Missing fields, null markers and invalid ids or
+    times are null. The extras are the names and values of the file's other columns.
     """
     return _with_values(records.where("record_no > 0")).select(
         "file_name",
@@ -217,6 +287,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         "id",
         "text",
         "datetime",
+        F.when(~F.col("rejected"), F.col("extra_names")).alias("extra_names"),
+        F.when(~F.col("rejected"), F.transform("extra_at", _value)).alias("extra_values"),
         F.when(F.col("rejected"), F.transform("fields", _unquote)).alias("fields"),
     )
 
@@ -228,7 +300,21 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed records to set aside, with what is needed to find and repair them."""
-    return parsed.where("rejected").select("file_name", "record_no", "fields")
+    return parsed.where("rejected").select(*POSITION, "fields")
+
+
+def with_own_columns(records: DataFrame) -> DataFrame:
+    """Turn the extras of accepted records into one string column per name that any file has."""
+    found = records.select(F.explode("extra_names")).distinct()
+    taken, columns = set(_RESERVED), []
+    for name in sorted(collect_bounded(found, MAX_OWN_COLUMNS, "The list of CSV columns")[0].to_pylist()):
+        label = name
+        while not label or label.lower() in taken:
+            label = f"source_{label}"
+        taken.add(label.lower())
+        place = F.nullifzero(F.array_position("extra_names", name)).cast("int")
+        columns.append(F.try_element_at("extra_values", place).alias(label))
+    return records.select("*", *columns).drop(*EXTRAS)
 
 
 def audit_files(records: DataFrame) -> DataFrame:

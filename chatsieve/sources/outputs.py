@@ -31,6 +31,8 @@ _CSV_OPTIONS = {
 # Quoted line breaks make a CSV file unsplittable for most readers, so files are kept moderate.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
+_OUTDATED = "_OUTDATED"
+
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     """Only an earlier table may be replaced, never other files that happen to lie at its path."""
@@ -68,17 +70,24 @@ def check_apart(spark: SparkSession, input_path: str, folder: str, *tables: str)
             raise ValueError(f"The input {input_path} would be replaced by the output '{table}'")
 
 
+def mark_outdated(spark: SparkSession, path: str) -> None:
+    """Take a table out of use until it is written anew. Its files stay where they are."""
+    if is_written(spark, path):
+        files.write_text(spark, files.join(path, _OUTDATED), "A later run replaced the input of this table.\n")
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a plain file, or a table whose write ran to its end."""
-    return files.exists(spark, files.join(path, "_SUCCESS")) or (
-        files.exists(spark, path) and files.is_file(spark, path)
-    )
+    """Whether a path is a plain file, or a current table whose write ran to its end."""
+    if files.exists(spark, files.join(path, "_SUCCESS")):
+        return not files.exists(spark, files.join(path, _OUTDATED))
+    return files.exists(spark, path) and files.is_file(spark, path)
 
 
 def load_table(spark: SparkSession, path: str, what: str, schema: str | None = None) -> DataFrame:
-    """Read a saved Parquet table, failing plainly if it is missing or only partly written."""
+    """Read a saved Parquet table, failing plainly if it is missing, outdated or only partly written."""
     if not is_written(spark, path):
-        raise FileNotFoundError(f"{what} not found: {path}")
+        state = "outdated" if files.exists(spark, files.join(path, _OUTDATED)) else "not found"
+        raise FileNotFoundError(f"{what} {state}: {path}")
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 

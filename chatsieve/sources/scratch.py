@@ -14,6 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsieve.frames import quoted
 from chatsieve.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -54,6 +55,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each reader loads only its columns and partitions."""
+    spark = frame.sparkSession
+    path = files.join(new_folder(spark, "stage"), "rows")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute one side of a join and measure it. A large one is left to a shuffle join."""
     side = checkpoint(frame)

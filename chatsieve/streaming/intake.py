@@ -16,7 +16,7 @@ from chatsieve.sources.tables import MESSAGE_SCHEMA
 from chatsieve.streaming.feed import StreamJob, new_files
 
 _KEPT_SCHEMA = f"cleaned string, {MESSAGE_SCHEMA}, removal_reason string, copies bigint"
-_RECORD_KEY = "file_name string, record_no bigint"
+_RECORD_SCHEMA = f"{exports.POSITION_SCHEMA}, {ANNOTATED_SCHEMA}, {exports.EXTRAS_SCHEMA}"
 
 
 def preprocess(feed: DataFrame, rules: RuleSet, folder: str) -> StreamJob:
@@ -38,8 +38,8 @@ def _ingest(
     source: DataFrame, to_records: Callable[[DataFrame], DataFrame], rules: RuleSet, folder: str
 ) -> StreamJob:
     spark = source.sparkSession
-    messages = BatchedTable(spark, files.join(folder, "messages"), f"{_RECORD_KEY}, {ANNOTATED_SCHEMA}")
-    quarantine = BatchedTable(spark, files.join(folder, "quarantine"), f"{_RECORD_KEY}, fields array<string>")
+    messages = BatchedTable(spark, files.join(folder, "messages"), _RECORD_SCHEMA)
+    quarantine = BatchedTable(spark, files.join(folder, "quarantine"), exports.QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(relevance.annotate(exports.parse_records(to_records(batch)), rules)) as parsed:
