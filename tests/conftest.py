@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,14 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +58,26 @@ def featureless_dir(tmp_path_factory):
 def data_dir(request):
     """The generated tables and the hand-built odd ones, in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def for_each(subtests):
+    """Run a check for each name as a subtest. Tiny tables leave cores idle, so several run at once."""
+
+    def run(names, check):
+        with ThreadPoolExecutor(6) as pool:
+            outcomes = {name: pool.submit(check, name) for name in names}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return run

@@ -89,6 +89,12 @@ def test_a_flat_spectrum_takes_as_many_passes_as_it_needs(spark):
     np.testing.assert_allclose(fitted.variances, _variances(points)[:3], rtol=0.005)
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(decomposition, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        decomposition.fit_svd(sparse_matrix(spark, np.diag(np.arange(500.0))), 3)
+
+
 def test_axes_that_do_not_exist_are_null(spark):
     vectors = sparse_matrix(spark, np.array([[1.0, 0], [0, 1], [0, 0]]))
     rows = decomposition.fit_pca(vectors, 3).points(vectors.rows).collect()

@@ -5,26 +5,32 @@ import pytest
 
 from chatsieve.frames import small_frame
 from chatsieve.jobs.incremental import DailyTriageStore, MessageStore
+from chatsieve.operators.messages import MAX_ID_RANGES, id_ranges, unseen
 from chatsieve.plans import preprocessing_sql, triage_sql
+from chatsieve.sources import exports
 from chatsieve.sources.batches import BatchedTable
 from chatsieve.sources.tables import MESSAGE_SCHEMA, Tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import RULES, START
 
 
-def _add_with_a_stop_and_a_repeat(store, tables, monkeypatch):
-    history, batch = tables.read("query_log"), tables.read("incoming_queries")
+def _stop_before_the_ids(monkeypatch, action):
     write = BatchedTable.write
 
-    def stop_before_the_ids(table, number, rows):
+    def write_or_stop(table, number, rows):
         if table.folder.endswith("seen_ids"):
             raise InterruptedError
         write(table, number, rows)
 
-    assert store.load_history(history)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchedTable, "write", stop_before_the_ids)
-        store.add(batch)
+        patch.setattr(BatchedTable, "write", write_or_stop)
+        action()
+
+
+def _add_with_a_stop_and_a_repeat(store, tables, monkeypatch):
+    history, batch = tables.read("query_log"), tables.read("incoming_queries")
+    assert store.load_history(history)
+    _stop_before_the_ids(monkeypatch, lambda: store.add(batch))
     assert store.add(batch) == 51
     assert store.add(batch) == 0
     assert not store.load_history(history)
@@ -33,7 +39,8 @@ def _add_with_a_stop_and_a_repeat(store, tables, monkeypatch):
 def test_merging_messages_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch):
     store = MessageStore(spark, str(tmp_path), RULES)
     _add_with_a_stop_and_a_repeat(store, Tables(spark, odd_dir), monkeypatch)
-    assert_matches_sql(store.kept(), preprocessing_sql.MERGE_NEW_QUERIES, odd_dir)
+    kept = store.kept().drop(*exports.POSITION, *exports.EXTRAS)
+    assert_matches_sql(kept, preprocessing_sql.MERGE_NEW_QUERIES, odd_dir)
     n_relevant = sum(row.copies for row in store.kept().collect())
     assert n_relevant + store.removed().count() == Tables(spark, odd_dir).read("query_log").count() + 51
 
@@ -57,3 +64,40 @@ def test_days_without_new_messages_are_not_rewritten(spark, odd_dir, tmp_path):
 def test_a_batch_needs_a_history(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No history"):
         MessageStore(spark, str(tmp_path), RULES).add(small_frame(spark, [], MESSAGE_SCHEMA))
+
+
+def test_loads_of_files_keep_their_columns_and_survive_stops_and_repeats(spark, tmp_path, monkeypatch):
+    def load(name, *lines):
+        uploads = small_frame(spark, [(name, "\n".join(lines))], "file_name string, content string")
+        return store.add_records(exports.split_files(uploads))
+
+    store = MessageStore(spark, str(tmp_path), RULES)
+    store.load_history(small_frame(spark, [(1, "коробка", START)], MESSAGE_SCHEMA))
+    first = ("a.csv", "id,channel,text", "1,web,жду", "9,app,Жду", "5,app,жду", "9,,x", ",NA,да", "7,a,b,c")
+    _stop_before_the_ids(monkeypatch, lambda: load(*first))
+    assert store.add(small_frame(spark, [(2, "коробка", START)], MESSAGE_SCHEMA)) == 1
+    assert store.outcomes().isEmpty() and store.quarantined().isEmpty()
+
+    assert load(*first) == {"duplicate": 1, "kept": 1, "known_id": 2, "rejected": 1, "removed": 1}
+    assert load(*first) == {}
+    assert load("a.csv", "id,text", "5,коробка", ",коробка") == {"duplicate": 1, "known_id": 1}
+    assert rows_of(store.kept().select("id", "text", "copies", *exports.EXTRAS)) == [
+        (1, "коробка", 3, None, None),
+        (9, "Жду", 2, ("channel",), ("app",)),
+    ]
+    assert rows_of(store.removed().select("record_no", *exports.EXTRAS)) == [(5, ("channel",), (None,))]
+    assert rows_of(store.quarantined()) == [("a.csv", 6, ("7", "a", "b", "c"))]
+
+
+def test_one_replayed_old_id_does_not_widen_the_scan(spark, tmp_path, plan_of):
+    spark.range(100_000).write.parquet(str(tmp_path / "known"))
+    batch = spark.range(99_999, 100_003).union(spark.range(7, 8))
+    fresh = unseen(batch, spark.read.parquet(str(tmp_path / "known")))
+    assert "Or(And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))" in plan_of(fresh)
+    assert rows_of(fresh) == [(100_000,), (100_001,), (100_002,)]
+
+
+def test_scattered_ids_are_covered_by_few_ranges(spark):
+    ids = [-(2**63), 2**63 - 1, *(n**9 for n in range(120))]
+    ranges = id_ranges(small_frame(spark, [(n,) for n in [*ids, None]], "id bigint"))
+    assert len(ranges) == MAX_ID_RANGES and all(any(low <= n <= high for low, high in ranges) for n in ids)

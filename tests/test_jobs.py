@@ -9,7 +9,7 @@ from chatsieve.frames import small_frame
 from chatsieve.jobs import cluster, explore, ingest, matrix_report, preprocess, steps, vectorize
 from chatsieve.operators import scoring
 from chatsieve.operators.vectorizer import Limits
-from chatsieve.sources.outputs import read_csv
+from chatsieve.sources.outputs import is_written, read_csv
 from chatsieve.sources.tables import MESSAGE_SCHEMA, Tables
 from tests import datasets
 from tests.compare import rows_of
@@ -82,6 +82,12 @@ def test_exploration_warns_and_goes_on_when_nothing_can_be_fitted(spark, tmp_pat
     assert ("bigram", "где коробка", 1, 1.0, 100.0) in rows_of(figures)
 
 
+def test_exploration_survives_a_fit_that_fails_on_the_executors(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(explore.topics, "topics_by_size", lambda _: spark.range(1).selectExpr("1 / id AS rank"))
+    figures = explore.explore_messages(_messages(spark, "где коробка"), STOP_WORDS, str(tmp_path))
+    assert "no topics: [DIVIDE_BY_ZERO]" in caplog.text and not figures.isEmpty()
+
+
 def test_vectorising_rejects_bad_arguments_before_writing(spark, tmp_path):
     table = _messages(spark, "где коробка")
     with pytest.raises(ValueError, match="Unknown method 'word2vec'"):
@@ -130,6 +136,22 @@ def test_a_reducer_is_tied_to_its_vectoriser(spark, vector_folder, tmp_path):
         refitted.reducer(4)
 
 
+def test_a_refit_with_other_idfs_leaves_no_old_output_in_use(spark, tmp_path):
+    texts, folder = ["aa bb", "aa cc", "bb cc", "ddd"], str(tmp_path)
+    first = vectorize.vectorize(_messages(spark, *texts), folder, text_column="text", dense=True, with_preview=True)
+    vectorize.reduce_vectors(first, 2)
+    names = first.vectorizer.names(range(9))
+    again = vectorize.vectorize(_messages(spark, *texts, "eee", "fff", "ggg"), folder, text_column="text")
+    assert again.vectorizer.names(range(9)) == names
+    assert not any(is_written(spark, again.path(name)) for name in (vectorize.DENSE, vectorize.PREVIEW))
+    with pytest.raises(FileNotFoundError, match="outdated"):
+        again.reduced(2)
+    with pytest.raises(ValueError, match="another vectoriser"):
+        again.reducer(2)
+    vectorize.reduce_vectors(again, 2)
+    assert again.reduced(2).count() == 7
+
+
 def test_matrix_report_needs_only_the_vectors(spark, vector_folder, tmp_path):
     without = shutil.ignore_patterns(vectorize.METADATA, vectorize.VECTORIZER)
     folder = shutil.copytree(vector_folder, str(tmp_path / "vectors"), ignore=without)
@@ -142,6 +164,11 @@ def test_matrix_report_needs_only_the_vectors(spark, vector_folder, tmp_path):
         cluster.load_or_train(spark, folder, str(tmp_path / "model"))
 
 
+def test_the_scatter_chart_can_be_sampled(spark, vector_folder, tmp_path):
+    matrix_report.report_matrix(spark, vector_folder, str(tmp_path), pca_sample=9)
+    assert spark.read.parquet(str(tmp_path / "vectors_tfidf" / "pca_points")).count() == 9
+
+
 def test_a_saved_model_is_loaded_without_training_or_vectors(spark, model_folder):
     before = _file_times(model_folder)
     loaded = cluster.load_or_train(spark, "no such folder", model_folder)

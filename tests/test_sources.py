@@ -1,8 +1,10 @@
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import collect_bounded, small_frame
 from chatsieve.plans import preprocessing_sql
-from chatsieve.sources import exports, scratch
+from chatsieve.sources import exports, files, scratch
 from chatsieve.sources.batches import BatchedTable
 from chatsieve.sources.logs import read_log
 from chatsieve.sources.outputs import manifest, read_manifest, save_csv
@@ -25,7 +27,7 @@ def test_a_folder_reads_alike_whole_and_in_splits(spark, odd_dir, tmp_path, whol
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "40")
     records = exports.read_folder(session, datasets.write_uploads(tmp_path / "up loads"), whole_file_bytes)
-    parsed = exports.parse_records(records).drop("fields")
+    parsed = exports.parse_records(records).drop("fields", *exports.EXTRAS)
     assert_matches_sql(parsed, preprocessing_sql.INGEST_EXPORTS, odd_dir)
 
 
@@ -81,10 +83,37 @@ def test_parquet_logs_of_other_shapes(spark, tmp_path, table, expected):
     assert rows_of(read_log(spark, str(tmp_path / "log.parquet"))) == expected
 
 
-def test_a_csv_log_is_numbered_in_file_order(spark, tmp_path):
-    (tmp_path / "log.csv").write_text('id,text\n9,NA\n9,"a\nb"\nx,123\n')
-    log = read_log(spark, str(tmp_path / "log.csv"))
-    assert rows_of(log.select("id", "text", "source_id")) == [(1, None, 9), (2, "a\nb", 9), (3, "123", None)]
+def test_a_csv_log_keeps_its_ids_and_columns_and_has_its_order_apart(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,text,app.version,cleaned,\n9,NA,1.0,x,y\n9,"a\nb",NA\nx,123\n')
+    (tmp_path / "b.csv").write_text("App.Version,text\n2.0,c\n")
+    log = read_log(spark, str(tmp_path)).drop("datetime")
+    assert log.columns[4:] == ["source_", "App.Version", "source_app.version", "source_cleaned"]
+    assert rows_of(log) == [
+        (9, "a\nb", "a.csv", 2, None, None, None, None),
+        (9, None, "a.csv", 1, "y", None, "1.0", "x"),
+        (None, "123", "a.csv", 3, None, None, None, None),
+        (None, "c", "b.csv", 1, None, "2.0", None, None),
+    ]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [exports.WHOLE_FILE_BYTES, 0])
+def test_broken_quoting_and_compression_do_not_depend_on_size(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(exports, "MAX_RECORD_LINES", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "12")
+    # The quoting of the first two files is broken on purpose.
+    (tmp_path / "stray.csv").write_text('id,text\n1,a\n2,5" box\n\n3,c\r\n')
+    (tmp_path / "two strays.csv").write_text('id,text\n1,"a\n2,b\n3,c\n4,d"\n')
+    (tmp_path / "sound.csv").write_bytes(b'id,text\n1,"a\n\nb"\n2,c\r')
+    (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b'id,text\n1,"a\nb"\n'))
+    parsed = exports.parse_records(exports.read_folder(session, str(tmp_path), whole_file_bytes))
+    assert rows_of(parsed.select("file_name", "record_no", "text", "fields")) == [
+        ("sound.csv", 1, "a\n\nb", None),
+        ("sound.csv", 2, "c", None),
+        *(("stray.csv", n, None, (str(n), text)) for n, text in enumerate(["a", '5" box', "c"], 1)),
+        *(("two strays.csv", n, None, (str(n), text)) for n, text in enumerate(['"a', "b", "c", 'd"'], 1)),
+        ("zipped.csv.gz", 1, "a\nb", None),
+    ]
 
 
 @pytest.mark.parametrize("read", [read_log, exports.read_folder])
@@ -119,6 +148,20 @@ def test_batched_table_upserts_and_reads_from_its_last_snapshot(spark, tmp_path)
     assert folders_read == {"through=1", "batch=2", "batch=3"}
 
 
+def test_finding_the_newest_batch_costs_the_same_however_many_there_are(spark, tmp_path, monkeypatch):
+    for number in range(200):
+        (tmp_path / f"batch={number}").mkdir()
+        (tmp_path / f"batch={number}" / "_SUCCESS").touch()
+    table = BatchedTable(spark, str(tmp_path), "id bigint")
+    assert table.last_batch() == 199
+    table.write(200, spark.range(1))
+    looked_up = mock.Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", looked_up)
+    monkeypatch.delattr(files, "glob")
+    assert rows_of(table.read_newest()) == rows_of(table.read_newest(200)) == [(0,)]
+    assert looked_up.call_count < 10
+
+
 def test_an_oversized_settings_table_is_refused(spark):
     assert collect_bounded(spark.range(5), 5, "List").num_rows == 5
     with pytest.raises(ValueError, match="more than 5 rows"):

@@ -69,7 +69,8 @@ def test_each_upload_is_taken_in_once(spark, odd_dir, tmp_path):
     deliver_and_run(names[2:5])
     _forget_commit(tmp_path / "job", 1)
     job = deliver_and_run(names[5:])
-    assert_matches_sql(job.table("messages").drop("cleaned"), streams_sql.STREAM_INGEST_EXPORTS, odd_dir)
+    messages = job.table("messages").drop("cleaned", "extra_names", "extra_values")
+    assert_matches_sql(messages, streams_sql.STREAM_INGEST_EXPORTS, odd_dir)
     assert job.table("quarantine").count() == 3
 
 

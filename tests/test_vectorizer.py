@@ -99,4 +99,4 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_d
 )
 def test_limits_choose_the_features(spark, limits, expected):
     corpus = Corpus.of(small_frame(spark, [("aa bb",), ("bb aa cc cc",), ("cc aa",)], "cleaned string"))
-    assert corpus.fit(limits=limits).names == dict(enumerate(expected))
+    assert corpus.fit(limits=limits).names(range(9)) == dict(enumerate(expected))
