@@ -126,8 +126,8 @@ class TextConvNet:
         embeddings[1:, 0] = _evidence(texts, labels)[1:]
         filters = random.normal(0, 0.1, (len(_WIDTHS), _WINDOW, DIMENSIONS))
         filters[:, :, 0] += 0.3
-        dense = [filters * _IN_FILTER, random.uniform(-0.4, 0.1, len(_WIDTHS)), np.full(len(_WIDTHS), 0.2), np.array([-2.0])]
-        dense = [values.astype(np.float32) for values in dense]
+        biases, output = random.uniform(-0.4, 0.1, len(_WIDTHS)), np.full(len(_WIDTHS), 0.2)
+        dense = [np.array(values, np.float32) for values in (filters * _IN_FILTER, biases, output, [-2.0])]
         moments = [np.zeros((2, *values.shape)) for values in dense]
         network = cls(embeddings, *dense)
         for step in range(1, TRAINING_STEPS + 1):

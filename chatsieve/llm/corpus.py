@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.llm.words import BLOCK_BYTES, blocks
-from chatsieve.sources import files, scratch
+from chatsieve.sources.scratch import stage
 
 Model = TypeVar("Model")
 
@@ -44,14 +44,6 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame now, as a Parquet table in the shared folder that outlives any executor."""
-    spark = frame.sparkSession
-    path = files.join(scratch.new_folder(spark, "stage"), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """Add a column that tells all rows apart and is the same on every read; also return its name.
 

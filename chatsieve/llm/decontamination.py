@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.cgk import WalkHasher, allowed_edits, closest_stretch, padded_windows
-from chatsieve.llm.corpus import over_texts, share, stage, unused_name
+from chatsieve.llm.corpus import over_texts, share, unused_name
 from chatsieve.llm.words import Words, gram_hashes, is_new, offsets_of, ranges
+from chatsieve.sources.scratch import stage
 
 EDIT_RATE = 0.2
 TARGET_RECALL = 0.95

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.bloom import MAX_FILTER_BYTES, repeat_filter
-from chatsieve.llm.corpus import attach, id_order, stage, text_or_empty
+from chatsieve.llm.corpus import attach, id_order, text_or_empty
+from chatsieve.sources.scratch import stage
 
 _WHITE_SPACE = " \t\n\v\f\r"
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.bin_packing import Bins, pack_histogram
-from chatsieve.llm.corpus import share, stage, text_or_empty, unused_name
+from chatsieve.llm.corpus import share, text_or_empty, unused_name
 from chatsieve.llm.token_ids import Encoder
 from chatsieve.llm.words import offsets_of, ranges
 from chatsieve.operators.ranking import number_rows
 from chatsieve.sources import files
+from chatsieve.sources.scratch import stage
 
 CAPACITY = 2048
 

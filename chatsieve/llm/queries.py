@@ -121,7 +121,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with its personal data replaced, under the secret in the setting ``SECRET_SETTING``."""
     secret = spark.conf.get(SECRET_SETTING, PUBLIC_TRIAL_SECRET)
     done = pii.pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), secret)
-    return done.select("doc_id", "text", F.size("pseudonyms").alias("n_replaced"), F.col("pseudonyms.kind").alias("kinds"))
+    return done.selectExpr("doc_id", "text", "size(pseudonyms) AS n_replaced", "pseudonyms.kind AS kinds")
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from chatsieve.sources import scratch
 
 WINDOW_WORDS = 13
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _AUTOMATON_BYTES = 1024 * 1024
 _MATCHES_AT_ONCE = 65_536
 _DIGIT_BITS = 5
@@ -100,9 +101,11 @@ def _passages_by_target(texts: DataFrame, recurring: DataFrame) -> DataFrame:
     def cut(span: Column) -> Column:
         return span.withField("words", F.array_join(F.slice("all_words", span["start"] + 1, span["n_words"]), " "))
 
-    spans = recurring.groupBy(F.col("source").alias("row")).agg(F.collect_set(F.struct("start", "n_words")).alias("spans"))
-    sources = bind(texts.join(spans, "row"), all_words=F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
-    passages = sources.select(F.col("row").alias("source"), F.col("doc_id").alias("owner"), F.inline(F.transform("spans", cut)))
+    distinct_spans = F.collect_set(F.struct("start", "n_words")).alias("spans")
+    sources = texts.join(recurring.groupBy(F.col("source").alias("row")).agg(distinct_spans), "row")
+    passages = bind(sources, all_words=F.regexp_extract_all("text", F.lit(_WORD), 0)).select(
+        F.col("row").alias("source"), F.col("doc_id").alias("owner"), F.inline(F.transform("spans", cut))
+    )
     return (
         recurring.join(passages, ["source", "start", "n_words"])
         .groupBy(F.col("target").alias("row"))

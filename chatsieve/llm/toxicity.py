@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.convnet import TextConvNet, table_rows
-from chatsieve.llm.corpus import over_texts, share, stage, text_or_empty
+from chatsieve.llm.corpus import over_texts, share, text_or_empty
 from chatsieve.llm.language import UNDETERMINED
 from chatsieve.llm.training_sample import draw_per_class, fetch_texts
 from chatsieve.llm.words import Words, blocks, gram_hashes
+from chatsieve.sources.scratch import stage
 
 CUTOFF = 0.3
 

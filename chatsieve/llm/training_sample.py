@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.frames import collect_bounded
-from chatsieve.llm.corpus import stage
 from chatsieve.operators.ranking import uniform
+from chatsieve.sources.scratch import stage
 
 MAX_CLASSES = 256
 

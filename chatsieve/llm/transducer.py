@@ -168,7 +168,8 @@ class CountingTransducer:
         first_chunks = offsets_of([len(text) // chunk_chars + 1 for text in marked])
         chunks = np.zeros((first_chunks[-1], chunk_chars), np.int32)
         for text, start in zip(marked, (first_chunks * chunk_chars).tolist()):
-            chunks.ravel()[start : start + len(text)] = self._symbols.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            chunks.ravel()[start : start + len(points)] = self._symbols.take(points)
         totals, pending = [np.zeros(1, np.int64)], ""
         for start in range(0, len(chunks), _SLAB_CHUNKS):
             if len(self._pending) > self._max_states:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.llm import decontamination, exact_dedup, language, queries, simhash
-from chatsieve.llm.corpus import stage
+from chatsieve.sources.scratch import stage
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

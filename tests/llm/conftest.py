@@ -15,12 +15,3 @@ def no_docs(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus") / "documents")
     documents(spark, []).write.parquet(path)
     return spark.read.parquet(path)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain

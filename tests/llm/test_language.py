@@ -76,6 +76,6 @@ def test_evidence_travels_along_a_whole_long_text():
 
 
 def test_the_training_sample_is_bounded_and_keeps_rare_labels(spark):
-    rows = spark.range(5000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "if(id < 10, 'rare', 'hot') AS lang")
+    rows = spark.range(5000).selectExpr("id doc_id", "repeat('x', 100) text", "if(id < 10, 'rare', 'hot') lang")
     sample = fetch_texts(draw_per_class(rows, "lang", 200, seed=0), 200, max_bytes=6000)
     assert Counter(sample["lang"].to_pylist()) == {"rare": 10, "hot": 50}

@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from chatsieve.llm.corpus import stage
+from chatsieve.sources.scratch import stage
 from tests import datasets
 from tests.llm.corpora import prose, tally
 

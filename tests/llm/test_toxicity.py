@@ -20,8 +20,8 @@ _LANGUAGES = {
 
 
 def _network(rng):
-    n_filters = len(convnet.FILTER_WIDTHS) * convnet.FILTERS_PER_WIDTH
-    shapes = [(1 << convnet.TABLE_BITS, convnet.DIMENSIONS), (n_filters, 3, convnet.DIMENSIONS), n_filters, n_filters, 1]
+    n_filters, size = len(convnet.FILTER_WIDTHS) * convnet.FILTERS_PER_WIDTH, convnet.DIMENSIONS
+    shapes = [(1 << convnet.TABLE_BITS, size), (n_filters, 3, size), n_filters, n_filters, 1]
     return convnet.TextConvNet(*(rng.normal(0, 0.2, shape) for shape in shapes))
 
 
@@ -54,7 +54,8 @@ def test_held_out_accuracy_on_generated_documents(spark, medium_dir):
     rows = queries.toxicity_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    predicted, true = np.array([(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    predicted, true = np.array([(row.predicted, labels[row.doc_id]) for row in tested]).T
     assert 2 * (predicted @ true) / (predicted.sum() + true.sum()) >= 0.7
 
 
