@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.cgk import WalkHasher, allowed_edits, closest_stretch, padded_windows
-from chatsieve.llm.corpus import over_texts, share, unused_name
+from chatsieve.llm.corpus import over_texts, share, unused_name, with_row_key
 from chatsieve.llm.words import Words, gram_hashes, is_new, offsets_of, ranges
-from chatsieve.sources.scratch import stage
+from chatsieve.sources.scratch import broadcast_if_small, stage
 
 EDIT_RATE = 0.2
 TARGET_RECALL = 0.95
@@ -157,7 +158,8 @@ class LeakSearch:
     surely. Null and empty texts are clean, and items without words match nothing. Items with equal
     text count once, under the smallest ``item_id``.
 
-    A benchmark of more than ``max_indexed_bytes`` is searched in shards, one pass for each.
+    A benchmark of more than ``max_indexed_bytes`` is searched in shards, one scan for each, and the
+    hits are joined back.
     """
 
     edit_rate: float = EDIT_RATE
@@ -176,10 +178,14 @@ class LeakSearch:
     def _with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
         items = benchmark.where(F.isnotnull("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
         n_shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self.max_indexed_bytes + 1
-        for shard in range(n_shards):
-            leaks = self._leaks_of(items.where(F.pmod(F.xxhash64("text"), F.lit(n_shards)) == shard))
-            docs = stage(docs).withColumn(name, F.concat(name, leaks)) if shard else docs.withColumn(name, leaks)
-        return docs
+        if n_shards == 1:
+            return docs.withColumn(name, self._leaks_of(items))
+        keyed, key = with_row_key(docs)
+        shards = (items.where(F.pmod(F.xxhash64("text"), F.lit(n_shards)) == shard) for shard in range(n_shards))
+        hits = (stage(keyed.select(key, F.explode(self._leaks_of(shard)).alias(name))) for shard in shards)
+        by_row = reduce(DataFrame.unionByName, hits).groupBy(key).agg(F.collect_list(name).alias(name))
+        found = keyed.join(broadcast_if_small(by_row), key, "left").drop(key)
+        return found.withColumn(name, F.coalesce(name, F.array()))
 
     def find(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated`` and the ``leaks``: ``item_id``, ``edits``, ``end_word``."""
