@@ -62,8 +62,12 @@ class LanguageModel:
         return docs.select("doc_id", F.inline(F.array(self._verdict(docs))))
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, with all their columns, in which one language has more than ``min_score`` of the words."""
-        return docs.where(self._verdict(docs)["score"] > min_score)
+        """The rows, with all their columns, in which one language has more than ``min_score`` of the words.
+
+        A model that has learned no language has no grounds to reject a text that has letters.
+        """
+        verdict = self._verdict(docs)
+        return docs.where(verdict["score"] > min_score if self.languages else F.size(verdict["spans"]) > 0)
 
 
 def fit_language_model(

@@ -50,9 +50,10 @@ def test_only_texts_without_letters_are_undetermined(model, odd_docs, no_docs, p
     assert kept.dtypes == odd_docs.dtypes and "Exchange" not in plan_of(kept)
 
 
-def test_without_labels_every_text_is_undetermined(odd_docs):
-    found = language.fit_language_model(odd_docs).identify(odd_docs)
-    assert tally(found, "lang_pred", "score") == {("und", 0.0): len(ODD_ROWS)}
+def test_without_labels_every_text_is_undetermined_and_those_with_letters_stay(odd_docs):
+    untaught = language.fit_language_model(odd_docs)
+    assert tally(untaught.identify(odd_docs), "lang_pred", "score") == {("und", 0.0): len(ODD_ROWS)}
+    assert untaught.keep_identified(odd_docs).count() == sum(any(map(str.isalpha, text or "")) for _, text in ODD_ROWS)
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
