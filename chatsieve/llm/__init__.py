@@ -4,6 +4,7 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text`
 docstring says otherwise:
 
 - a null text counts as an empty one, and texts of any length are read whole;
+- wherever characters matter, bytes that are no valid UTF-8 count as U+FFFD;
 - each input row has its own result, also if it is repeated or its ``doc_id`` is null;
 - an empty table gives an empty result with the usual columns;
 - other columns, whatever their names or values, are ignored by reports and kept by filters.

@@ -31,6 +31,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The text for code that reads characters. Bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def id_order() -> list[Column]:
     """Struct fields that put the smallest ``doc_id`` first and a null one last."""
     return [F.isnull("doc_id").alias("no_id"), F.col("doc_id")]
@@ -95,7 +100,7 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], kind: str, block_bytes: i
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[rows]) for rows in blocks(texts, block_bytes)])
 
-    return F.arrow_udf(apply, kind)(text_or_empty())
+    return F.arrow_udf(apply, kind)(decodable_text())
 
 
 def parcel_batch(addresses: Sequence[int], parcels: Sequence[bytes]) -> pa.RecordBatch:

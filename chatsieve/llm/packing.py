@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm.bin_packing import Bins, pack_histogram
-from chatsieve.llm.corpus import share, text_or_empty, unused_name
+from chatsieve.llm.corpus import decodable_text, share, unused_name
 from chatsieve.llm.token_ids import Encoder
 from chatsieve.llm.words import offsets_of, ranges
 from chatsieve.operators.ranking import number_rows
@@ -56,7 +56,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -1,7 +1,8 @@
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from chatsieve.llm.corpus import attach, with_row_key, without_keys
+from chatsieve.llm.corpus import attach, over_texts, with_row_key, without_keys
 from tests.llm.corpora import ODD_ROWS, tally
 
 
@@ -30,3 +31,9 @@ def test_row_keys_tell_repeated_rows_and_missing_ids_apart(odd_docs):
     keyed, key = with_row_key(odd_docs)
     assert keyed.columns == [*odd_docs.columns, key]
     assert len(tally(keyed, key)) == len(ODD_ROWS)
+
+
+def test_kernels_see_neither_nulls_nor_broken_bytes(spark):
+    # The first text is corrupted on purpose.
+    docs = spark.sql("SELECT explode(array(string(x'41FF42'), NULL)) AS text")
+    assert tally(docs, over_texts(pc.utf8_lower, "string")) == {("a\N{REPLACEMENT CHARACTER}b",): 1, ("",): 1}
