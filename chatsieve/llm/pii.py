@@ -21,6 +21,24 @@ from chatsieve.llm.feistel import in_layout_of, interleave, let, permute_digits,
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
+# The length of an IBAN in the countries of Europe. Others are accepted at any possible length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|ME|RS|VA",
+    24: "AD|CZ|ES|MD|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|BY|CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+
 _PHONE_DIGITS = (8, 15)
 _NATIONAL_DIGITS = 10
 _UNISSUED_AREA = 666
@@ -136,10 +154,12 @@ def _formats(day_first: bool) -> list[_Format]:
     year, octet = r"(?:19|20)\d\d", r"(?:0|[1-9]\d{0,2})"
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
     international = r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
+    ibans = [rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()]
+    ibans.append(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)")
     card_tail = r"\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
     return [
         _Format("email", r"[\p{L}\d_][\p{L}\d_.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,63}", _email),
-        _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
+        _Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(ibans)})", _iban),
         _Format("date", year + r"(?:-\d\d-|/\d\d/)\d\d", partial(_date, order="ymd")),
         _Format("date", r"\d\d\.\d\d\." + year, partial(_date, order="dmy")),
         _Format("date", r"\d\d/\d\d/" + year, partial(_date, order="dmy" if day_first else "mdy")),

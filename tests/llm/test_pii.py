@@ -16,7 +16,7 @@ SECRET = "made up for the test"
 
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
-    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"],
+    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "SA0380000000608010167519"],
     "phone": ["+1 (202) 555-0143", "(202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
     "social_security": ["078-05-1120", "667-01-0001", "899-99-9999"],
     "ip_address": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
@@ -61,11 +61,11 @@ def _passes_luhn(number):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     values = [(kind, value) for kind, examples in VALID.items() for value in examples]
-    rows = _run(spark, [f"«{value}», or {value}." for _, value in values])
+    rows = _run(spark, [f"«{value}», or {value} AND {value}." for _, value in values])
     found = {kind: [] for kind in VALID}
     for (kind, value), row in zip(values, rows):
         new = row.pseudonyms[0].pseudonym
-        assert (row.text, row.pseudonyms) == (f"«{new}», or {new}.", [(kind, new)] * 2)
+        assert (row.text, row.pseudonyms) == (f"«{new}», or {new} AND {new}.", [(kind, new)] * 3)
         assert new != value and _shape(new) == _shape(value)
         found[kind].append(new)
     return found
