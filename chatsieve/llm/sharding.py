@@ -24,6 +24,8 @@ RECORD_OVERHEAD = 16
 # table of bucket offsets; with the default bucket size it is reached at 280 TB.
 MIN_BUCKETS = 256
 MAX_BUCKETS = 1 << 23
+# A task takes adjacent buckets, up to so many full ones, so that it writes few and large files.
+BUCKETS_PER_TASK = 8
 
 
 def record_size() -> Column:
@@ -43,7 +45,8 @@ def shuffle_into_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     docs = docs.drop("shard", "slot")
-    n_buckets = max(math.ceil((docs.agg(F.sum(record_size())).first()[0] or 0) / bucket_bytes), MIN_BUCKETS)
+    full_buckets = math.ceil((docs.agg(F.sum(record_size())).first()[0] or 0) / bucket_bytes)
+    n_buckets = max(full_buckets, MIN_BUCKETS)
     if n_buckets > MAX_BUCKETS:
         raise ValueError(f"The table needs {n_buckets:,} buckets; raise bucket_bytes")
     keyed, key = with_row_key(docs)
@@ -69,8 +72,15 @@ def shuffle_into_shards(
         slots = places - shard_offsets[shards]
         return pa.table({"record": rows["record"].take(order), "shard": shards.astype(np.int32), "slot": slots})
 
-    schema = scattered.selectExpr("record", "0 AS shard", "0L AS slot").schema
-    return scattered.groupBy("bucket").applyInArrow(shuffle_bucket, schema).select("record.*", "shard", "slot")
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max(usual_tasks, math.ceil(full_buckets / BUCKETS_PER_TASK)), n_buckets)
+    return (
+        scattered.withColumn("task", F.expr(f"int(bucket * {n_tasks} div {n_buckets})"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "bucket")
+        .applyInArrow(shuffle_bucket, scattered.selectExpr("record", "0 AS shard", "0L AS slot").schema)
+        .select("record.*", "shard", "slot")
+    )
 
 
 def write_shards(
@@ -78,7 +88,7 @@ def write_shards(
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` to ``path/shard=N`` and return it as read from there.
 
-    The rows of each file are in slot order. ``path`` must not exist yet.
+    A shard's files, taken by name, hold its rows in slot order. ``path`` must not exist yet.
     """
     shuffled = shuffle_into_shards(docs, n_shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -27,9 +27,13 @@ def test_odd_rows_make_a_round_trip_in_slot_order(odd_docs, tmp_path):
     assert sorted(written.columns) == sorted(odd_docs.columns)
     assert tally(written, "doc_id", "text", "bucket", "`a.b`") == Counter((*row, "bucket", "a.b") for row in ODD_ROWS)
     _assert_even_and_gapless(written.select("shard", "slot").collect(), 7)
-    for file in tmp_path.glob("shards/shard=*/*.parquet"):
-        slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
-        assert slots == sorted(slots)
+    for shard in tmp_path.glob("shards/shard=*"):
+        parts = [pq.ParquetFile(file).read(["slot"])["slot"] for file in sorted(shard.glob("*.parquet"))]
+        assert np.array_equal(np.concatenate(parts), range(sum(map(len, parts))))
+
+
+def test_the_rows_are_shuffled_once(odd_docs, plan_of):
+    assert plan_of(sharding.shuffle_into_shards(odd_docs, 7)).count("Exchange") == 1
 
 
 def test_the_order_is_random_and_depends_on_the_seed_but_not_on_partitions(spark):
