@@ -1,4 +1,9 @@
-"""A Bloom filter of the hashes that may occur more than once in a table."""
+"""A Bloom filter of the hashes that may occur more than once in a table.
+
+The filter notes which bits were set once and which twice. It grows with the table and lives in
+segments on the executors. Only the bits that were set twice are needed afterwards. They are few, so
+they are folded into a much smaller bitmap, and that is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -14,68 +19,86 @@ from pyspark.sql import functions as F
 from chatsieve.llm.corpus import PARCEL_SCHEMA, deliver, parcel_batch, share
 from chatsieve.llm.words import is_new, scramble
 
-# With three probes, about one unique hash in 200 is taken for a repeated one.
-BITS_PER_ROW = 16
-MAX_PROBES = 3
-MAX_FILTER_BYTES = 128 * 1024 * 1024
+N_PROBES = 3
+BITS_PER_ROW = 64
+FOLDED_BITS_PER_ROW = 8
+MAX_FILTER_BYTES = 256 * 1024 * 1024
+
+_MIN_SEGMENTS = 256
+_MAX_SEGMENT_BITS = 1 << 26
+_ROWS_AT_ONCE = 500_000
 
-_N_SEGMENTS = 256
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The hashes of several batches at a time, which makes for fuller parcels."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(batch.column(0).to_numpy())
+        if sum(map(len, held)) >= _ROWS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
 
 @dataclass(frozen=True)
 class _Layout:
     """A filter of equal segments, each merged by one task. Each probe has its own range of bits."""
 
+    n_segments: int
     segment_bits: int
-    n_probes: int
+    folded_bytes: int
 
     @classmethod
     def for_rows(cls, n_rows: int, max_bytes: int) -> _Layout:
-        n_bytes = min(n_rows * BITS_PER_ROW // 8, max_bytes)
-        segment_bits = 8 * max(n_bytes // _N_SEGMENTS, 1)
-        best_probes = round(math.log(2) * segment_bits * _N_SEGMENTS / max(n_rows, 1))
-        return cls(segment_bits, min(max(best_probes, 1), MAX_PROBES))
+        n_bits = max(n_rows, 1) * BITS_PER_ROW
+        n_segments = max(math.ceil(n_bits / _MAX_SEGMENT_BITS), _MIN_SEGMENTS)
+        n_bytes = min(n_rows * FOLDED_BITS_PER_ROW // 8, max_bytes)
+        return cls(n_segments, math.ceil(n_bits / n_segments), max(n_bytes // n_segments, 1))
 
-    def bits_of(self, hashes: pa.Array) -> np.ndarray:
-        reach = self.segment_bits * _N_SEGMENTS // self.n_probes
-        probes = np.arange(self.n_probes, dtype=np.uint64)[:, None]
-        return (scramble(hashes.to_numpy().view(np.uint64) + probes) % reach + probes * reach).astype(np.int64)
+    def locate(self, hashes: np.ndarray) -> np.ndarray:
+        """The bits of each hash in the whole filter, one row per probe."""
+        reach = self.segment_bits * self.n_segments // N_PROBES
+        probes = np.arange(N_PROBES, dtype=np.uint64)[:, None]
+        return (scramble(hashes.view(np.uint64) + probes) % reach + probes * reach).astype(np.int64)
 
     def mark(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each batch's own filter in sparse form: its set bits, each flagged if it was set twice."""
-        for batch in batches:
-            bits, counts = np.unique(self.bits_of(batch.column(0)), return_counts=True)
+        """A task's own filter in sparse form: its set bits, each flagged if it was set twice."""
+        for hashes in _gathered(batches):
+            bits, counts = np.unique(self.locate(hashes), return_counts=True)
             segments, places = np.divmod(bits, self.segment_bits)
             firsts = np.flatnonzero(is_new(segments))
             marks = np.split((2 * places + (counts > 1)).astype(np.uint32), firsts[1:])
             yield parcel_batch(segments[firsts], [part.tobytes() for part in marks])
 
     def merge(self, segment: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        """The bits of one segment that were set twice, by one batch or by two."""
-        seen, twice = np.zeros((2, self.segment_bits), bool)
+        """The folded bits of one segment that were set twice, by one task or by two."""
+        seen, twice = np.zeros(self.segment_bits, bool), np.zeros(8 * self.folded_bytes, bool)
         for parcel in parcels:
             places, flags = np.divmod(np.frombuffer(parcel, np.uint32), 2)
-            twice[places[seen[places] | (flags == 1)]] = True
+            twice[places[seen[places] | (flags == 1)] % len(twice)] = True
             seen[places] = True
         yield parcel_batch([segment], [np.packbits(twice, bitorder="little").tobytes()])
 
+    def all_set_twice(self, folded: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        segments, places = np.divmod(self.locate(hashes), self.segment_bits)
+        return (folded[segments, places // 8 % self.folded_bytes] >> places % 8 & 1).all(axis=0)
+
 
 def repeat_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
     """Read one column of 64-bit hashes, and return a test that holds for every repeated one.
 
-    The filter is sized by the number of rows, up to ``max_bytes``, which bounds the broadcast. In
-    a table too large for that the test holds for more of the unique hashes, but never fails for a
-    repeated one.
+    The broadcast takes a byte per row, up to ``max_bytes``. In a larger table the test holds for
+    more of the unique hashes, but it never fails for a repeated one.
     """
     layout = _Layout.for_rows(hashes.count(), max_bytes)
     segments = deliver(hashes.mapInArrow(layout.mark, PARCEL_SCHEMA), layout.merge, PARCEL_SCHEMA)
-    bitmap = np.zeros((_N_SEGMENTS, layout.segment_bits // 8), np.uint8)
+    folded = np.zeros((layout.n_segments, layout.folded_bytes), np.uint8)
     for segment, packed in segments.collect():
-        bitmap[segment] = np.frombuffer(packed, np.uint8)
-    shared = share(hashes.sparkSession, bitmap.ravel())
+        folded[segment] = np.frombuffer(packed, np.uint8)
+    shared = share(hashes.sparkSession, folded)
 
     def may_repeat(values: pa.Array) -> pa.Array:
-        bits = layout.bits_of(values)
-        return pa.array(((shared()[bits >> 3] >> (bits & 7)) & 1).all(axis=0))
+        return pa.array(layout.all_set_twice(shared(), values.to_numpy()))
 
     return F.arrow_udf(may_repeat, "boolean")

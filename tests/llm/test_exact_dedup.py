@@ -39,9 +39,10 @@ def test_one_row_of_each_group_stays_and_only_suspects_are_shuffled(odd_docs, pl
     assert "FileScan" in cleared and "partial_min_by" in suspects and "may_repeat" in suspects
 
 
-def test_the_filter_holds_all_repeats_and_few_others(spark):
+@pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 60_000 // 8])
+def test_the_filter_holds_all_repeats_and_few_others_even_at_a_bit_per_row(spark, filter_bytes):
     values = spark.range(60_000, numPartitions=4).select((F.col("id") % 59_000).alias("value"))
-    may_repeat = repeat_filter(values.select(F.xxhash64("value")))(F.xxhash64("value"))
+    may_repeat = repeat_filter(values.select(F.xxhash64("value")), filter_bytes)(F.xxhash64("value"))
     flagged = tally(values.where(may_repeat), F.col("value") < 1000)
     assert flagged[(True,)] == 2000 and flagged[(False,)] < 0.01 * 58_000
 
