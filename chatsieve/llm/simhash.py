@@ -50,6 +50,8 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     Words lie between ASCII white space, with A-Z lowered. A bit is set if it is set in the XXH64 of
     more than half of the shingles. A text shorter than a shingle is one; a text without words is 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
     return over_texts(partial(_fingerprints, shingle_words=shingle_words), "long")
 
 

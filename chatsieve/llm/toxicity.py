@@ -7,7 +7,6 @@ words, so a score depends on nothing but the text.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

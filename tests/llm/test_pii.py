@@ -16,7 +16,12 @@ SECRET = "made up for the test"
 
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
-    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "SA0380000000608010167519"],
+    "iban": [
+        "GB82WEST12345698765432",
+        "GB82 WEST 1234 5698 7654 32",
+        "BE68 5390 0754 7034",
+        "SA0380000000608010167519",
+    ],
     "phone": ["+1 (202) 555-0143", "(202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
     "social_security": ["078-05-1120", "667-01-0001", "899-99-9999"],
     "ip_address": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
