@@ -33,10 +33,18 @@ from chatsieve.jobs import models
 from chatsieve.operators import decomposition
 from chatsieve.operators.messages import arrival, first_rows
 from chatsieve.operators.ranking import number_rows
-from chatsieve.operators.vectorizer import Corpus, Limits, Matrix, Vectorizer, check_method
+from chatsieve.operators.vectorizer import METHODS, Corpus, Limits, Matrix, Vectorizer, check_method
 from chatsieve.sources import exports, files
-from chatsieve.sources.logs import accept_records
-from chatsieve.sources.outputs import load_table, manifest, mark_outdated, read_manifest, save_csv, save_table
+from chatsieve.sources.logs import QUARANTINE, accept_records
+from chatsieve.sources.outputs import (
+    check_apart,
+    load_table,
+    manifest,
+    mark_outdated,
+    read_manifest,
+    save_csv,
+    save_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -223,6 +231,7 @@ def vectorize_exports(
     spark: SparkSession, input_folder: str, vector_folder: str, text_column: str | None = None, **options
 ) -> SavedVectors:
     """``vectorize_records`` for a CSV file or a folder. A named ``text_column`` must be in every file."""
+    check_apart(spark, input_folder, vector_folder, *(files.join(method, QUARANTINE) for method in METHODS))
     records = exports.read_folder(spark, input_folder, text_column=text_column)
     if text_column is not None:
         exports.require_text_column(records, text_column)
