@@ -26,11 +26,8 @@ def _lowest_neighbours(edges: DataFrame, joined_as: str) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest neighbour, and tie its other lower neighbours to that one."""
-    moved = F.col("root") != F.col("lowest")
-    return edges.join(_lowest_neighbours(edges, "node"), "node").select(
-        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("lowest").alias("root"),
-        moved.alias("moved"),
+    return edges.join(_lowest_neighbours(edges, "node"), "node").selectExpr(
+        "if(root = lowest, node, root) AS node", "lowest AS root"
     )
 
 
@@ -43,23 +40,24 @@ def _large_star(edges: DataFrame) -> DataFrame:
     n_salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = edges.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(n_salts)))
     onward = salted.select("root", "salt").distinct().join(_lowest_neighbours(edges, "root"), "root")
-    return salted.join(onward, ["root", "salt"], "left").select(
-        "node",
-        F.coalesce("lowest", "root").alias("root"),
-        (F.col("moved") | F.isnotnull("lowest")).alias("moved"),
-    )
+    return salted.join(onward, ["root", "salt"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a lower neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points_down)")
+    return ends.groupBy("node").agg(F.expr("any(points_down) AND count(*) > 1 AS open")).where("open").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every end of the links ``(a, b)``; root is the lowest node reachable.
 
-    Small-star and large-star steps alternate until nothing moves (Kiveris et al., "Connected
+    Small-star and large-star steps alternate until only stars are left (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014), which shortens long chains geometrically.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    edges = stage(links.where("a != b").select(*ends, F.lit(True).alias("moved")).distinct())
-    while not edges.where("moved").isEmpty():
-        stepped = _large_star(stage(_small_star(edges)))
-        edges = stage(stepped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+    edges = stage(links.where("a != b").select(*ends).distinct())
+    while not _are_stars(edges):
+        edges = stage(_large_star(stage(_small_star(edges))).distinct())
     roots = edges.select(F.col("root").alias("node"), "root").distinct()
-    return edges.select("node", "root").unionByName(roots)
+    return edges.unionByName(roots)
