@@ -170,13 +170,12 @@ def vocabulary_coverage(feed: DataFrame, vectorizer: Vectorizer, n: int = UNKNOW
     """Per UTC day: how much of the distinct queries the dictionary knows, and what it lacks most."""
     # Dropping repeats partitions the queries by id, so counting a query's tokens needs no shuffle.
     queries = with_cleaned(feed.select("id", "text", utc_day("datetime").alias("day")).dropDuplicates(["id"]))
-    known = vectorizer.features("feature_name").withColumn("known", F.lit(True))
-    unknown_token = F.when(F.isnull("known"), F.col("feature_name"))
+    tokens = queries.select("day", "id", F.explode_outer(text.tokens("cleaned")).alias("feature_name"))
+    unknown_token = F.when(F.isnull("feature_index"), F.col("feature_name"))
     per_query = scratch.stage(
-        queries.select("day", "id", F.explode_outer(text.tokens("cleaned")).alias("feature_name"))
-        .join(known, "feature_name", "left")
+        vectorizer.join_features(tokens, "feature_name", "feature_index")
         .groupBy("day", "id")
-        .agg(F.count("known").alias("n_known"), F.collect_list(unknown_token).alias("unknown"))
+        .agg(F.count("feature_index").alias("n_known"), F.collect_list(unknown_token).alias("unknown"))
         .select("day", "n_known", F.size("unknown").alias("n_unknown"), "unknown")
     )
     totals = per_query.groupBy("day").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatsieve.frames import bind, collect_bounded, run_together
 from chatsieve.functions import text, vectors
 from chatsieve.functions.scalars import constant_array
+from chatsieve.operators.joins import salted_left_join
 from chatsieve.operators.messages import copies, with_cleaned
 from chatsieve.operators.ranking import top_rows
 from chatsieve.sources import scratch
@@ -152,14 +153,16 @@ class Vectorizer:
             found = self.lookup.join(wanted, "feature_index", join_type="inner")
         return dict(zip(found["feature_index"].to_pylist(), found["feature_name"].to_pylist()))
 
-    def features(self, *columns: str) -> DataFrame:
-        """Columns of the dictionary to join with, marked for broadcast if it is small."""
-        chosen = self.dictionary.select(*columns)
-        return chosen if self.lookup is None else F.broadcast(chosen)
+    def join_features(self, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        """Left-join columns of the dictionary: by broadcast if it is small, else with common terms salted."""
+        features = self.dictionary.select(key, *columns)
+        if self.lookup is None:
+            return salted_left_join(rows, features, key)
+        return rows.join(F.broadcast(features), key, "left")
 
     def with_names(self, frame: DataFrame) -> DataFrame:
         """Add the ``feature_name`` of each row's ``feature_index``."""
-        return frame.join(self.features("feature_index", "feature_name"), "feature_index", "left")
+        return self.join_features(frame, "feature_index", "feature_name")
 
     def spelled_out(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace each row's ``vector`` by ``feature_indices``, ``feature_names`` and ``weights``.
@@ -192,14 +195,14 @@ class Vectorizer:
         return texts.withColumn(name, vectors.weigh_terms("cleaned", self.lookup, self.method == "tfidf"))
 
     def _transform_by_join(self, texts: DataFrame, name: str) -> DataFrame:
-        """The same vectors from shuffle joins, whose hot keys adaptive execution splits."""
+        """The same vectors from shuffle joins, in which common terms and hot texts are salted."""
         tfidf = self.method == "tfidf"
         cell = F.when(F.isnotnull("feature_index"), F.struct("feature_index", "weight"))
         keyed = texts.withColumn("_text", F.sha2("cleaned", 256))
+        distinct = scratch.stage(keyed.select("_text", "cleaned").distinct())
+        terms = term_occurrences(distinct).select("_text", F.col("term").alias("feature_name"))
         by_text = (
-            term_occurrences(keyed.select("_text", "cleaned").distinct())
-            .withColumnRenamed("term", "feature_name")
-            .join(self.dictionary, "feature_name", "left")
+            self.join_features(terms, "feature_name", "feature_index", "idf")
             .groupBy("_text", "feature_index")
             .agg(F.sum("idf" if tfidf else F.lit(1.0)).alias("weight"))
             .groupBy("_text")
@@ -212,8 +215,7 @@ class Vectorizer:
             F.coalesce("cells.feature_index", F.array()).alias("indices"),
             F.transform(F.coalesce("cells.weight", F.array()), lambda w: w / F.col("length")).alias("values"),
         )
-        joined = keyed.join(by_text, "_text", "left")
-        return joined.withColumn(name, vector).drop(*by_text.columns)
+        return salted_left_join(keyed, by_text, "_text").withColumn(name, vector).drop(*by_text.columns)
 
 
 @dataclass(frozen=True)
