@@ -1,4 +1,4 @@
-"""Serve queries as they arrive. The file sink records each batch once, also across restarts."""
+"""Serve queries as they arrive. Each batch is recorded once, also across restarts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from chatsieve.jobs.answer import Playbook
 from chatsieve.operators import triage
 from chatsieve.operators.scoring import PREDICTION_COLUMNS, ClusterModel
 from chatsieve.sources import files
+from chatsieve.sources.batches import BatchedTable
 from chatsieve.streaming.feed import StreamJob, first_deliveries
 
+_PREDICTION_SCHEMA = "id bigint, query_cleaned string, cluster_id bigint, confidence double, error string"
+
 
 def _append(rows: DataFrame, folder: str, table: str) -> StreamJob:
     spark, path = rows.sparkSession, files.join(folder, table)
@@ -29,5 +32,14 @@ def answer_queries(feed: DataFrame, playbook: Playbook, folder: str) -> StreamJo
 
 
 def predict_clusters(feed: DataFrame, model: ClusterModel, folder: str) -> StreamJob:
-    """Keep the table ``predictions``, with a row for each arriving row. No state, no shuffle."""
-    return _append(model.predict(feed).select("id", *PREDICTION_COLUMNS), folder, "predictions")
+    """Keep the table ``predictions``, with a row for each arriving row and no state.
+
+    Each batch is scored as a table of its own, so the dictionary may be too large to broadcast.
+    """
+    predictions = BatchedTable(feed.sparkSession, files.join(folder, "predictions"), _PREDICTION_SCHEMA)
+
+    def write(batch: DataFrame, number: int) -> None:
+        predictions.write(number, model.predict(batch).select("id", *PREDICTION_COLUMNS))
+
+    writer = feed.writeStream.foreachBatch(write)
+    return StreamJob(feed.sparkSession, writer, folder, {"predictions": predictions.read})

@@ -6,7 +6,7 @@ import pytest
 
 from chatsieve.jobs import cluster, vectorize
 from chatsieve.operators.vectorizer import MAX_BROADCAST_FEATURES
-from chatsieve.plans import scoring, training
+from chatsieve.plans import scoring, streams, training, vectors
 from chatsieve.sources.tables import Tables
 from tests import datasets
 from tests.compare import assert_same_rows, rows_of
@@ -19,7 +19,17 @@ def wide_dir(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("wide"), tables)
 
 
-@pytest.mark.parametrize("query", [scoring.cluster_profile, scoring.cluster_result_cards, training.refine_centres])
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.cluster_profile,
+        scoring.cluster_result_cards,
+        scoring.vocabulary_coverage,
+        streams.stream_predict_cluster,
+        training.refine_centres,
+        vectors.transform_new_texts,
+    ],
+)
 def test_unused_features_change_nothing(spark, odd_dir, wide_dir, query):
     assert_same_rows(rows_of(query(spark, wide_dir)), rows_of(query(spark, odd_dir)))
 
