@@ -210,6 +210,21 @@ def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
         kmeans.fit(_sparse_rows(spark, np.random.default_rng(5).random((200, 2))), 2, candidates_per_draw=1)
 
 
+def test_the_tasks_of_a_pass_follow_the_bytes_and_not_the_shuffle_setting(spark, monkeypatch):
+    session, n_tasks, n_partitions = spark.newSession(), [], 8 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def counted(points, *arguments):
+        n_tasks.append(points.rdd.getNumPartitions())
+        return sum_over_batches(points, *arguments)
+
+    monkeypatch.setattr(kmeans, "sum_over_batches", counted)
+    rows = session.range(2000).selectExpr("array(id % 2 * 100D, id / 2000) AS vector")
+    assert kmeans.fit(rows, 2, 2, starts=1).sizes.tolist() == [1000, 1000]
+    assert max(n_tasks) <= n_partitions / 4
+
+
 def test_partial_sums_are_merged_in_a_tree(spark):
     def partial(batch, factor):
         return [np.array([factor * batch["id"].to_numpy().sum(), batch.num_rows])]
