@@ -130,6 +130,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of ``packing_layout``, each with its token ids and the documents that it holds."""
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_layout`` of all documents."""
     return packing_layout(read_documents(spark, data_dir))

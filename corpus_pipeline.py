@@ -2,13 +2,23 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of the input tables. All but the last return documents with their columns unchanged.
+
+``python corpus_pipeline.py TABLES OUTPUT`` saves the sequences and the result of every filter. Started
+again after a failure, it goes on with the first stage that did not finish.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.llm import decontamination, exact_dedup, language, queries, simhash
+from chatsieve.llm.saved_stages import SavedStage, resume_or_save
+from chatsieve.session import build_session
+from chatsieve.sources import files
 from chatsieve.sources.scratch import stage
 
 
@@ -52,3 +62,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> list[SavedStage]:
+    """Save what each filter keeps, and then the ``sequences`` with their token ids, below ``output``.
+
+    Stages that an earlier run finished there are reused, so changed tables need a new folder.
+    """
+    steps = [*STAGES[:-1], ("sequences", lambda _spark, docs, _dir: queries.training_sequences(docs))]
+    docs, source, saved = queries.read_documents(spark, sf_dir), files.qualified(spark, sf_dir), []
+    for name, apply in steps:
+        saved.append(resume_or_save(spark, output, name, source, partial(apply, spark, docs, sf_dir)))
+        docs, source = spark.read.parquet(saved[-1].path), saved[-1].path
+    return saved
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Build the corpus and print the rows and the folder of each stage."""
+    parser = argparse.ArgumentParser(description="Filter documents and pack them into training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    args = parser.parse_args(argv)
+    for saved in build(spark or build_session(), args.tables, args.output):
+        print(f"{saved.name:<16}{saved.n_rows:>16,}  {saved.path}")
+
+
+if __name__ == "__main__":
+    main()

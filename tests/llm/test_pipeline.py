@@ -1,7 +1,16 @@
+import os
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from chatsieve.llm.queries import PACKING_TOKENIZER
+from chatsieve.llm.saved_stages import resume_or_save
 from chatsieve.sources.scratch import stage
 from tests import datasets
 from tests.llm.corpora import prose, tally
@@ -39,3 +48,38 @@ def test_each_stage_drops_its_own_cases_and_no_clean_document(spark, tmp_path):
 def test_a_run_in_which_no_document_is_left(spark, tmp_path):
     packed = corpus_pipeline.run(spark, _write_tables(tmp_path, [(1, None), (2, "123")]))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+def test_a_failed_build_resumes_and_its_sequences_hold_the_kept_texts(spark, tmp_path, monkeypatch, capsys):
+    clean = {1: prose(3000, 1), 2: prose(80, 2), 3: prose(80, 3)}
+    dropped = {4: None, 5: clean[2], 6: clean[3].upper(), 7: _ITEM}
+    arguments = [_write_tables(tmp_path, (clean | dropped).items()), str(tmp_path / "corpus")]
+    working = corpus_pipeline.STAGES
+    failing = [(name, lambda _, docs, __: docs.where(F.raise_error("stopped").isNull())) for name, _ in working]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.main(arguments, spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    corpus_pipeline.main(arguments, spark)
+
+    _, n_rows, paths = zip(*map(str.split, capsys.readouterr().out.splitlines()))
+    assert n_rows[:4] == ("6", "5", "4", "3")
+    found, expected = [], []
+    for row in spark.read.parquet(paths[-1]).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        found += [(doc_id, piece.tolist()) for doc_id, piece in zip(row.doc_ids, pieces)]
+        assert sum(row.lengths) <= 2048
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    for doc_id, text in clean.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected += [(doc_id, ids[max(end - 2048, 0) : end]) for end in range(len(ids), 0, -2048)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_stage_that_was_made_from_other_input_is_refused(spark, tmp_path):
+    saved = resume_or_save(spark, str(tmp_path), "numbers", "first", lambda: spark.range(0))
+    assert saved.n_rows == 0
+    assert resume_or_save(spark, str(tmp_path), "numbers", "first", lambda: spark.range(5)) == saved
+    with pytest.raises(FileExistsError, match="made from first"):
+        resume_or_save(spark, str(tmp_path), "numbers", "second", lambda: spark.range(5))
