@@ -14,12 +14,6 @@ from chatsieve.streaming.feed import StreamJob, first_deliveries
 _PREDICTION_SCHEMA = "id bigint, query_cleaned string, cluster_id bigint, confidence double, error string"
 
 
-def _append(rows: DataFrame, folder: str, table: str) -> StreamJob:
-    spark, path = rows.sparkSession, files.join(folder, table)
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, folder, {table: lambda: spark.read.schema(rows.schema).parquet(path)})
-
-
 def answer_queries(feed: DataFrame, playbook: Playbook, folder: str) -> StreamJob:
     """Keep the table ``answers``, in which a redelivered query is answered only once."""
     # Classifying first keeps the texts out of the shuffle.
@@ -27,8 +21,10 @@ def answer_queries(feed: DataFrame, playbook: Playbook, folder: str) -> StreamJo
         "id", "datetime", "query_type", "confidence", "is_relevant"
     )
     prioritised = triage.with_catalogue(first_deliveries(classified), playbook.catalogue)
-    answers = triage.with_response(prioritised, playbook.templates)
-    return _append(answers.select(*classified.columns, "priority", "response"), folder, "answers")
+    answers = triage.with_response(prioritised, playbook.templates).select(*classified.columns, "priority", "response")
+    spark, path = feed.sparkSession, files.join(folder, "answers")
+    writer = answers.writeStream.format("parquet").option("path", path)
+    return StreamJob(spark, writer, folder, {"answers": lambda: spark.read.schema(answers.schema).parquet(path)})
 
 
 def predict_clusters(feed: DataFrame, model: ClusterModel, folder: str) -> StreamJob:
