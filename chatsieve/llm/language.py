@@ -15,20 +15,22 @@ from chatsieve.llm.training_sample import draw_per_class, fetch_texts
 from chatsieve.llm.words import BLOCK_BYTES, Words, is_new
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+MIN_KNOWN_SHARE = 0.5
 
 MAX_TRAINING_ROWS = 2_000
 MAX_TRAINING_BYTES = 6 * 1024 * 1024
 
-_VERDICT = "struct<lang_pred: string, score: double, spans: array<struct<lang: string, start: long, n_words: long>>>"
+_SPANS = "array<struct<lang: string, start: long, n_words: long>>"
+_VERDICT = f"struct<lang_pred: string, score: double, spans: {_SPANS}, known_share: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A word tagger and the language that each of its labels stands for."""
+    """A word tagger, the language that each of its labels stands for, and the letters that it has seen."""
 
     languages: tuple[str, ...]
     tagger: WordTagger | None
+    alphabet: np.ndarray
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         words = Words.of_letters(texts)
@@ -44,8 +46,9 @@ class LanguageModel:
             ["lang", "start", "n_words"],
         )
         by_text = pa.ListArray.from_arrays(np.searchsorted(starts, words.first).astype(np.int32), spans)
-        columns = [names.take(winners), np.minimum(shares.max(axis=0), 1), by_text]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
+        known_share = words.share_written_in(self.alphabet)
+        columns = [names.take(winners), np.minimum(shares.max(axis=0), 1), by_text, known_share]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans", "known_share"])
 
     def _verdict(self, docs: DataFrame) -> Column:
         shared = share(docs.sparkSession, self)
@@ -53,21 +56,29 @@ class LanguageModel:
         return over_texts(lambda texts: shared()._judge(texts), _VERDICT, block_bytes)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``lang_pred``, ``score`` and the ``spans`` of words in one language.
+        """Per row: ``doc_id``, ``lang_pred``, ``score``, the ``spans`` of words in one language, and ``known_share``.
 
         Words are runs of letters. ``lang_pred`` has the largest expected share of them, the first
         in the alphabet on a tie, and ``score`` is that share. A text without letters is ``und`` with
-        score 0, and so is every text if the model has learned no language. Only ``text`` is read.
+        score 0, and so is every text if the model has learned no language. ``known_share`` is
+        how much of the words is written in letters of the learned languages. Only ``text`` is read.
         """
         return docs.select("doc_id", F.inline(F.array(self._verdict(docs))))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, with all their columns, in which one language has more than ``min_score`` of the words.
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.0, min_known_share: float = MIN_KNOWN_SHARE
+    ) -> DataFrame:
+        """The rows, with all their columns, that are written in the learned languages.
 
+        Texts without letters go, and so do those with no more than ``min_known_share`` in known
+        letters, for which the tagger can only guess. Texts that switch between learned languages
+        stay, unless ``min_score`` asks for more than that share of the words in a single one.
         A model that has learned no language has no grounds to reject a text that has letters.
         """
         verdict = self._verdict(docs)
-        return docs.where(verdict["score"] > min_score if self.languages else F.size(verdict["spans"]) > 0)
+        if not self.languages:
+            return docs.where(F.size(verdict["spans"]) > 0)
+        return docs.where((verdict["known_share"] > min_known_share) & (verdict["score"] > min_score))
 
 
 def fit_language_model(
@@ -80,7 +91,9 @@ def fit_language_model(
     drawn = draw_per_class(labelled.select("doc_id", "text", "lang"), "lang", max_rows, seed)
     sample = fetch_texts(drawn, max_rows, max_bytes)
     sample = sample.filter(Words.of_letters(sample["text"].combine_chunks()).counts > 0)
+    texts = sample["text"].combine_chunks()
+    alphabet = Words.of_letters(texts).alphabet()
     if not sample.num_rows:
-        return LanguageModel((), None)
+        return LanguageModel((), None, alphabet)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    return LanguageModel(tuple(languages), WordTagger.fit(sample["text"].combine_chunks(), labels, seed))
+    return LanguageModel(tuple(languages), WordTagger.fit(texts, labels, seed), alphabet)

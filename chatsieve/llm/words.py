@@ -133,6 +133,17 @@ class Words:
     def strings(self) -> pa.StringArray:
         return string_array(self.data[self.in_word], offsets_of(self.ends - self.starts))
 
+    def alphabet(self) -> np.ndarray:
+        """The distinct characters of all words."""
+        return np.array(sorted(set(self.data[self.in_word].tobytes().decode())), "U1")
+
+    def share_written_in(self, alphabet: np.ndarray) -> np.ndarray:
+        """For each text, the share of its words' bytes that spell characters of ``alphabet``; 0 without words."""
+        known = self.in_word & _accepted_bytes(self.data, lambda chars: np.isin(chars, alphabet))
+        edges = np.append(self.starts, len(self.data))[self.first]
+        n_bytes = np.diff(offsets_of(self.ends - self.starts)[self.first])
+        return np.diff(offsets_of(known)[edges]) / np.maximum(n_bytes, 1)
+
     def single_spaced(self) -> Words:
         """The same words with exactly one blank after each."""
         keep = self.in_word.copy()

@@ -29,7 +29,7 @@ def test_held_out_accuracy_on_generated_documents(spark, medium_dir):
     assert np.mean([row.lang_pred == lang for row, lang in zip(rows, true) if row.held_out]) >= 0.98
 
 
-def test_switches_are_found_and_texts_without_a_majority_are_rejected(spark, model):
+def test_switches_are_found_and_texts_without_a_majority_are_rejected_only_on_request(spark, model):
     def mixed(*parts):
         return " ".join(prose(n_words, 999, _SYLLABLES[lang]) for lang, n_words in parts)
 
@@ -38,7 +38,18 @@ def test_switches_are_found_and_texts_without_a_majority_are_rejected(spark, mod
     assert (first.lang_pred, [span.lang for span in first.spans]) == ("aa", ["aa", "bb", "aa"])
     assert [span.start for span in first.spans] == pytest.approx([0, 90, 110], abs=1)
     assert (first.score, second.score) == pytest.approx((0.9, 1 / 3), abs=0.03)
-    assert tally(model.keep_identified(docs), "doc_id") == {(1,): 1}
+    assert tally(model.keep_identified(docs, min_score=0.5), "doc_id") == {(1,): 1}
+    assert tally(model.keep_identified(docs), "doc_id") == {(1,): 1, (2,): 1}
+
+
+def test_texts_mostly_in_unlearned_letters_are_rejected(spark, model, plan_of):
+    texts = [prose(50, 1, "αβ γε δο κι"), "漢字かな漢字 ka", None, "kalo mine pura λο", "12", "Kalo, ЖУЗЯ!"]
+    docs = documents(spark, list(enumerate(texts)))
+    shares = [row.known_share for row in sorted(model.identify(docs).collect())]
+    assert shares == pytest.approx([0, 2 / 20, 0, 12 / 16, 0, 1])
+    kept = model.keep_identified(docs)
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert tally(kept, "doc_id") == {(3,): 1, (5,): 1}
 
 
 def test_only_texts_without_letters_are_undetermined(model, odd_docs, no_docs, plan_of):
