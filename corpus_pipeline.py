@@ -23,7 +23,7 @@ from chatsieve.sources.scratch import stage
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language has a majority."""
+    """Drop documents without letters, and those written mostly in letters that no learned language has."""
     return language.fit_language_model(docs).keep_identified(docs)
 
 
