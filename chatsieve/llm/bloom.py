@@ -1,8 +1,9 @@
-"""A Bloom filter of the hashes that may occur more than once in a table.
+"""Bloom filters of the hashes that may occur in a table more than once, or at all.
 
 The filter notes which bits were set once and which twice. It grows with the table and lives in
 segments on the executors. Only the bits that were set twice are needed afterwards. They are few, so
-they are folded into a much smaller bitmap, and that is broadcast.
+they are folded into a much smaller bitmap, and that is broadcast. A filter of all the hashes is
+built in the same way, with every set bit counted as set twice.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +64,13 @@ class _Layout:
         probes = np.arange(N_PROBES, dtype=np.uint64)[:, None]
         return (scramble(hashes.view(np.uint64) + probes) % reach + probes * reach).astype(np.int64)
 
-    def mark(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's own filter in sparse form: its set bits, each flagged if it was set twice."""
+    def mark(self, min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's own filter in sparse form: its set bits, each flagged if it was set ``min_count`` times."""
         for hashes in _gathered(batches):
             bits, counts = np.unique(self.locate(hashes), return_counts=True)
             segments, places = np.divmod(bits, self.segment_bits)
             firsts = np.flatnonzero(is_new(segments))
-            marks = np.split((2 * places + (counts > 1)).astype(np.uint32), firsts[1:])
+            marks = np.split((2 * places + (counts >= min_count)).astype(np.uint32), firsts[1:])
             yield parcel_batch(segments[firsts], [part.tobytes() for part in marks])
 
     def merge(self, segment: int, parcels: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
@@ -85,20 +87,38 @@ class _Layout:
         return (folded[segments, places // 8 % self.folded_bytes] >> places % 8 & 1).all(axis=0)
 
 
+def _build(hashes: DataFrame, min_count: int, max_bytes: int) -> Callable[[pa.Array], pa.Array]:
+    layout = _Layout.for_rows(hashes.count(), max_bytes)
+    marks = hashes.mapInArrow(partial(layout.mark, min_count), PARCEL_SCHEMA)
+    folded = np.zeros((layout.n_segments, layout.folded_bytes), np.uint8)
+    for segment, packed in deliver(marks, layout.merge, PARCEL_SCHEMA).collect():
+        folded[segment] = np.frombuffer(packed, np.uint8)
+    shared = share(hashes.sparkSession, folded)
+    return lambda values: pa.array(layout.all_set_twice(shared(), values.to_numpy()))
+
+
 def repeat_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
     """Read one column of 64-bit hashes, and return a test that holds for every repeated one.
 
     The broadcast takes a byte per row, up to ``max_bytes``. In a larger table the test holds for
     more of the unique hashes, but it never fails for a repeated one.
     """
-    layout = _Layout.for_rows(hashes.count(), max_bytes)
-    segments = deliver(hashes.mapInArrow(layout.mark, PARCEL_SCHEMA), layout.merge, PARCEL_SCHEMA)
-    folded = np.zeros((layout.n_segments, layout.folded_bytes), np.uint8)
-    for segment, packed in segments.collect():
-        folded[segment] = np.frombuffer(packed, np.uint8)
-    shared = share(hashes.sparkSession, folded)
+    holds = _build(hashes, 2, max_bytes)
 
     def may_repeat(values: pa.Array) -> pa.Array:
-        return pa.array(layout.all_set_twice(shared(), values.to_numpy()))
+        return holds(values)
 
     return F.arrow_udf(may_repeat, "boolean")
+
+
+def membership_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
+    """Read one column of 64-bit hashes, and return a test that holds for every one of them.
+
+    At a byte per row it holds for about 3 % of other hashes too, and for more once ``max_bytes`` is reached.
+    """
+    holds = _build(hashes, 1, max_bytes)
+
+    def may_be_listed(values: pa.Array) -> pa.Array:
+        return holds(values)
+
+    return F.arrow_udf(may_be_listed, "boolean")

@@ -22,8 +22,6 @@ Model = TypeVar("Model")
 MAX_HEAVY_KEYS = 100_000
 MIN_HEAVY_ROWS = 100
 
-MAX_BROADCAST_KEYS = 2_000_000
-
 PARCEL_SCHEMA = "address long, parcel binary"
 
 
@@ -62,12 +60,6 @@ def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     return stage(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The rows not listed in the one-column table ``keys``, which is broadcast only if it is short."""
-    listed = F.broadcast(keys) if keys.count() <= max_broadcast else keys
-    return rows.join(listed, keys.columns, "left_anti")
-
-
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Left-join one fact per key to ``rows``, of which one key may hold any share.
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm.bitslice import close_pairs
 from chatsieve.llm.components import connected_components, lowest_reachable
-from chatsieve.llm.corpus import attach, id_order, over_texts, with_row_key, without_keys
+from chatsieve.llm.corpus import attach, id_order, over_texts, with_row_key
+from chatsieve.llm.removal import without_keys
 from chatsieve.llm.words import Words, is_new, ranges
 from chatsieve.sources.scratch import stage
 

@@ -2,7 +2,9 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from chatsieve.llm.corpus import attach, over_texts, with_row_key, without_keys
+from chatsieve.llm.bloom import MAX_FILTER_BYTES, membership_filter
+from chatsieve.llm.corpus import attach, over_texts, with_row_key
+from chatsieve.llm.removal import without_keys
 from tests.llm.corpora import ODD_ROWS, tally
 
 
@@ -27,6 +29,30 @@ def test_a_list_of_keys_is_broadcast_only_if_short(session, plan_of, max_broadca
     assert ("BroadcastHashJoin" in plan_of(left), left.count()) == (is_broadcast, 15)
 
 
+def test_the_filter_of_a_list_holds_all_of_it_and_little_else(spark):
+    may_be_listed = membership_filter(spark.range(0, 100_000, 5).select(F.xxhash64("id")))(F.xxhash64("id"))
+    flagged = tally(spark.range(100_000).where(may_be_listed), F.col("id") % 5 == 0)
+    assert flagged[(True,)] == 20_000 and flagged[(False,)] < 0.05 * 80_000
+
+
+@pytest.mark.parametrize("filter_bytes", [MAX_FILTER_BYTES, 1])
+def test_a_long_list_of_keys_is_removed_exactly_and_cleared_rows_are_not_shuffled(session, plan_of, filter_bytes):
+    rows = session.range(9000).selectExpr("int(nullif(id, 1)) AS id")
+    left = without_keys(rows, session.range(0, 9000, 3), max_broadcast=0, max_filter_bytes=filter_bytes)
+    cleared, _ = plan_of(left).split("SortMergeJoin")
+    assert "may_be_listed" in cleared and "Exchange" not in cleared
+    assert tally(left) == {(None if n == 1 else n,): 1 for n in range(9000) if n % 3}
+
+
+def test_odd_rows_are_removed_alike_by_a_short_and_a_long_list(odd_docs):
+    keyed, key = with_row_key(odd_docs)
+    listed = keyed.where(F.col(key) % 2 == 0).select(key)
+    for max_broadcast in (len(ODD_ROWS), 0):
+        left = without_keys(keyed, listed, max_broadcast)
+        assert left.drop(key).dtypes == odd_docs.dtypes
+        assert tally(left, key, "doc_id", "text") == tally(keyed.where(F.col(key) % 2 == 1), key, "doc_id", "text")
+
+
 def test_row_keys_tell_repeated_rows_and_missing_ids_apart(odd_docs):
     keyed, key = with_row_key(odd_docs)
     assert keyed.columns == [*odd_docs.columns, key]
