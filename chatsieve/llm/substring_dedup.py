@@ -116,7 +116,7 @@ def _passages_by_target(texts: DataFrame, recurring: DataFrame) -> DataFrame:
 def _checkpoint_and_free(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame, and have Spark release the shuffle files behind it now rather than some time."""
     kept = scratch.checkpoint(frame)
-    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    frame.rdd.cleanShuffleDependencies(blocking=True)
     return kept
 
 
