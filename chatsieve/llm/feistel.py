@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,16 +13,24 @@ ROUNDS = 10
 _SYMBOL = "[A-Za-z0-9]"
 
 
+class Key(NamedTuple):
+    """Chooses one permutation or, if ``backwards``, its inverse."""
+
+    secret: str
+    backwards: bool = False
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def permute_digits(digits: Column, radices: Column, key: Column) -> Column:
+def permute_digits(digits: Column, radices: Column, key: Key) -> Column:
     """Map an array of digits, each below its radix, one-to-one to another such array.
 
     The even and the odd places are the two halves of an alternating Feistel network. Each round
     shifts the digits of one half by amounts drawn from the SHA-256 of the key and the other half.
+    The inverse takes the same shifts back, the last one first.
     """
 
     def one_round(state: Column, number: Column, bases: Column) -> Column:
@@ -30,13 +39,14 @@ def permute_digits(digits: Column, radices: Column, key: Column) -> Column:
 
         def shifted(digit: Column, place: Column, digest: Column) -> Column:
             shift = F.when(moves(place), F.pmod(F.xxhash64(digest, place), bases[place])).otherwise(0)
-            return (digit + shift) % bases[place]
+            return F.pmod(digit - shift if key.backwards else digit + shift, bases[place])
 
         resting = F.filter(state, lambda _, place: ~moves(place))
-        message = F.concat_ws("|", key, *(part.cast("string") for part in (bases, number, resting)))
+        message = F.concat_ws("|", F.lit(key.secret), *(part.cast("string") for part in (bases, number, resting)))
         return let(F.sha2(message, 256), lambda digest: F.transform(state, lambda d, i: shifted(d, i, digest)))
 
-    rounds = F.sequence(F.lit(1), F.lit(ROUNDS))
+    first, last = (ROUNDS, 1) if key.backwards else (1, ROUNDS)
+    rounds = F.sequence(F.lit(first), F.lit(last))
     start = digits.cast("array<long>")
     return let(radices, lambda bases: F.aggregate(rounds, start, lambda state, n: one_round(state, n, bases)))
 
@@ -46,7 +56,7 @@ def symbols_of(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(_SYMBOL), 0)
 
 
-def permute_symbols(symbols: Column, key: Column) -> Column:
+def permute_symbols(symbols: Column, key: Key) -> Column:
     """Map digits to digits and letters to letters. Case is kept and does not affect the mapping."""
 
     def origin(symbol: Column) -> Column:

@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.feistel import in_layout_of, interleave, let, permute_digits, permute_symbols, symbols_of
+from chatsieve.llm.feistel import Key, in_layout_of, interleave, let, permute_digits, permute_symbols, symbols_of
 
 # Dates are permuted among the 17 * 4297 days of the years 1900 to 2099.
 _FIRST_DAY = "1900-01-01"
@@ -57,7 +57,7 @@ def _luhn_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _card(value: Column, key: Column) -> Column:
+def _card(value: Column, key: Key) -> Column:
     """A number that passes the Luhn test. Its first digit stays and its check digit is made anew."""
     digits = symbols_of(value)
     payload = F.slice(digits, 1, F.size(digits) - 1)
@@ -66,7 +66,7 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(_luhn_digit(payload) == F.element_at(digits, -1), pseudonym)
 
 
-def _iban(value: Column, key: Column) -> Column:
+def _iban(value: Column, key: Key) -> Column:
     """An account number with right check digits, which are made anew. The country stays."""
     symbols = symbols_of(value)
     country, account = F.slice(symbols, 1, 2), _after(symbols, 4)
@@ -82,7 +82,7 @@ def _iban(value: Column, key: Column) -> Column:
     return F.when(F.size(symbols).between(15, 34) & (completed(account) == symbols), pseudonym)
 
 
-def _phone(value: Column, key: Column) -> Column:
+def _phone(value: Column, key: Key) -> Column:
     """A number of a possible length. The last ten digits change, but not the first after a plus."""
     digits = symbols_of(value)
     country_digits = F.when(value.rlike(r"^\+[17]"), 1).when(value.startswith("+"), 2).otherwise(0)
@@ -91,7 +91,7 @@ def _phone(value: Column, key: Column) -> Column:
     return F.when(F.size(digits).between(*_PHONE_DIGITS), in_layout_of(value, permuted))
 
 
-def _social_security(value: Column, key: Column) -> Column:
+def _social_security(value: Column, key: Key) -> Column:
     """An area of 001 to 899 other than 666, and a group and serial number that are not zero."""
     area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
     digits = F.array(area - 1 - (area > _UNISSUED_AREA).cast("int"), group - 1, serial - 1)
@@ -104,7 +104,7 @@ def _social_security(value: Column, key: Column) -> Column:
     return F.when(valid, let(permute_digits(digits, F.lit([898, 99, 9999]), key), written))
 
 
-def _ip_address(value: Column, key: Column) -> Column:
+def _ip_address(value: Column, key: Key) -> Column:
     """Four numbers up to 255, each of which keeps its number of digits."""
 
     def by_width(octet: Column, *choices: int) -> Column:
@@ -117,7 +117,7 @@ def _ip_address(value: Column, key: Column) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(new.cast("array<string>"), "."))
 
 
-def _date(value: Column, key: Column, order: str) -> Column:
+def _date(value: Column, key: Key, order: str) -> Column:
     """A day of the calendar, whose year, month and day are written in the given order."""
     parts = F.split(value, r"\D")
     date = F.concat_ws("-", *(parts[order.index(field)] for field in "ymd")).try_cast("date")
@@ -134,7 +134,7 @@ def _date(value: Column, key: Column, order: str) -> Column:
     return let(F.datediff(date, first_day), pseudonym)
 
 
-def _email(value: Column, key: Column) -> Column:
+def _email(value: Column, key: Key) -> Column:
     """The ASCII letters and digits of the mailbox change. The domain stays."""
     mailbox = F.substring_index(value, "@", 1)
     new_mailbox = in_layout_of(mailbox, permute_symbols(symbols_of(mailbox), key))
@@ -147,7 +147,7 @@ class _Format:
 
     kind: str
     pattern: str
-    replace: Callable[[Column, Column], Column]
+    replace: Callable[[Column, Key], Column]
 
 
 def _formats(day_first: bool) -> list[_Format]:
@@ -170,15 +170,20 @@ def _formats(day_first: bool) -> list[_Format]:
     ]
 
 
-def pseudonymised(text: Column, secret: str, day_first: bool = False) -> Column:
-    """A struct of the new ``text`` and its ``pseudonyms``: kind and new value, in text order."""
+def pseudonymised(text: Column, secret: str, day_first: bool = False, backwards: bool = False) -> Column:
+    """A struct of the new ``text`` and its ``pseudonyms``: kind and new value, in text order.
+
+    ``backwards`` applies the inverse permutations, which turn pseudonyms into the values again.
+    """
+    if not secret:
+        raise ValueError("A secret is needed to make or undo pseudonyms")
     formats = _formats(day_first)
     # A value stands apart from letters and digits, except that a time of day may follow a date.
     candidate = rf"(?<![\p{{L}}\d])(?:{'|'.join(form.pattern for form in formats)})(?=T\d\d:|[^\p{{L}}\d]|\z)"
 
     def judge(value: Column) -> Column:
         def try_first(otherwise: Column, form: _Format) -> Column:
-            new = form.replace(value, F.lit(f"{secret}|{form.kind}"))
+            new = form.replace(value, Key(f"{secret}|{form.kind}", backwards))
             verdict = F.struct(F.lit(form.kind).alias("kind"), new.alias("pseudonym"))
             return F.when(value.rlike(f"^(?:{form.pattern})$"), verdict).otherwise(otherwise)
 
@@ -203,11 +208,18 @@ def pseudonymise(docs: DataFrame, secret: str, day_first: bool = False) -> DataF
     fails validation is left as it is, and so are null and empty texts. An input column named
     ``pseudonyms`` is replaced.
 
-    Whoever has ``secret`` can undo the permutation. It is part of the query plan, so guard the
+    Whoever has ``secret`` can ``restore`` the values. It is part of the query plan, so guard the
     job's logs like the secret itself.
     """
-    if not secret:
-        raise ValueError("A secret is needed to make pseudonyms")
     docs = docs.drop("pseudonyms")
     done = docs.select(F.struct("*").alias("row"), F.inline(F.array(pseudonymised(F.col("text"), secret, day_first))))
     return done.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*", "pseudonyms")
+
+
+def restore(docs: DataFrame, secret: str, day_first: bool = False) -> DataFrame:
+    """Undo ``pseudonymise`` in ``text``, for instance to tell a person which of their data a corpus holds.
+
+    Other columns, and null and empty texts, stay as they are. Every valid value is the pseudonym of
+    another, so a wrong ``secret`` or ``day_first`` cannot be noticed: it gives other valid values.
+    """
+    return docs.withColumn("text", pseudonymised(F.col("text"), secret, day_first, backwards=True)["text"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import small_frame
 from chatsieve.llm import pii, queries
-from chatsieve.llm.feistel import permute_digits
+from chatsieve.llm.feistel import Key, permute_digits
 from tests.llm.corpora import ODD_ROWS, read_texts, tally
 
 SECRET = "made up for the test"
@@ -114,8 +114,18 @@ def test_the_network_permutes_its_whole_domain(spark, radices):
         digits.append(F.expr(f"id div {size} % {radix}"))
         size *= radix
     domain = spark.range(size).select(F.array(*digits).alias("old"))
-    old, new = zip(*domain.select("old", permute_digits(F.col("old"), F.lit(radices), F.lit(SECRET))).collect())
-    assert sorted(old) == sorted(new)
+    mapped = domain.withColumn("new", permute_digits(F.col("old"), F.lit(radices), Key(SECRET)))
+    undone = mapped.withColumn("back", permute_digits(F.col("new"), F.lit(radices), Key(SECRET, backwards=True)))
+    old, new, back = zip(*undone.collect())
+    assert sorted(old) == sorted(new) and back == old
+
+
+def test_the_secret_restores_every_text_exactly(spark, medium_dir):
+    examples = [value for values in VALID.values() for value in values]
+    texts = [*examples, "; ".join(examples + INVALID), None, "", *(text for _, text in read_texts(medium_dir))]
+    hidden = [row[:2] for row in _run(spark, texts)]
+    restored = pii.restore(small_frame(spark, hidden, "doc_id long, text string"), SECRET)
+    assert sorted(restored.collect()) == list(enumerate(texts)) != hidden
 
 
 def test_no_address_or_number_of_the_generated_documents_survives(spark, medium_dir):
