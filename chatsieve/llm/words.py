@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -139,10 +140,10 @@ class Words:
 
     def share_written_in(self, alphabet: np.ndarray) -> np.ndarray:
         """For each text, the share of its words' bytes that spell characters of ``alphabet``; 0 without words."""
-        known = self.in_word & _accepted_bytes(self.data, lambda chars: np.isin(chars, alphabet))
+        foreign = np.flatnonzero(self.in_word & ~_accepted_bytes(self.data, partial(_among, alphabet)))
         edges = np.append(self.starts, len(self.data))[self.first]
         n_bytes = np.diff(offsets_of(self.ends - self.starts)[self.first])
-        return np.diff(offsets_of(known)[edges]) / np.maximum(n_bytes, 1)
+        return (n_bytes - np.diff(np.searchsorted(foreign, edges))) / np.maximum(n_bytes, 1)
 
     def single_spaced(self) -> Words:
         """The same words with exactly one blank after each."""
@@ -183,6 +184,11 @@ class Words:
         return hashes
 
 
+def _among(alphabet: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Code points are looked up in a table, where characters would be sorted."""
+    return np.isin(chars.view(np.uint32), alphabet.view(np.uint32), kind="table")
+
+
 def _accepted_bytes(data: np.ndarray, accepts: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Which bytes of padded UTF-8 belong to a character that ``accepts`` is true of."""
     by_byte = np.pad(accepts(np.arange(128, dtype=np.uint32).view("U1")), (0, 128))
