@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -56,5 +57,18 @@ def test_texts_are_shuffled_once(spark, small_dir, plan_of):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_the_shuffled_hashes_leave_the_disk_before_the_texts_move(spark, medium_dir):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    planned = remove_repeated_passages(spark.read.parquet(f"{medium_dir}/documents.parquet"))
+    n_bytes = sum(path.stat().st_size for path in shuffle_files() - before if path.exists())
+    # The hashes alone would take eight bytes per word.
+    assert n_bytes < planned.groupBy().sum("n_words").first()[0]
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
