@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
@@ -43,12 +44,18 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     return placed.withColumn(name, first + F.col(name) % (1 << _ROW_BITS))
 
 
+def size_in_bytes(setting: str) -> int:
+    """The value of a size setting such as ``128m``, ``1GB`` or ``4096``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def scan_splits(frame: DataFrame) -> int:
     """About how many tasks read the files behind a frame, judged by the size of the first one."""
     spark, paths = frame.sparkSession, frame.inputFiles()
     if not paths:
         return 0
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
     n_bytes = sum(size for _, size in files.data_files(spark, unquote(paths[0]), at_most=1))
     return len(paths) * math.ceil(n_bytes / split_bytes)
 
