@@ -105,5 +105,6 @@ def svd_project_new(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = reduce_vectors(saved)
     if documents is None:
         return small_frame(spark, [], "source string, id bigint, reduced array<double>")
-    feed = saved.reducer().transform(saved.vectorizer.transform(inputs.distinct_queries(tables)))
+    queries = saved.vectorizer.transform(inputs.distinct_queries(tables))
+    feed = saved.reducer().transform(decomposition.equal_vectors_together(queries))
     return inputs.by_source(documents.select("id", "reduced"), feed.select("id", "reduced"))
