@@ -3,10 +3,14 @@
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.frames import small_frame
+from chatsieve.jobs import vectorize
 from chatsieve.plans import matrix
+from chatsieve.sources.tables import MESSAGE_SCHEMA
 from tests import datasets
 
 
@@ -25,3 +29,15 @@ def test_equal_coordinates_are_side_by_side_for_documents_and_queries(spark, tmp
     places = [(source, partition, tuple(np.round(reduced, 9))) for source, partition, reduced in rows]
     assert len(places) == 2 * len(texts)
     assert len(list(groupby(places))) == len(set(places))
+
+
+def test_the_large_tables_are_compressed_without_loss(spark, tmp_path, texts):
+    messages = small_frame(spark, datasets.messages(texts), MESSAGE_SCHEMA)
+    saved = vectorize.vectorize(messages, str(tmp_path), text_column="text")
+    stored = vectorize.reduce_vectors(saved, 8)
+    for table in ("metadata", "sparse", "svd_8/vectors"):
+        footers = [pq.read_metadata(path) for path in (tmp_path / "tfidf" / table).glob("part-*")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    computed = saved.reducer(8).transform(saved.matrix.rows)
+    found, expected = ([row.reduced for row in rows.orderBy("id").collect()] for rows in (stored, computed))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-15)
