@@ -6,7 +6,7 @@ import pytest
 from chatsieve.frames import small_frame
 from chatsieve.functions.vectors import VECTOR_TYPE
 from chatsieve.operators import kmeans, topics
-from chatsieve.operators.passes import sum_over_batches
+from chatsieve.operators.passes import stage_batches, sum_over_batches
 from chatsieve.plans import exploration, training, triage_sql
 from tests import brute
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -225,6 +225,17 @@ def test_the_tasks_of_a_pass_follow_the_bytes_and_not_the_shuffle_setting(spark,
     assert max(n_tasks) <= n_partitions / 4
 
 
+def test_coordinates_are_clustered_without_being_stored(spark, monkeypatch):
+    rng, stored = np.random.default_rng(6), []
+    points = np.repeat(np.eye(3, 40), 30, axis=0) + (rng.random((90, 40)) < 0.05) / 10
+    directions = np.linalg.qr(rng.standard_normal((40, 20)))[0].T
+    monkeypatch.setattr(kmeans, "stage_batches", lambda frame: stored.append(frame) or stage_batches(frame))
+    found = kmeans.fit(_sparse_rows(spark, points), 20, k=3, starts=2, directions=directions)
+    means = (points @ directions.T).reshape(3, 30, 20).mean(axis=1)
+    np.testing.assert_allclose(found.centres[brute.nearest(means, found.centres)], means, atol=1e-12)
+    assert [kind for frame in stored for _, kind in frame.dtypes if kind.startswith("array")] == []
+
+
 def test_partial_sums_are_merged_in_a_tree(spark):
     def partial(batch, factor):
         return [np.array([factor * batch["id"].to_numpy().sum(), batch.num_rows])]
