@@ -1,13 +1,17 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from chatsieve.frames import small_frame
 from chatsieve.functions.blocks import SparseBlock, as_block
 from chatsieve.functions.murmur import murmur3
+from chatsieve.functions.vectors import hash_terms, weigh_terms
 from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries
 from chatsieve.plans import matrix, vectors, vectors_sql
 from chatsieve.sources.tables import Tables
@@ -55,6 +59,26 @@ def test_terms_that_cancel_leave_their_bucket_empty(spark):
     assert_same_rows(rows_of(entries(rows, "id")), expected)
 
 
+@pytest.mark.parametrize("method", ["tfidf", "hash"])
+def test_a_batch_of_long_texts_is_vectorised_in_little_memory(monkeypatch, method):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    dictionary = pa.table({"feature_index": [0, 1, 2], "feature_name": ["aaaa", "aaaa bb", "cc"], "idf": [1.0, 2, 3]})
+
+    def vectorise(texts):
+        return weigh_terms(texts, dictionary, True) if method == "tfidf" else hash_terms(texts, 50)
+
+    texts = ["aaaa bb " * 1500, None, "cc aaaa " * 1000, ""]
+    batch = pa.array(texts * 800)
+    tracemalloc.start()
+    try:
+        found = vectorise(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == vectorise(pa.array(texts)).to_pylist() * 800
+    assert peak < 64 * 1024 * 1024
+
+
 def test_comparison_of_the_three_methods(spark, data_dir):
     docs = brute.documents(data_dir)
     counts = np.zeros_like(docs.matrix)
