@@ -1,7 +1,8 @@
-"""How much room the tables of vectors take. All messages here are made up for the tests."""
+"""How the tables of vectors are stored. All messages here are made up for the tests."""
 
 from itertools import groupby
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.frames import small_frame
 from chatsieve.jobs import vectorize
+from chatsieve.operators import vectorizer
 from chatsieve.plans import matrix
 from chatsieve.sources.tables import MESSAGE_SCHEMA
 from tests import datasets
@@ -41,3 +43,18 @@ def test_the_large_tables_are_compressed_without_loss(spark, tmp_path, texts):
     computed = saved.reducer(8).transform(saved.matrix.rows)
     found, expected = ([row.reduced for row in rows.orderBy("id").collect()] for rows in (stored, computed))
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-15)
+
+
+def test_dense_vectors_are_flat_lists_that_other_tools_read(spark, tmp_path, texts, monkeypatch):
+    monkeypatch.setattr(vectorizer, "DENSE_CELLS_AT_ONCE", 2000)
+    table = small_frame(spark, list(enumerate([*texts[:150], "nothing known"])), "id bigint, cleaned string")
+    saved = vectorize.vectorize(table, str(tmp_path), dense=True)
+    expected = np.zeros((151, saved.width))
+    for row in saved.matrix.rows.collect():
+        expected[row.id, row.vector.indices] = row.vector["values"]
+    paths = [str(path) for path in (tmp_path / "tfidf" / "dense").glob("part-*")]
+    assert {pq.read_metadata(path).schema.column(2).path for path in paths} == {"vector.array"}
+    assert [row.vector for row in saved.dense.orderBy("id").collect()] == expected.tolist()
+    assert pq.read_table(paths).sort_by("id")["vector"].to_pylist() == expected.tolist()
+    assert [row[2] for row in duckdb.read_parquet(paths).order("id").fetchall()] == expected.tolist()
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
