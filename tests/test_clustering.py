@@ -236,6 +236,14 @@ def test_coordinates_are_clustered_without_being_stored(spark, monkeypatch):
     assert [kind for frame in stored for _, kind in frame.dtypes if kind.startswith("array")] == []
 
 
+def test_all_cluster_counts_share_their_last_passes(spark, monkeypatch):
+    passes, assign = [], kmeans._assign
+    monkeypatch.setattr(kmeans, "_assign", lambda points, models: passes.append(models) or assign(points, models))
+    found = kmeans.fit_many(_sparse_rows(spark, [[1], [2], [50], [51], [900]]), 1, [1, 2, 3], starts=1)
+    assert [sorted(state.sizes) for state in found] == [[5], [1, 4], [1, 2, 2]]
+    assert len(passes) == 2
+
+
 def test_partial_sums_are_merged_in_a_tree(spark):
     def partial(batch, factor):
         return [np.array([factor * batch["id"].to_numpy().sum(), batch.num_rows])]

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from chatsieve.frames import small_frame
-from chatsieve.functions.blocks import SparseBlock, as_block
+from chatsieve.functions.blocks import SparseBlock, as_block, nearest_rows
 from chatsieve.functions.murmur import murmur3
 from chatsieve.functions.vectors import hash_terms, weigh_terms
 from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries
@@ -19,6 +19,14 @@ from tests import brute
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
+def _with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_murmur_gives_the_published_values():
     texts = ["", "foo", "hello", "The quick brown fox jumps over the lazy dog"]
     assert murmur3(pa.array(texts)).tolist() == [0, -156908512, 613153351, 0x2E4FF723]
@@ -44,6 +52,18 @@ def test_sparse_blocks_behave_like_dense_ones(dense):
     np.testing.assert_allclose(block.group_sums(labels, weights, 2, 5)[1], weights[1::2] @ dense[1::2])
 
 
+def test_nearest_rows_are_exact_and_found_a_few_rows_at_a_time():
+    rng = np.random.default_rng(0)
+    dense = rng.random((20_400, 300)) * (rng.random((20_400, 300)) < 0.4 / np.arange(1, 301))
+    halves = dense[:20_000], dense[20_000:]
+    blocks = [SparseBlock.from_entries(len(half), 300, *half.nonzero(), half[half != 0]) for half in halves]
+    (labels, sq_distances), peak = _with_peak_bytes(lambda: nearest_rows(*blocks))
+    exact = (halves[0] ** 2).sum(axis=1)[:, None] + (halves[1] ** 2).sum(axis=1) - 2 * halves[0] @ halves[1].T
+    np.testing.assert_allclose(sq_distances, exact.min(axis=1), atol=1e-12)
+    np.testing.assert_allclose(sq_distances, exact[np.arange(20_000), labels], atol=1e-12)
+    assert peak < 16 * 1024 * 1024
+
+
 def test_hashed_vectors(spark, data_dir):
     docs = brute.documents(data_dir)
     weights = brute.hashed(docs.texts)
@@ -69,12 +89,7 @@ def test_a_batch_of_long_texts_is_vectorised_in_little_memory(monkeypatch, metho
 
     texts = ["aaaa bb " * 1500, None, "cc aaaa " * 1000, ""]
     batch = pa.array(texts * 800)
-    tracemalloc.start()
-    try:
-        found = vectorise(batch)
-        _, peak = tracemalloc.get_traced_memory()
-    finally:
-        tracemalloc.stop()
+    found, peak = _with_peak_bytes(lambda: vectorise(batch))
     assert found.to_pylist() == vectorise(pa.array(texts)).to_pylist() * 800
     assert peak < 64 * 1024 * 1024
 
