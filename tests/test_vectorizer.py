@@ -1,4 +1,5 @@
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from chatsieve.frames import small_frame
 from chatsieve.functions.blocks import SparseBlock, as_block, nearest_rows
 from chatsieve.functions.murmur import murmur3
 from chatsieve.functions.vectors import hash_terms, weigh_terms
-from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries
+from chatsieve.operators.vectorizer import Corpus, Limits, Vectorizer, entries, term_counts
 from chatsieve.plans import matrix, vectors, vectors_sql
 from chatsieve.sources.tables import Tables
 from tests import brute
@@ -64,6 +65,19 @@ def test_nearest_rows_are_exact_and_found_a_few_rows_at_a_time():
     assert peak < 16 * 1024 * 1024
 
 
+def test_terms_are_counted_without_a_row_per_occurrence(spark, plan_of):
+    rows = [("aa bb aa bb x aa", 3), (None, 1), ("", 2), ("где aa " * 100_000, 1), ("x", 1), (" bb где ", 2**55 + 1)]
+    documents, totals = Counter(), Counter()
+    for cleaned, copies in rows:
+        for term, n in Counter(brute.terms(cleaned or "")).items():
+            documents[term] += copies
+            totals[term] += n * copies
+    counts = term_counts(small_frame(spark, rows, "cleaned string, copies bigint").coalesce(1))
+    assert "Generate" not in plan_of(counts)
+    assert sorted(map(tuple, counts.collect())) == sorted((term, documents[term], totals[term]) for term in totals)
+    assert term_counts(small_frame(spark, [(None,), ("x",)], "cleaned string")).isEmpty()
+
+
 def test_hashed_vectors(spark, data_dir):
     docs = brute.documents(data_dir)
     weights = brute.hashed(docs.texts)
