@@ -244,6 +244,21 @@ def test_all_cluster_counts_share_their_last_passes(spark, monkeypatch):
     assert len(passes) == 2
 
 
+@pytest.mark.parametrize("query", [training.train_and_answer])
+def test_the_passes_of_a_training_run_read_whole_batches(spark, odd_dir, monkeypatch, query):
+    read = []
+
+    def recorded(points, *arguments):
+        read.append(points)
+        return sum_over_batches(points, *arguments)
+
+    monkeypatch.setattr(kmeans, "sum_over_batches", recorded)
+    query(spark, odd_dir)
+    [weight] = sum_over_batches(read[-1], lambda batch, _: [batch["weight"].to_numpy().sum()], None)
+    assert weight == len(brute.documents(odd_dir).ids)
+    assert read[-1].count() <= len(read[-1].inputFiles())
+
+
 def test_partial_sums_are_merged_in_a_tree(spark):
     def partial(batch, factor):
         return [np.array([factor * batch["id"].to_numpy().sum(), batch.num_rows])]
