@@ -244,7 +244,7 @@ def test_all_cluster_counts_share_their_last_passes(spark, monkeypatch):
     assert len(passes) == 2
 
 
-@pytest.mark.parametrize("query", [training.train_and_answer])
+@pytest.mark.parametrize("query", [training.train_and_answer, training.cluster_retrain])
 def test_the_passes_of_a_training_run_read_whole_batches(spark, odd_dir, monkeypatch, query):
     read = []
 
