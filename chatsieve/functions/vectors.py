vectorize_documents: fit long texts without repeating their costly work

Symptom: Long raw documents were read and cleaned twice, for the fit and for the vectors, and every rare word pair was shuffled just to pick 5000 features. On 0.51 GB the job ran past its 2.34 GB of disk and was stopped.
Evidence: On 0.51 GB the term count shuffled 93.5 million rows (1800 MB) with up to 369 MB in a task. On 0.10 GB the job read 261,410 rows and shuffled 441 MB.
Fix: Long texts are cleaned once into a checkpoint. A first pass over it sums the terms by hash bucket, and only the terms of the fullest buckets are counted. If that does not prove the dictionary complete, all terms are counted as before, so the vectors never differ. Short messages keep their plan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1264 -> 819 s, shuffle 3.75 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.46 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 872 -> 102 MB; at 6 GB of input CPU 7914 -> 3519 s, shuffle 17.95 -> 7.54 GB, spill 13.49 -> 0.00 GB, read 24.88 -> 21.00 GB, longest task 170 -> 30 s, peak JVM execution memory of a task 2449 -> 168 MB; with hot keys, at 1 GB of input CPU 413 -> 404 s, shuffle 0.73 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 38 MB.

@@ -29,6 +29,10 @@ DISTANCE_TOLERANCE = 1e-9
 # Terms take many times the memory of their texts, so texts are split about this many bytes at a time.
 TEXT_BYTES_AT_ONCE = 512 * 1024
 
+# A token's bucket follows from its start, so that one endless token costs no more than the others.
+_HASHED_CHARS = 32
+_PAIR_FACTOR = 1_000_003
+
 
 def text_slices(texts: pa.Array) -> list[slice]:
     """Divide a batch of texts into slices of bounded size. A single text is never cut."""
@@ -45,23 +49,52 @@ def _in_slices(vectorise: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array]
     return sliced
 
 
+def _tokens(cleaned: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    words = pc.split_pattern(cleaned, " ")
+    is_token = pc.greater_equal(pc.utf8_length(words.flatten()), MIN_TOKEN_CHARS)
+    rows = pc.list_parent_indices(words).filter(is_token).to_numpy().astype(np.int64)
+    return rows, words.flatten().filter(is_token)
+
+
 def _terms(cleaned: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All tokens and token pairs of a batch of cleaned texts, after the row number of each.
 
     Splitting here is cheaper than shipping an array of terms to the worker for every text.
     """
-    words = pc.split_pattern(cleaned, " ")
-    is_token = pc.greater_equal(pc.utf8_length(words.flatten()), MIN_TOKEN_CHARS)
-    tokens = words.flatten().filter(is_token)
-    rows = pc.list_parent_indices(words).filter(is_token).to_numpy().astype(np.int64)
+    rows, tokens = _tokens(cleaned)
     in_one_text = rows[:-1] == rows[1:]
     pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], pa.scalar(" ", tokens.type))
     return np.append(rows, rows[1:][in_one_text]), pa.concat_arrays([tokens, pairs.filter(in_one_text)])
 
 
-def count_terms(cleaned: pa.Array, copies: np.ndarray) -> pa.RecordBatch:
+def _buckets(tokens: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash bucket of each token, and that of each token paired with the next."""
+    coded = tokens.dictionary_encode()
+    hashes = murmur3(pc.utf8_slice_codeunits(coded.dictionary, 0, _HASHED_CHARS))[coded.indices.to_numpy()]
+    return hashes % n_buckets, (hashes[:-1] * _PAIR_FACTOR + hashes[1:]) % n_buckets
+
+
+def _terms_in(cleaned: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Like ``_terms``, but only those in the flagged hash buckets. No other pair is spelled out."""
+    rows, tokens = _tokens(cleaned)
+    of_tokens, of_pairs = _buckets(tokens, len(buckets))
+    singles = np.flatnonzero(buckets[of_tokens])
+    firsts = np.flatnonzero(buckets[of_pairs] & (rows[:-1] == rows[1:]))
+    pairs = pc.binary_join_element_wise(tokens.take(firsts), tokens.take(firsts + 1), pa.scalar(" ", tokens.type))
+    return np.append(rows[singles], rows[firsts]), pa.concat_arrays([tokens.take(singles), pairs])
+
+
+def add_to_buckets(totals: np.ndarray, cleaned: pa.Array, copies: np.ndarray) -> None:
+    """Add every term occurrence of some texts, their copies included, to the total of its hash bucket."""
+    rows, tokens = _tokens(cleaned)
+    of_tokens, of_pairs = _buckets(tokens, len(totals))
+    np.add.at(totals, of_tokens, copies[rows])
+    np.add.at(totals, of_pairs, copies[rows[1:]] * (rows[:-1] == rows[1:]))
+
+
+def count_terms(cleaned: pa.Array, copies: np.ndarray, buckets: np.ndarray | None = None) -> pa.RecordBatch:
     """Each ``term`` of some texts with its ``doc_count`` and ``total_count``, the texts' copies included."""
-    rows, terms = _terms(cleaned)
+    rows, terms = _terms(cleaned) if buckets is None else _terms_in(cleaned, buckets)
     coded = terms.dictionary_encode()
     cells = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | rows)
     codes, weights, is_first = cells >> 32, copies[cells & 0xFFFFFFFF], np.diff(cells, prepend=-1) != 0

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -33,9 +33,18 @@ from chatsieve.jobs import models
 from chatsieve.operators import decomposition
 from chatsieve.operators.messages import arrival, first_rows
 from chatsieve.operators.ranking import number_rows
-from chatsieve.operators.vectorizer import METHODS, Corpus, Limits, Matrix, Vectorizer, check_method, dense_rows
+from chatsieve.operators.vectorizer import (
+    LONG_TEXT_BYTES,
+    METHODS,
+    Corpus,
+    Limits,
+    Matrix,
+    Vectorizer,
+    check_method,
+    dense_rows,
+)
 from chatsieve.session import sibling_session
-from chatsieve.sources import exports, files
+from chatsieve.sources import exports, files, scratch
 from chatsieve.sources.logs import QUARANTINE, accept_records
 from chatsieve.sources.outputs import (
     check_apart,
@@ -138,17 +147,22 @@ def save_metadata(
 ) -> tuple[Corpus, int]:
     """Save the rows with a text worth vectorising, numbered by arrival or else by ``order``.
 
-    Returns them as saved, and the number of null texts. Both counts are taken during the write.
+    Returns them as saved, and the number of null texts. All counts are taken during the write.
     """
     source = F.col(quoted(text_column)).cast("string")
     marked = table.withColumn("_usable", text.is_long_enough(text.or_empty(source)))
     usable, counts = F.col("_usable"), Observation()
+    totals = (
+        F.count_if(usable).alias("usable"),
+        F.count_if(source.isNull()).alias("null"),
+        F.zeroifnull(F.sum(F.when(usable, F.octet_length(source)))).alias("bytes"),
+    )
     first, *others = (F.col(key) if isinstance(key, str) else key for key in order or arrival(table))
     # Unusable rows sort first. They take no index, yet can be counted without redoing the input.
     # A sort is fast only if its first key tells the rows apart, so the flag comes second.
     rows = (
         number_rows(marked, [F.when(usable, first), usable, *others], "vector_index", skip=~usable)
-        .observe(counts, F.count_if(usable).alias("usable"), F.count_if(source.isNull()).alias("null"))
+        .observe(counts, *totals)
         .where(usable)
         .drop("_usable")
         .withColumn("vector_file", F.lit(files.join(method, SPARSE)))
@@ -156,7 +170,8 @@ def save_metadata(
     saved = save_table(rows, files.join(vector_folder, method, METADATA), COMPRESSION)
     if n_null := counts.get["null"]:
         log.warning("Dropped %d rows whose '%s' is null", n_null, text_column)
-    return Corpus(saved, counts.get["usable"]), n_null
+    size = counts.get["usable"]
+    return Corpus(saved, size, has_long_texts=counts.get["bytes"] > size * LONG_TEXT_BYTES), n_null
 
 
 def _outdate_derived_tables(spark: SparkSession, folder: str) -> None:
@@ -214,7 +229,11 @@ def vectorize(
     with manifest(spark, files.join(folder, MANIFEST)) as facts:
         _outdate_derived_tables(spark, folder)
         source, n_null = save_metadata(table, text_column, vector_folder, method, order)
-        corpus = Corpus(source.documents.select("id", "vector_index", cleaned.alias("cleaned")), source.size)
+        documents = source.documents.select("id", "vector_index", cleaned.alias("cleaned"))
+        if source.has_long_texts and text_column != "cleaned" and method != "hash":
+            # Else the fit and the vectors would each clean the texts anew.
+            documents = scratch.checkpoint(documents)
+        corpus = replace(source, documents=documents)
         vectorizer = corpus.fit(method, limits)
         facts["has_dense"], _ = run_together(
             spark,

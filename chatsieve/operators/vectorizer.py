@@ -17,6 +17,7 @@ from chatsieve.functions.blocks import DenseBlock, as_block
 from chatsieve.functions.scalars import constant_array
 from chatsieve.operators.joins import salted_left_join
 from chatsieve.operators.messages import copies, with_cleaned
+from chatsieve.operators.passes import sum_over_batches
 from chatsieve.operators.ranking import top_rows
 from chatsieve.sources import scratch
 
@@ -27,6 +28,12 @@ MAX_BROADCAST_FEATURES = 100_000
 # Dense vectors are written out about this many numbers at a time (2 MB).
 DENSE_CELLS_AT_ONCE = 1 << 18
 
+# Above this mean size of a text, reading it once more costs little beside the work on its terms.
+LONG_TEXT_BYTES = 256
+# The terms of long texts are summed in so many hash buckets per feature, and the fullest few counted.
+BUCKETS_PER_FEATURE, COUNTED_BUCKETS_PER_FEATURE = 64, 4
+MAX_TERM_BUCKETS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -61,19 +68,39 @@ def term_occurrences(documents: DataFrame) -> DataFrame:
     )
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
+def _texts_and_copies(documents: DataFrame) -> DataFrame:
+    return documents.select("cleaned", F.zeroifnull(copies(documents)).cast("bigint").alias("copies"))
+
+
+def fullest_buckets(documents: DataFrame, n_buckets: int, at_most: int) -> tuple[np.ndarray, int]:
+    """Flags for the hash buckets with most term occurrences, and a count that no other term exceeds."""
+
+    def add_up(batch: pa.RecordBatch, zeros: np.ndarray) -> list[np.ndarray]:
+        totals = zeros.copy()
+        for part in vectors.text_slices(batch["cleaned"]):
+            vectors.add_to_buckets(totals, batch["cleaned"][part], batch["copies"][part].to_numpy())
+        return [totals]
+
+    zeros = np.zeros(n_buckets, np.int64)
+    [totals] = sum_over_batches(_texts_and_copies(documents), add_up, zeros) or [zeros]
+    ceiling = int(np.sort(totals)[-at_most - 1])
+    return totals > ceiling, ceiling
+
+
+def term_counts(documents: DataFrame, buckets: np.ndarray | None = None) -> DataFrame:
     """Per term of the ``cleaned`` texts: the documents that hold it, and all its occurrences.
 
     Each slice of texts is counted first, so the aggregate gets a row per term and not per occurrence.
+    With the flags of ``fullest_buckets``, the terms of all other buckets are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in vectors.text_slices(batch["cleaned"]):
-                yield vectors.count_terms(batch["cleaned"][part], batch["copies"][part].to_numpy())
+                yield vectors.count_terms(batch["cleaned"][part], batch["copies"][part].to_numpy(), buckets)
 
     return (
-        documents.select("cleaned", F.zeroifnull(copies(documents)).cast("bigint").alias("copies"))
+        _texts_and_copies(documents)
         .mapInArrow(count, "term string, doc_count bigint, total_count bigint")
         .groupBy("term")
         .agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"))
@@ -249,11 +276,15 @@ class Matrix:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents that have been computed and counted, ready for any number of fits."""
+    """Documents that have been computed and counted, ready for any number of fits.
+
+    ``has_long_texts`` changes only what a fit costs, never what it finds.
+    """
 
     documents: DataFrame
     size: int
     counts: DataFrame | None = None
+    has_long_texts: bool = False
 
     @classmethod
     def of(cls, texts: DataFrame) -> Corpus:
@@ -270,9 +301,25 @@ class Corpus:
         check_method(method)
         if method == "hash":
             return Vectorizer(method, limits.max_features)
+        if self.has_long_texts and (fitted := self._fit_on_frequent_terms(method, limits)):
+            return fitted
         counts = term_counts(self.documents) if self.counts is None else self.counts
         return Vectorizer.from_dictionary(choose_features(counts, self.size, limits), method)
 
+    def _fit_on_frequent_terms(self, method: str, limits: Limits) -> Vectorizer | None:
+        """Fit without shuffling the long tail of rare terms; None if one of those could be a feature.
+
+        No term occurs more often than its whole bucket, so all terms above the ceiling are counted.
+        If they fill the dictionary, or all others are too rare anyway, it is that of a full count.
+        """
+        n_buckets, n_counted = (limits.max_features * n for n in (BUCKETS_PER_FEATURE, COUNTED_BUCKETS_PER_FEATURE))
+        if n_buckets > MAX_TERM_BUCKETS:
+            return None
+        buckets, ceiling = fullest_buckets(self.documents, n_buckets, n_counted)
+        counts = term_counts(self.documents, buckets).where(F.col("total_count") > ceiling)
+        fitted = Vectorizer.from_dictionary(choose_features(counts, self.size, limits), method)
+        return fitted if fitted.width == limits.max_features or ceiling < limits.min_documents else None
+
     def matrix(self, vectorizer: Vectorizer) -> Matrix:
         """The documents with their vectors."""
         rows = vectorizer.transform(self.documents).select(*self.documents.columns, "vector")
