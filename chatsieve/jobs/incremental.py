@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.frames import run_together
@@ -26,6 +26,7 @@ from chatsieve.sources.tables import MESSAGE_SCHEMA
 ANNOTATED_SCHEMA = f"{MESSAGE_SCHEMA}, cleaned string, is_relevant boolean, removal_reason string"
 
 _HISTORY = 0
+_OUTCOMES = ("rejected", "known_id", "removed", "duplicate", "kept")
 
 
 class _Store(ABC):
@@ -44,15 +45,14 @@ class _Store(ABC):
         return last
 
     @abstractmethod
-    def _write(self, number: int, messages: DataFrame) -> None:
-        """Write what a batch of messages adds to the tables."""
+    def _write(self, number: int, messages: DataFrame) -> DataFrame:
+        """Write what a batch of messages adds to the tables. Returns them, from their staged copy if any."""
 
     def _commit(self, number: int, messages: DataFrame) -> None:
         self._seen.write(number, messages.select("id").dropna().distinct().sortWithinPartitions("id"))
 
     def _take(self, number: int, messages: DataFrame) -> None:
-        self._write(number, messages)
-        self._commit(number, messages)
+        self._commit(number, self._write(number, messages))
 
     def load_history(self, log: DataFrame) -> bool:
         """Start the tables from a log. Returns False, and does nothing, if they exist already."""
@@ -90,6 +90,20 @@ def _first_records(records: DataFrame, key: str, taken: DataFrame) -> DataFrame:
     return marked.where(F.isnull("taken")).select("first.*", F.lit(True).alias(f"brings_{key}"))
 
 
+def _stage_load(parsed: DataFrame, *partition_by: str) -> tuple[DataFrame, dict]:
+    """Stage parsed records. Their number and the span of their names and ids are taken during the write."""
+    facts = Observation()
+    observed = parsed.observe(
+        facts,
+        F.count("*").alias("n_records"),
+        F.min("file_name").alias("first_name"),
+        F.max("file_name").alias("last_name"),
+        F.min("id").alias("lowest_id"),
+        F.max("id").alias("highest_id"),
+    )
+    return scratch.stage(observed, *partition_by), facts.get
+
+
 class MessageStore(_Store):
     """The kept and removed tables of preprocessing. A stored text keeps its row and gains copies.
 
@@ -115,37 +129,63 @@ class MessageStore(_Store):
             lambda: self._removed.write(number, relevance.removed_rows(annotated)),
         )
 
-    def _write(self, number: int, messages: DataFrame) -> None:
-        self._write_annotated(number, scratch.stage(relevance.annotate(messages, self.rules), "is_relevant"))
+    def _write(self, number: int, messages: DataFrame) -> DataFrame:
+        annotated = scratch.stage(relevance.annotate(messages, self.rules), "is_relevant")
+        self._write_annotated(number, annotated)
         # An interrupted load of files may have used this number before.
         self._outcomes.withdraw(number)
         self._quarantine.withdraw(number)
+        return annotated
 
-    def _unmerged(self, records: DataFrame, last: int) -> DataFrame:
-        """The parsed records that have no outcome yet. Other content under an old name is new."""
+    def _unmerged(self, records: DataFrame, last: int) -> tuple[DataFrame, dict]:
+        """``_stage_load`` for the records that have no outcome yet. Other content under an old name is new."""
         content = F.to_json(F.struct("id", "text", F.unix_micros("datetime"), *EXTRAS, "fields"))
         parsed = exports.parse_records(records).withColumn("digest", F.xxhash64(content))
-        names = scratch.broadcast_if_small(records.select("file_name").distinct())
-        merged = self._outcomes.read(last).join(names, "file_name", "left_semi")
-        return parsed.join(merged, [*POSITION, "digest"], "left_anti")
-
-    def _with_outcomes(self, records: DataFrame, last: int) -> DataFrame:
-        """Winners are found by aggregates and joined back by position, so hot ids and texts do no harm."""
-        first_of_id = _first_records(records, "id", known_ids(records, self._seen.read(last)))
-        marked = scratch.stage(records.join(first_of_id, list(POSITION), "left"))
+        load, facts = _stage_load(parsed, "rejected")
+        nearby = self._outcomes.read(last).where(F.col("file_name").between(facts["first_name"], facts["last_name"]))
+        if nearby.isEmpty():
+            return load, facts
+        names = scratch.broadcast_if_small(load.select("file_name").distinct())
+        merged = nearby.join(names, "file_name", "left_semi")
+        if merged.isEmpty():
+            return load, facts
+        return _stage_load(load.join(merged, [*POSITION, "digest"], "left_anti"))
+
+    def _judged(self, records: DataFrame, id_extent: tuple[int, int], last: int) -> DataFrame:
+        """The records annotated, and marked ``is_new`` unless the store or an earlier record has their id.
+
+        Winners are found by an aggregate and joined back by position, so hot ids do no harm.
+        """
+        first_of_id = _first_records(records, "id", known_ids(records, self._seen.read(last), id_extent))
+        marked = records.join(first_of_id, list(POSITION), "left")
         is_new = F.isnull("id") | F.isnotnull("brings_id")
-        relevant = marked.where(is_new & F.col("is_relevant"))
-        texts = scratch.broadcast_if_small(relevant.select("cleaned").distinct())
-        stored = self._kept.read(last).select("cleaned").join(texts, "cleaned", "left_semi")
+        return relevance.annotate(marked.withColumn("is_new", is_new).drop("brings_id"), self.rules)
+
+    def _with_outcomes(self, judged: DataFrame, number: int) -> DataFrame:
+        """The batch just written to the kept table already names the first record of each text."""
+        firsts = self._kept.read_newest(number)
+        texts = scratch.broadcast_if_small(firsts.select("cleaned"))
+        stored = self._kept.read(number - 1).select("cleaned").join(texts, "cleaned", "left_semi")
+        inserted = firsts.join(stored, "cleaned", "left_anti").select(*POSITION, F.lit(True).alias("brings_text"))
         outcome = (
-            F.when(F.col("rejected"), "rejected")
-            .when(~is_new, "known_id")
+            F.when(~F.col("is_new"), "known_id")
             .when(~F.col("is_relevant"), "removed")
-            .when(F.isnull("brings_cleaned"), "duplicate")
+            .when(F.isnull("brings_text"), "duplicate")
             .otherwise("kept")
         )
-        judged = marked.join(_first_records(relevant, "cleaned", stored), list(POSITION), "left")
-        return judged.select(*records.columns, outcome.alias("outcome"))
+        return judged.join(inserted, list(POSITION), "left").select(*judged.columns, outcome.alias("outcome"))
+
+    def _write_outcomes(self, number: int, judged: DataFrame, rejected: DataFrame) -> dict[str, int]:
+        """Write each record's outcome, and count the outcomes on the way."""
+        records = self._with_outcomes(judged, number).unionByName(
+            rejected.withColumn("outcome", F.lit("rejected")), allowMissingColumns=True
+        )
+        is_stored, counts = F.col("outcome").isin("kept", "removed"), Observation()
+        content = (F.when(is_stored, F.col(name)).alias(name) for name in ("cleaned", *EXTRAS))
+        rows = records.select(*POSITION, "id", "outcome", *content, "digest")
+        tallies = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
+        self._outcomes.write(number, rows.observe(counts, *tallies))
+        return {name: n for name, n in sorted(counts.get.items()) if n}
 
     def add_records(self, records: DataFrame) -> dict[str, int]:
         """Take in a load of CSV records in file order. Returns how many got each of the ``outcomes``.
@@ -153,22 +193,19 @@ class MessageStore(_Store):
         Records that an earlier load took in are passed over, so a load can be repeated at any time.
         """
         last = self._last_batch()
-        fresh = scratch.stage(relevance.annotate(self._unmerged(records, last), self.rules))
-        if fresh.isEmpty():
+        fresh, facts = self._unmerged(records, last)
+        if not facts["n_records"]:
             return {}
-        judged = scratch.stage(self._with_outcomes(fresh, last))
-        new = exports.accepted(judged).where("outcome != 'known_id'").drop("outcome", "digest")
-        is_stored = F.col("outcome").isin("kept", "removed")
-        content = (F.when(is_stored, F.col(name)).alias(name) for name in ("cleaned", *EXTRAS))
-        counts, *_ = run_together(
+        judged = scratch.stage(self._judged(exports.accepted(fresh), (facts["lowest_id"], facts["highest_id"]), last))
+        new = judged.where("is_new").drop("is_new", "digest")
+        run_together(
             self.spark,
-            judged.groupBy("outcome").count().collect,
             lambda: self._write_annotated(last + 1, new, POSITION),
-            lambda: self._outcomes.write(last + 1, judged.select(*POSITION, "id", "outcome", *content, "digest")),
-            lambda: self._quarantine.write(last + 1, exports.rejected(judged)),
+            lambda: self._quarantine.write(last + 1, exports.rejected(fresh)),
         )
+        counts = self._write_outcomes(last + 1, judged, fresh.where("rejected"))
         self._commit(last + 1, new)
-        return dict(sorted(counts))
+        return counts
 
     def add_folder(self, input_folder: str) -> dict[str, int]:
         """``add_records`` for a CSV file or a folder of them."""
@@ -209,7 +246,7 @@ class DailyTriageStore(_Store):
         schema = "day date, query_type string, n_queries bigint, n_added bigint"
         self._counts = self._table("daily_counts", schema, _merge_counts)
 
-    def _write(self, number: int, messages: DataFrame) -> None:
+    def _write(self, number: int, messages: DataFrame) -> DataFrame:
         counts = (
             triage.with_type(messages, self.rules)
             .groupBy(utc_day("datetime").alias("day"), "query_type")
@@ -217,6 +254,7 @@ class DailyTriageStore(_Store):
         )
         added = F.lit(0).cast("bigint") if number == _HISTORY else F.col("n_queries")
         self._counts.write(number, counts.withColumn("n_added", added))
+        return messages
 
     def counts(self, catalogue: DataFrame) -> DataFrame:
         """The daily table with today's priorities. ``n_added`` came after the history."""

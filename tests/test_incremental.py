@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatsieve.frames import small_frame
 from chatsieve.jobs.incremental import DailyTriageStore, MessageStore
@@ -89,6 +90,46 @@ def test_loads_of_files_keep_their_columns_and_survive_stops_and_repeats(spark,
     assert rows_of(store.quarantined()) == [("a.csv", 6, ("7", "a", "b", "c"))]
 
 
+def _records(spark, *uploads):
+    rows = [(name, "\n".join(lines)) for name, *lines in uploads]
+    return exports.split_files(small_frame(spark, rows, "file_name string, content string"))
+
+
+def _counting_reads(frame):
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+    is_read = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return frame.where(is_read()), reads
+
+
+def test_the_history_and_each_load_are_read_once(spark, tmp_path):
+    # The messages are made up for the test.
+    store = MessageStore(spark, str(tmp_path), RULES)
+    history, reads = _counting_reads(small_frame(spark, [(1, "коробка", START), (2, "да", START)], MESSAGE_SCHEMA))
+    assert (store.load_history(history), reads.value) == (True, 2)
+    for expected in ({"kept": 1, "known_id": 1}, {}):
+        records, reads = _counting_reads(_records(spark, ("a.csv", "id,text", "2,жду", "3,жду")))
+        assert (store.add_records(records), reads.value) == (expected, 3)
+
+
+def test_odd_and_overlapping_loads_account_for_every_record(spark, tmp_path):
+    def load(*uploads):
+        return store.add_records(_records(spark, *uploads))
+
+    # The files, malformed records included, are made up for the test.
+    store = MessageStore(spark, str(tmp_path), RULES)
+    store.load_history(small_frame(spark, [], MESSAGE_SCHEMA))
+    assert load() == load(("empty.csv",), ("header.csv", "id,text")) == {}
+    assert load(("m.csv", "id,text", "1,a,b")) == {"rejected": 1}
+    twice, unnamed = ("a.csv", "id,text", "1,жду", "1,коробка", "2,"), ("z.csv", "text", "жду", "NULL")
+    assert load(twice, twice, unnamed) == {"duplicate": 1, "kept": 2, "known_id": 2, "removed": 3}
+    assert load(twice, (*unnamed, "коробка", "Коробка", "жду")) == {"duplicate": 2, "kept": 1}
+    assert rows_of(store.kept().select(*exports.POSITION, "id", "cleaned", "copies")) == [
+        ("a.csv", 1, 1, "жду", 4),
+        ("z.csv", 3, None, "коробка", 2),
+    ]
+    assert (store.outcomes().count(), store.removed().count(), store.quarantined().count()) == (12, 3, 1)
+
+
 def test_one_replayed_old_id_does_not_widen_the_scan(spark, tmp_path, plan_of):
     spark.range(100_000).write.parquet(str(tmp_path / "known"))
     batch = spark.range(99_999, 100_003).union(spark.range(7, 8))
