vectorize_documents: release the sort's shuffle files at once

Symptom: The shuffle behind the row numbering, a full copy of the documents, stayed on disk until the JVM happened to collect its garbage.
Evidence: On 0.51 GB that shuffle is 570 MB. Disk peaked at 2.09 GB, projected to 4.07 times the input against a limit of 4.
Fix: Numbering releases its shuffle files as soon as the sorted rows are checkpointed. The notes now hold the figures of this and the preceding changes.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1264 -> 819 s, shuffle 3.75 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.46 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 872 -> 102 MB; at 6 GB of input CPU 7914 -> 3519 s, shuffle 17.95 -> 7.54 GB, spill 13.49 -> 0.00 GB, read 24.88 -> 21.00 GB, longest task 170 -> 30 s, peak JVM execution memory of a task 2449 -> 168 MB; with hot keys, at 1 GB of input CPU 413 -> 404 s, shuffle 0.73 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 38 MB.

@@ -35,7 +35,7 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0, skip:
 
     The rows are sorted across partitions and checkpointed, which fixes their places even if an
     executor is lost later. Each partition then counts on from the total of those before it. Those
-    totals are taken while the checkpoint is written.
+    totals are taken while the checkpoint is written, and the shuffle files behind it are released.
 
     Rows to ``skip`` must sort first. They get the numbers below ``start``.
     """
@@ -46,6 +46,7 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0, skip:
     )
     ordered = frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).observe(counts, *totals)
     placed = scratch.checkpoint(ordered)
+    ordered.rdd.cleanShuffleDependencies(blocking=True)
     sizes = {int(number): int(size) for number, size in counts.get["sizes"] or []}
     start -= counts.get["skipped"]
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
